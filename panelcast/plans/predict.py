@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import KEYS, SCORE
-from panelcast.models.ensemble import ATTRIBUTION_SUFFIX, attribution_columns, explain
+from panelcast.models.ensemble import ATTRIBUTION_SUFFIX, attribution_columns, explain, top_leads
+from panelcast.operators.features import scoring_features
 from panelcast.operators.frames import melt_groups
 from panelcast.sources.model_store import load_model
 from panelcast.sources.store import publish, read_table
@@ -21,6 +22,12 @@ def predict_and_explain(spark: SparkSession, model_path: str, rows_path: str, ou
     return publish(attribution_columns(explained, model), output_path, "csv")
 
 
+def write_leads(spark: SparkSession, model_path: str, panel_path: str, output_path: str, n_leads: int) -> DataFrame:
+    """Write as CSV the clients of the panel's newest month that are most likely to apply in the next."""
+    leads = top_leads(scoring_features(read_table(spark, panel_path)), load_model(spark, model_path), n_leads)
+    return publish(leads, output_path, "csv")
+
+
 def attribution_names(predictions: DataFrame) -> list[str]:
     """Name the attribution columns of written predictions."""
     return [name for name in predictions.columns if name.endswith(ATTRIBUTION_SUFFIX)]

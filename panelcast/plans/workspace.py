@@ -4,7 +4,7 @@ from __future__ import annotations
 
 
 class Workspace:
-    """One folder with a stored table for each output of the four stages."""
+    """One folder with a stored table for each output of the four stages and of the monthly jobs."""
 
     def __init__(self, folder: str):
         self.folder = str(folder).rstrip("/")
@@ -27,3 +27,6 @@ class Workspace:
         self.report = f"{self.folder}/report"
 
         self.predictions = f"{self.folder}/predictions"
+
+        self.load_quarantine = f"{self.folder}/load_quarantine"
+        self.leads = f"{self.folder}/leads"

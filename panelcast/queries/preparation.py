@@ -25,7 +25,7 @@ def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel, merge the archived deliveries into it, and show what happened to each row."""
     workspace = workspace_with_panel(spark, data_dir)
     lines = EXPORT_LINES.read_from(spark, data_dir)
-    return monthly_load.load_delivery(lines, workspace.panel, workspace.quarantine)
+    return monthly_load.load_delivery(lines, workspace.panel, workspace.load_quarantine)
 
 
 def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import KEYS, MODEL, SCORE, quoted
+from panelcast.columns import KEYS, MODEL, MONTH, SCORE, quoted
 from panelcast.functions.arrays import matrix_to_lists, stack_columns
+from panelcast.functions.numeric import double_array
 from panelcast.functions.scores import sigmoid
 from panelcast.models.trees import Tree, add_leaf_values, expected_value, shapley_values
 from panelcast.sources.schemas import require_columns
@@ -100,8 +101,7 @@ def attribution_columns(explained: DataFrame, model: TreeEnsemble) -> DataFrame:
 
 def attribution_rows(explained: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Lay explained rows out with one row per feature, holding its value beside its attribution."""
-    values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in model.feature_names)})")
-    cells = F.arrays_zip(F.lit(list(model.feature_names)), values, "attributions")
+    cells = F.arrays_zip(F.lit(list(model.feature_names)), double_array(model.feature_names), "attributions")
     unpacked = F.inline(cells).alias("feature", "feature_value", "attribution")
     return explained.select(*KEYS, unpacked, "base_value", SCORE)
 
@@ -123,11 +123,11 @@ def add_main_reason(rows: DataFrame, model: TreeEnsemble, *, by_size: bool = Fal
 
 
 def top_leads(rows: DataFrame, model: TreeEnsemble, n_leads: int = 100) -> DataFrame:
-    """Rank the rows most likely to apply, each with its main reason. Only the leads are explained."""
+    """Rank the rows of one month that are most likely to apply, and give only those their main reason."""
     # Margins that differ by float noise alone count as tied.
     order = [F.round("margin", 9).desc(), *KEYS]
     leads = score(rows, model).orderBy(*order).limit(n_leads)
-    ranked = leads.withColumn("lead_rank", F.row_number().over(Window.orderBy(*order)))
+    ranked = leads.withColumn("lead_rank", F.row_number().over(Window.partitionBy(MONTH).orderBy(*order)))
     return add_main_reason(ranked, model).select("lead_rank", *KEYS, SCORE, "top_feature", "top_attribution")
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import APPLICATION_COUNT, APPLICATION_RATE, APPLIED, CLIENT, KEYS, LABEL, MONTH, quoted
 from panelcast.operators.panel import add_derived_measures, dense_panel, panel_measures
-from panelcast.operators.temporal import INSERTED, ROLLING_MONTHS, add_temporal_features, fill_months, history
+from panelcast.operators.temporal import INSERTED, add_temporal_features, fill_months, history
 from panelcast.sources.schemas import numeric_columns, require_columns
 
 
@@ -41,8 +41,7 @@ def scoring_features(panel: DataFrame, month: date | None = None) -> DataFrame:
     """
     scored = F.lit(month or panel.agg(F.max(MONTH)).first()[0]).cast("date")
     series = _client_series(panel.where(F.col(MONTH) <= scored), risk_code_to_date=False)
-    in_reach = series.where(F.col(MONTH) > F.add_months(scored, -ROLLING_MONTHS))
-    return _with_features(in_reach).where(F.col(MONTH) == scored).drop(LABEL)
+    return _with_features(series, only_month=scored).drop(LABEL)
 
 
 def open_schema_features(rows: DataFrame) -> DataFrame:
@@ -54,9 +53,7 @@ def open_schema_features(rows: DataFrame) -> DataFrame:
 def latest_temporal_features(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Return the temporal features of each client's own last month."""
     dense = fill_months(rows, measures, carried={"_last": F.max(MONTH).over(Window.partitionBy(CLIENT))})
-    in_reach = dense.where(F.col(MONTH) > F.add_months("_last", -ROLLING_MONTHS))
-    features = add_temporal_features(in_reach, measures)
-    return features.where(F.col(MONTH) == F.col("_last")).drop("_last", INSERTED)
+    return add_temporal_features(dense, measures, only_month=F.col("_last")).drop("_last", INSERTED)
 
 
 def _client_series(panel: DataFrame, risk_code_to_date: bool) -> DataFrame:
@@ -72,6 +69,7 @@ def _client_series(panel: DataFrame, risk_code_to_date: bool) -> DataFrame:
     )
 
 
-def _with_features(series: DataFrame) -> DataFrame:
-    features = add_temporal_features(series, panel_measures(series.drop(APPLICATION_RATE, LABEL)))
+def _with_features(series: DataFrame, only_month: Column | None = None) -> DataFrame:
+    measures = panel_measures(series.drop(APPLICATION_RATE, LABEL))
+    features = add_temporal_features(series, measures, only_month=only_month)
     return keep_features(features.where("_has_past"), feature_names(features))

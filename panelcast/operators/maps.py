@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import CLIENT, DEFAULT_SEED
-from panelcast.functions.arrays import lists_to_matrix, matrix_to_lists
+from panelcast.functions.arrays import ArrowColumn, lists_to_matrix, matrix_to_lists
 from panelcast.operators.mixing import draw_rows
 from panelcast.operators.neighbors import NEIGHBOR
-from panelcast.operators.ordered import BLOCK, value_blocks
 from panelcast.runtime import materialize, parallelism
 
 # Clients at distance d on the map count as neighbours with chance 1 / (1 + a * d^(2b)). These two
@@ -25,13 +24,20 @@ from panelcast.runtime import materialize, parallelism
 _CURVE_A = 1.9328
 _CURVE_B = 0.7905
 
-_START_SPREAD = 4.0
+# All clients of a tile move at once, which needs shorter steps and stronger pushes than moving one by one.
+_START_SPREAD = 3.0
+_FIRST_STEP_SIZE = 0.4
 _LONGEST_STEP = 4.0
 _PUSHES_PER_PULL = 5
+_PUSH_WEIGHT = 3.0
+
 _TILE_ROWS = 50_000
-_MIN_TILES_PER_SIDE = 3
+_MIN_TILES = 8
+_MAX_TILES = 16_384
 
-# Tiles see the rest of the map through this many clients. They are all that is ever collected.
+# A sample of this many clients per tile, the only thing that is collected, shows where to cut. Its first
+# clients are the landmarks through which a tile sees the rest of the map.
+_SAMPLE_PER_TILE = 64
 _N_LANDMARKS = 4_096
 
 
@@ -44,12 +50,12 @@ def linear_map(vectors: DataFrame) -> DataFrame:
     if len(dense.take(2)) < 2:
         return vectors.selectExpr(CLIENT, "0D AS x", "0D AS y")
     centre = dense.select(Summarizer.mean(F.col("vector"))).first()[0].toArray()
-    directions = PCA(k=2, inputCol="vector").fit(dense).pc.toArray().T
+    components = PCA(k=2, inputCol="vector").fit(dense).pc.toArray().T
+    directions = [direction * np.sign(max(direction, key=abs)) for direction in components]
 
     def coordinate(direction: np.ndarray) -> Column:
-        signed = direction * np.sign(direction[np.abs(direction).argmax()])
-        terms = zip(centre.tolist(), signed.tolist())
-        return F.expr(" + ".join(f"(vector[{nr}] - {c!r}D) * {w!r}D" for nr, (c, w) in enumerate(terms)))
+        products = F.zip_with("vector", F.lit(direction), lambda entry, weight: entry * weight)
+        return F.aggregate(products, F.lit(-float(centre @ direction)), lambda total, product: total + product)
 
     return vectors.select(CLIENT, coordinate(directions[0]).alias("x"), coordinate(directions[1]).alias("y"))
 
@@ -65,7 +71,7 @@ def neighbor_map(
     """
     links = materialize(_weighted_links(neighbors))
     n_clients, spread = start.agg(F.count("*"), F.stddev_pop("x")).first()
-    tiles_per_side = max(math.ceil(math.sqrt(n_clients / _TILE_ROWS)), _MIN_TILES_PER_SIDE)
+    n_tiles = min(max(math.ceil(n_clients / _TILE_ROWS), _MIN_TILES), _MAX_TILES)
 
     def scaled(axis: str) -> Column:
         # A little noise parts clients with equal profiles, so that tiles can divide them.
@@ -75,11 +81,11 @@ def neighbor_map(
     positions = materialize(start.select(CLIENT, scaled("x"), scaled("y")))
     if n_clients < 2:
         return positions
-    step_sizes = np.linspace(1, 0, n_sweeps * steps_per_sweep, endpoint=False).reshape(n_sweeps, -1)
+    step_sizes = np.linspace(_FIRST_STEP_SIZE, 0, n_sweeps * steps_per_sweep, endpoint=False).reshape(n_sweeps, -1)
     for sweep, sizes in enumerate(step_sizes):
-        landmarks = draw_rows(positions, n_clients, [CLIENT], _N_LANDMARKS, seed + sweep)
-        tiled = _cut_into_tiles(positions, tiles_per_side, angle=sweep)
-        positions = materialize(_sweep(tiled, links, _tile_mover(landmarks, n_clients, sizes, seed + sweep)))
+        sample = draw_rows(positions, n_clients, [CLIENT], max(_SAMPLE_PER_TILE * n_tiles, _N_LANDMARKS), seed + sweep)
+        move = _tile_mover(sample.take(np.arange(min(len(sample), _N_LANDMARKS))), n_clients, sizes, seed + sweep)
+        positions = materialize(_sweep(_cut_into_tiles(positions, sample, n_tiles, angle=sweep), links, move))
     return positions
 
 
@@ -102,13 +108,26 @@ def _weighted_links(neighbors: DataFrame) -> DataFrame:
     return gathered.select(CLIENT, F.col(f"linked.{NEIGHBOR}").alias("neighbors"), weights.alias("weights"))
 
 
-def _cut_into_tiles(positions: DataFrame, tiles_per_side: int, angle: float) -> DataFrame:
-    """Cut the map into strips at an angle, and the strips, laid end to end, into equal tiles."""
-    x, y, cos, sin = F.col("x"), F.col("y"), math.cos(angle), math.sin(angle)
-    strips = value_blocks(positions.withColumn("across", x * cos + y * sin), "across", tiles_per_side)
-    along = F.col(BLOCK) + F.atan((y * cos - x * sin) / _START_SPREAD) / math.pi
-    tiles = value_blocks(strips.withColumn("along", along).drop(BLOCK), "along", tiles_per_side**2)
-    return tiles.select(CLIENT, "x", "y", F.col(BLOCK).alias("tile"))
+def _cut_into_tiles(positions: DataFrame, sample: pa.Table, n_tiles: int, angle: float) -> DataFrame:
+    """Cut the map into strips at an angle, and the strips, laid end to end, into tiles that share the sample evenly."""
+    turn = np.exp(1j * angle)
+    sampled = _points(sample["x"], sample["y"]) * turn
+    strip_cuts = np.quantile(sampled.real, np.linspace(0, 1, math.isqrt(n_tiles) + 1)[1:-1])
+
+    def along_strips(points: np.ndarray) -> np.ndarray:
+        return np.searchsorted(strip_cuts, points.real) + np.arctan(points.imag / _START_SPREAD) / np.pi
+
+    tile_cuts = np.quantile(along_strips(sampled), np.linspace(0, 1, n_tiles + 1)[1:-1])
+
+    def tile_of(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(tile_cuts, along_strips(_points(x, y) * turn)), pa.int32())
+
+    return materialize(positions.withColumn("tile", F.arrow_udf(tile_of, "int")("x", "y")))
+
+
+def _points(x: ArrowColumn, y: ArrowColumn) -> np.ndarray:
+    """Write positions as complex numbers."""
+    return x.to_numpy() + 1j * y.to_numpy()
 
 
 def _sweep(tiled: DataFrame, links: DataFrame, move: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
@@ -131,9 +150,9 @@ def _tile_mover(
         generator = np.random.default_rng([seed, movers["tile"][0].as_py()])
         n_movers = movers.num_rows
 
-        # Positions are complex numbers. The tile's own clients come first, and only they move.
+        # The tile's own clients come first, and only they move.
         tables = (movers, landmarks, pa.Table.from_struct_array(anchors["anchor"]))
-        points = np.concatenate([table["x"].to_numpy() + 1j * table["y"].to_numpy() for table in tables])
+        points = np.concatenate([_points(table["x"], table["y"]) for table in tables])
         known, first_place = np.unique(np.concatenate([t[CLIENT].to_numpy() for t in tables]), return_index=True)
         linked = first_place[np.searchsorted(known, lists_to_matrix(movers["neighbors"]))]
         weights = lists_to_matrix(movers["weights"])
@@ -153,7 +172,7 @@ def _tile_mover(
             moves = np.zeros_like(points)
             np.add.at(moves, pulled, pulls)
             np.add.at(moves, linked[pulled, nth], -pulls)
-            np.add.at(moves, pushed, _push(points[pushed] - points[strangers]))
+            np.add.at(moves, pushed, _PUSH_WEIGHT * _push(points[pushed] - points[strangers]))
             points[:n_movers] += step_size * _shorten(moves[:n_movers])
         return pa.table({CLIENT: movers[CLIENT], "x": points[:n_movers].real, "y": points[:n_movers].imag})
 

@@ -1,9 +1,9 @@
 """Each client's most similar clients by cosine, without comparing all pairs.
 
 The unit vectors are divided into *cells* around sampled pivots, so cells are small where clients are
-dense. A client visits only some cells: the nearest ones in the approximate search, and in the exact
-search all those that geometry cannot rule out (after Lu et al., 2012). A visit returns at most k
-neighbours, and a cell with many visitors serves them in several *lanes*.
+dense. A client first visits its home cell, which gives it a k-th neighbour to beat, and then only the
+cells near enough to hold a better one (after Lu et al., 2012). A visit returns just the best few
+members, and a cell with many visitors serves them in several *lanes*.
 
 Neighbours are ordered by their similarity to 9 decimals, and then by the lower client number.
 """
@@ -57,38 +57,37 @@ class _Cells(NamedTuple):
 
 
 def exact_neighbors(vectors: DataFrame, k: int = N_NEIGHBORS, cell_rows: int = _CELL_ROWS) -> DataFrame:
-    """Return the ``k`` nearest neighbours of every client, given its unit ``vector``.
+    """Return the ``k`` nearest neighbours of every client, given its materialized unit ``vector``."""
+    return approximate_neighbors(vectors, k, reach=1.0, cell_rows=cell_rows)
 
-    A first search near home gives each client a k-th neighbour to beat. A second one visits the other
-    cells that could hold a better one.
+
+def approximate_neighbors(
+    vectors: DataFrame, k: int = N_NEIGHBORS, reach: float = 0.5, cell_rows: int = _CELL_ROWS
+) -> DataFrame:
+    """Return ``k`` near neighbours of every client, with their exact similarities.
+
+    A cell is visited if its border is within ``reach`` times the distance to beat. Few neighbours lie
+    straight across a border, so half the distance finds about 99% of them in a fraction of the visits,
+    and a neighbour that is missed is never more than ``1 / reach`` times nearer than its replacement.
     """
-    if vectors.isEmpty():
+    if not 0 < reach <= 1:
+        raise ValueError(f"reach must be above 0 and at most 1, not {reach}.")
+    n_rows = vectors.count()
+    if not n_rows:
         return small_table(vectors.sparkSession, [], _NEIGHBORS_SCHEMA)
-    index = _CellIndex(vectors, k, cell_rows)
-    at_home = index.route_to_nearest(vectors, k + 1)
+    index = _CellIndex(vectors, n_rows, k, cell_rows)
+
+    nothing_to_beat = vectors.withColumn("last_place", F.lit(_WORST_PLACE).cast("long"))
+    at_home = index.route(nothing_to_beat, lambda cells, batch: _nearest_cells(cells, batch, k + 1))
     last = F.get("found", k - 1)
-    bounded = at_home.join(_best(index.visit(at_home), k), CLIENT).withColumns(
+    to_beat = at_home.join(_best(index.visit(at_home), k), CLIENT).withColumns(
         {
             "last_place": F.coalesce(last["place"], F.col("last_place")),
             "last_nr": F.coalesce(last[NEIGHBOR], F.lit(0)),
         }
     )
-    farther = index.route(bounded, lambda cells, batch: _still_open(cells, batch, k))
-    return _one_row_per_neighbor(_best(farther.select(CLIENT, "found").unionByName(index.visit(farther)), k))
-
-
-def approximate_neighbors(
-    vectors: DataFrame, k: int = N_NEIGHBORS, n_visits: int = 5, cell_rows: int = _CELL_ROWS
-) -> DataFrame:
-    """Return ``k`` near neighbours of every client, from about its ``n_visits`` nearest cells.
-
-    The similarities are exact. A true neighbour is missed if it lies in a cell that was not visited.
-    """
-    if vectors.isEmpty():
-        return small_table(vectors.sparkSession, [], _NEIGHBORS_SCHEMA)
-    index = _CellIndex(vectors, k, cell_rows)
-    routed = index.route_to_nearest(vectors, max(n_visits * index.cell_rows, k + 1))
-    return _one_row_per_neighbor(_best(index.visit(routed), k))
+    abroad = index.route(to_beat, lambda cells, batch: _still_open(cells, batch, k, reach))
+    return _one_row_per_neighbor(_best(abroad.select(CLIENT, "found").unionByName(index.visit(abroad)), k))
 
 
 def compare_with_neighbors(neighbors: DataFrame, totals: DataFrame, total: str) -> DataFrame:
@@ -106,11 +105,10 @@ def compare_with_neighbors(neighbors: DataFrame, totals: DataFrame, total: str)
 class _CellIndex:
     """The clients that can be someone's neighbour, divided into cells of bounded size."""
 
-    def __init__(self, vectors: DataFrame, k: int, cell_rows: int):
+    def __init__(self, vectors: DataFrame, n_rows: int, k: int, cell_rows: int):
         self.spark, self.k = vectors.sparkSession, k
-        n_rows = vectors.count()
-        self.cell_rows = max(cell_rows, math.isqrt(n_rows), math.ceil(n_rows / MAX_PIVOTS))
-        drawn = draw_rows(vectors, n_rows, [CLIENT], math.ceil(n_rows / self.cell_rows), DEFAULT_SEED)
+        cell_rows = max(cell_rows, math.isqrt(n_rows), math.ceil(n_rows / MAX_PIVOTS))
+        drawn = draw_rows(vectors, n_rows, [CLIENT], math.ceil(n_rows / cell_rows), DEFAULT_SEED)
         pivots = np.unique(lists_to_matrix(drawn["vector"]), axis=0)
 
         # Of clients with equal vectors, only the k + 1 lowest numbers can ever win the tie.
@@ -119,7 +117,8 @@ class _CellIndex:
         homed = candidates.withColumn("home", self._nearest_pivot(pivots))
         homed = materialize(homed.select(CLIENT, "vector", "home.*"))
 
-        n_parts = F.ceil(F.count("*") / (2 * self.cell_rows)).alias("n_parts")
+        # A pivot that attracts too many clients shares them between several cells.
+        n_parts = F.ceil(F.count("*") / (2 * cell_rows)).alias("n_parts")
         one_per_pivot = homed.groupBy("pivot").agg(n_parts)
         cell = F.pmod(F.xxhash64(CLIENT), "n_parts") * len(pivots) + F.col("pivot")
         self.members = homed.join(F.broadcast(one_per_pivot), "pivot").withColumn("cell", cell)
@@ -145,11 +144,6 @@ class _CellIndex:
         inputs = F.struct(*clients.drop(CLIENT, "found").columns)
         return materialize(clients.withColumn("cells", F.arrow_udf(cells_to_visit, "array<bigint>")(inputs)))
 
-    def route_to_nearest(self, clients: DataFrame, n_members: int) -> DataFrame:
-        """Send each client to its nearest cells, until they hold ``n_members`` between them."""
-        unbounded = clients.withColumn("last_place", F.lit(_WORST_PLACE).cast("long"))
-        return self.route(unbounded, lambda cells, batch: _nearest_cells(cells, batch, n_members))
-
     def visit(self, routed: DataFrame) -> DataFrame:
         """Return per client and visited cell the best members ``found``, down to the client's ``last_place``."""
         k, n_tasks = self.k, 2 * parallelism(self.spark)
@@ -223,7 +217,7 @@ def _nearest_cells(cells: _Cells, batch: pa.RecordBatch, n_members: int) -> np.n
     return marked
 
 
-def _still_open(cells: _Cells, batch: pa.RecordBatch, k: int) -> np.ndarray:
+def _still_open(cells: _Cells, batch: pa.RecordBatch, k: int, reach: float) -> np.ndarray:
     """Mark the cells, other than those already visited, that could hold one of a client's k best."""
     points = lists_to_matrix(batch["vector"])
     closeness = points @ cells.pivots.T
@@ -232,7 +226,7 @@ def _still_open(cells: _Cells, batch: pa.RecordBatch, k: int) -> np.ndarray:
     to_ball = _distances(closeness) - cells.radii - _DISTANCE_MARGIN
     between_pivots = _distances(cells.pivots[closeness.argmax(axis=1)] @ cells.pivots.T) + _DISTANCE_MARGIN
     to_plane = (closeness.max(axis=1, keepdims=True) - closeness - _SIMILARITY_MARGIN) / between_pivots
-    at_best = 1 - np.maximum(np.maximum(to_ball, to_plane), 0) ** 2 / 2 + _SIMILARITY_MARGIN
+    at_best = 1 - np.maximum(np.maximum(to_ball, to_plane / reach), 0) ** 2 / 2 + _SIMILARITY_MARGIN
 
     last_place, last_nr = (batch[name].to_numpy()[:, None] for name in ("last_place", "last_nr"))
     best_place = _places(at_best)
@@ -268,4 +262,5 @@ def _search_cell(guests: pa.Table, members: pa.Table, k: int) -> pa.Table:
         [pa.array(values[useful]) for values in (places, neighbor_nrs, similarities.clip(-1, 1))],
         ["place", NEIGHBOR, "similarity"],
     )
-    return pa.table({CLIENT: guest_nrs, "found": split_into_lists(found, useful.sum(axis=1))})
+    visits = pa.table({CLIENT: guest_nrs, "found": split_into_lists(found, useful.sum(axis=1))})
+    return visits.filter(useful.any(axis=1))

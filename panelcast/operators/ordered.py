@@ -8,13 +8,14 @@ thing that is ever in one place is a group's list of block summaries.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import quoted
+from panelcast.functions.numeric import even_quantiles
 from panelcast.runtime import materialize, parallelism, small_table
 
 BLOCK = "_block"
@@ -27,10 +28,14 @@ def value_blocks(rows: DataFrame, column: str, n_blocks: int | None = None) -> D
     task assigns the same blocks. The column must not be null or NaN.
     """
     n_blocks = n_blocks or 4 * parallelism(rows.sparkSession)
-    shares = [nr / n_blocks for nr in range(n_blocks)]
-    quantiles = rows.approxQuantile(column, shares, relativeError=0.25 / n_blocks)
-    cuts = sorted({value + 0.0 for value in quantiles if math.isfinite(value)}) or [0.0]
-    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=BLOCK)
+    return blocks_at(rows, column, rows.agg(even_quantiles(F.col(column), n_blocks)).first()[0] or [])
+
+
+def blocks_at(rows: DataFrame, column: str, cuts: Iterable[float]) -> DataFrame:
+    """Add a block number that starts at 0 and rises by one at each cut."""
+    # Adding 0 turns a negative zero into the ordinary one.
+    finite = sorted({float(cut) + 0.0 for cut in cuts if math.isfinite(cut)}) or [0.0]
+    bucketizer = Bucketizer(splits=[-math.inf, *finite, math.inf], inputCol=column, outputCol=BLOCK)
     return bucketizer.transform(rows).withColumn(BLOCK, F.col(BLOCK).cast("int"))
 
 
@@ -49,31 +54,29 @@ def accumulate(
     ``c`` gains ``c_before``: a sum (0 in the first row) or a maximum (null in the first row). A summed
     column also gains ``c_total``, its sum over the whole group.
     """
-    direction = F.desc if descending else F.asc
-    # One struct as the key lets groups with a null in them be joined, and allows an empty ``by``.
-    keyed = blocked.withColumn("_group", F.struct(F.lit(0).alias("_all"), *by))
-    group = Window.partitionBy("_group").orderBy(direction(BLOCK))
-    earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summaries = keyed.groupBy("_group", BLOCK).agg(
-        *[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in maxima]
-    )
-    starts = summaries.select(
-        "_group",
+    direction = F.desc_nulls_first if descending else F.asc_nulls_first
+    summary_of = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
+    summaries = blocked.groupBy(*by, BLOCK).agg(*[summary(name).alias(name) for name, summary in summary_of.items()])
+
+    # Each block gets an opening row that stands for all earlier blocks. It has no ``order``, so it sorts first.
+    blocks = Window.partitionBy(*by).orderBy(direction(BLOCK))
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    openings = summaries.select(
+        *by,
         BLOCK,
-        *[F.sum(name).over(earlier_blocks).alias(f"{name}_before") for name in sums],
-        *[F.max(name).over(earlier_blocks).alias(f"{name}_before") for name in maxima],
+        *[F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(name) for name in sums],
+        *[F.max(name).over(earlier_blocks).alias(name) for name in maxima],
         *[F.sum(name).over(all_blocks).alias(f"{name}_total") for name in sums],
     )
-    block = Window.partitionBy("_group", BLOCK).orderBy(direction(order))
-    earlier_rows = block.rowsBetween(Window.unboundedPreceding, -1)
-    before = {}
-    for name in sums:
-        parts = F.col(f"{name}_before"), F.sum(name).over(earlier_rows)
-        before[f"{name}_before"] = sum(F.coalesce(part, F.lit(0)) for part in parts)
-    for name in maxima:
-        before[f"{name}_before"] = F.greatest(f"{name}_before", F.max(name).over(earlier_rows))
-    return keyed.join(starts, ["_group", BLOCK]).withColumns(before).drop("_group", BLOCK)
+
+    earlier = Window.partitionBy(BLOCK, *by).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, -1)
+    accumulated = blocked.unionByName(openings, allowMissingColumns=True).select(
+        *map(quoted, blocked.drop(BLOCK).columns),
+        *[summary(name).over(earlier).alias(f"{name}_before") for name, summary in summary_of.items()],
+        *[F.first(f"{name}_total").over(earlier).alias(f"{name}_total") for name in sums],
+    )
+    return accumulated.where(F.col(order).isNotNull())
 
 
 def running_sums(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import BEHAVIOUR_MEASURES, CLIENT, RISK_CODE, quoted
+from panelcast.functions.numeric import double_array
 from panelcast.operators.frames import melt_groups
 from panelcast.operators.panel import add_derived_measures
-from panelcast.operators.temporal import ROLLING_STATISTICS, median_of_sorted
+from panelcast.operators.temporal import ROLLING_STATISTICS, order_statistics
 from panelcast.runtime import materialize
 
 
@@ -26,12 +27,12 @@ def client_profiles(panel: DataFrame, measures: Sequence[str] = BEHAVIOUR_MEASUR
     means, statistics = [], []
     for measure in measures:
         values, mean = quoted(measure), quoted(f"_{measure}_mean")
-        lowest, highest = f"get({values}, 0)", f"get({values}, size({values}) - 1)"
+        median, highest, lowest = order_statistics(values, f"size({values})")
         average = f"try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values}))"
         means.append(f"if({lowest} = {highest}, {lowest}, {average}) AS {mean}")
         squares = f"aggregate({values}, 0D, (total, x) -> total + (x - {mean}) * (x - {mean}))"
         std = f"sqrt({squares} / greatest(size({values}) - 1, 1))"
-        for name, value in zip(ROLLING_STATISTICS, (mean, std, median_of_sorted(values), highest, lowest)):
+        for name, value in zip(ROLLING_STATISTICS, (mean, std, median, highest, lowest)):
             statistics.append(f"coalesce({value}, 0D) AS {quoted(f'{measure}_{name}')}")
     collected = clients.agg(*series, F.max(RISK_CODE).alias(RISK_CODE))
     return collected.selectExpr("*", *means).selectExpr(CLIENT, *statistics, RISK_CODE)
@@ -49,9 +50,10 @@ def unit_vectors(profiles: DataFrame) -> DataFrame:
 
     The result is materialized, since neighbour searches and maps all read it several times.
     """
-    numbers = ", ".join(f"double({quoted(name)})" for name in profiles.columns if name != CLIENT)
     # Generating the array keeps Catalyst from computing every statistic again for the filter.
-    raw = profiles.selectExpr(CLIENT, f"explode(array(array({numbers}))) AS raw")
-    measured = raw.selectExpr("*", "sqrt(aggregate(raw, 0D, (total, x) -> total + x * x)) AS length")
-    scaled = measured.where("length > 0").selectExpr(CLIENT, "transform(raw, x -> x / length) AS vector")
+    raw = profiles.select(CLIENT, F.explode(F.array(double_array(profiles.drop(CLIENT).columns))).alias("raw"))
+    squares = "raw, 0D, (total, x) -> total + x * x"
+    scaled = raw.where(f"aggregate({squares}) > 0").selectExpr(
+        CLIENT, f"aggregate({squares}, total -> transform(raw, x -> x / sqrt(total))) AS vector"
+    )
     return materialize(scaled)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import quoted
-from panelcast.functions.numeric import clip, finite_or_null, to_decimals
+from panelcast.functions.numeric import clip, even_quantiles, finite_or_null, to_decimals
 from panelcast.operators.frames import melt
 from panelcast.operators.ordered import accumulate, value_blocks
 from panelcast.runtime import materialize, small_table
@@ -61,7 +61,7 @@ def sketch_profile(rows: DataFrame, columns: Sequence[str], decimals: int = 6) -
     """Profile many columns in one pass that shuffles nothing but sketches.
 
     Counts and extremes are exact. Distinct counts have a standard error near 1%, and each quartile is
-    off by at most 0.2% of the rows. Values are compared at ``decimals`` places, to ignore float noise.
+    off by about 0.1% of the rows. Values are compared at ``decimals`` places, to ignore float noise.
     """
     value = F.col("value")
     # Adding 0 turns a negative zero into the ordinary one before it is hashed.
@@ -72,10 +72,10 @@ def sketch_profile(rows: DataFrame, columns: Sequence[str], decimals: int = 6) -
         F.count_if(value == 0).alias("n_zero"),
         F.hll_sketch_estimate(distinct).alias("n_distinct"),
         F.min(value).alias("min"),
-        F.percentile_approx(value, list(QUARTILES.values()), 500).alias("quartiles"),
+        even_quantiles(value, 4).alias("quartiles"),
         F.max(value).alias("max"),
     )
-    quartiles = [F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES)]
+    quartiles = [F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES, start=1)]
     return sketched.select("feature", "n_rows", "n_zero", "n_distinct", "min", *quartiles, "max")
 
 

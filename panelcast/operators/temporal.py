@@ -41,7 +41,7 @@ def fill_months(
     carried = carried or {}
     span = months_apart(F.col(month), F.lead(month).over(history(entity, month)))
     observed = rows.withColumns({**carried, "_span": F.coalesce(span, F.lit(1))})
-    known = "if(_step = 0 AND abs(double({0})) < double('inf'), double({0}), 0D) AS {0}"
+    known = "coalesce(CASE WHEN _step = 0 AND abs(double({0})) < double('inf') THEN double({0}) END, 0D) AS {0}"
     return observed.selectExpr("*", "explode(sequence(0, _span - 1, 1)) AS _step").selectExpr(
         quoted(entity),
         f"add_months({quoted(month)}, _step) AS {quoted(month)}",
@@ -56,10 +56,10 @@ def temporal_feature_names(measure: str) -> list[str]:
     return [f"lag_{measure}", f"diff_{measure}", *[f"{measure}_{name}" for name in ROLLING_STATISTICS]]
 
 
-def median_of_sorted(values: str) -> str:
-    """Write the SQL for the exact median of a sorted array; null if it is empty."""
-    lower, upper = f"int((size({values}) - 1) div 2)", f"int(size({values}) div 2)"
-    return f"(get({values}, {lower}) + get({values}, {upper})) / 2"
+def order_statistics(values: str, size: str) -> tuple[str, str, str]:
+    """Write the SQL for the exact median, maximum and minimum of a sorted array; null if it is empty."""
+    median = f"(get({values}, shiftright({size} - 1, 1)) + get({values}, shiftright({size}, 1))) * 0.5D"
+    return median, f"get({values}, {size} - 1)", f"get({values}, 0)"
 
 
 def add_temporal_features(
@@ -67,32 +67,40 @@ def add_temporal_features(
     measures: Sequence[str],
     *,
     n_months: int = ROLLING_MONTHS,
+    only_month: Column | None = None,
     entity: str = CLIENT,
     month: str = MONTH,
 ) -> DataFrame:
     """Add each measure's lag, difference and five statistics over the last ``n_months``, this one included.
 
-    The series must be free of gaps. In an entity's first month, lag, difference and deviation are null.
-    Features that a later step does not select are not computed.
+    The series must come from ``fill_months``. In an entity's first month, lag, difference and deviation are null.
+    Features that a later step does not select are not computed. With ``only_month``, each entity keeps
+    just that month's row, and its statistics are computed once instead of for every month.
     """
+    if n_months < 2:
+        raise ValueError("A rolling window needs at least two months.")
     ordered = f"PARTITION BY {quoted(entity)} ORDER BY {quoted(month)}"
     recent = f"{ordered} ROWS BETWEEN {n_months - 1} PRECEDING AND CURRENT ROW"
-    windowed, features = [], []
+    wanted = F.lit(True)
+    if only_month is not None:
+        dense = dense.where(F.col(month).between(F.add_months(only_month, 1 - n_months), only_month))
+        recent = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        wanted = F.col(month) == only_month
+
+    windowed, features = [f"int(count(*) OVER ({recent})) AS _n_recent"], []
     for measure in measures:
         value, in_order = quoted(measure), quoted(f"_{measure}_sorted")
-        lag, diff, mean, std, median, highest, lowest = map(quoted, temporal_feature_names(measure))
+        lag, diff, mean, std, *by_order = map(quoted, temporal_feature_names(measure))
         windowed += [
             f"lag({value}) OVER ({ordered}) AS {lag}",
             f"avg({value}) OVER ({recent}) AS {mean}",
             f"stddev_samp({value}) OVER ({recent}) AS {std}",
-            f"max({value}) OVER ({recent}) AS {highest}",
-            f"min({value}) OVER ({recent}) AS {lowest}",
-            # Sorting a dozen values is several times faster than ``percentile``, which builds a hash map.
+            # Sorting a dozen values once takes half the time of ``percentile``, ``max`` and ``min``.
             f"sort_array(collect_list({value}) OVER ({recent})) AS {in_order}",
         ]
-        middle = f"{median_of_sorted(in_order)} AS {median}"
-        features += [lag, f"{value} - {lag} AS {diff}", mean, std, middle, highest, lowest]
-    return dense.selectExpr("*", *windowed).selectExpr(*map(quoted, dense.columns), *features)
+        features += [lag, f"{value} - {lag} AS {diff}", mean, std]
+        features += [f"{sql} AS {name}" for sql, name in zip(order_statistics(in_order, "_n_recent"), by_order)]
+    return dense.selectExpr("*", *windowed).where(wanted).selectExpr(*map(quoted, dense.columns), *features)
 
 
 def features_by_measure(

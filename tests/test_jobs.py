@@ -78,7 +78,9 @@ def test_a_stopped_load_is_completed_by_running_it_again(spark, workspace, monke
     before = publish(samples.panel(spark), workspace.panel)
     build_feature_table(spark, workspace.panel, workspace.features)
     lines = samples.lines(
-        spark, accounts=["1,1,201402,9,9,9,0,0,0,NA,1", "2,1,201405,1,1,1,0,0,0,0,1"], applications=["1,2,201405,1,1", "?"]
+        spark,
+        accounts=["1,1,201402,9,9,9,0,0,0,NA,1", "2,1,201405,1,1,1,0,0,0,0,1"],
+        applications=["1,2,201405,1,1", "?"],
     )
 
     def stop_before_finishing_the_panel(location, text=""):
@@ -97,7 +99,8 @@ def test_a_stopped_load_is_completed_by_running_it_again(spark, workspace, monke
         (2, month(2014, 5), None, 3, "inserted"),
     ]
     assert rows_of(read_table(spark, workspace.load_quarantine), "line_text") == [("?",)]
-    assert_same_rows(load_delivery(lines, workspace.panel, workspace.load_quarantine).drop("change"), first.drop("change"))
+    second = load_delivery(lines, workspace.panel, workspace.load_quarantine)
+    assert_same_rows(second.drop("change"), first.drop("change"))
 
     rebuilt = labelled_features(first.drop("change")).toArrow()
     for _ in range(2):
@@ -109,7 +112,8 @@ def test_a_stopped_load_is_completed_by_running_it_again(spark, workspace, monke
 def test_holdout_rows_have_no_say_in_the_selection(spark, workspace, planted):
     publish(planted, workspace.features)
     chosen = train.split_and_select(spark, workspace.features, workspace)
-    assert {"strong", "weak"} < set(chosen.features) and chosen.features == load_feature_list(spark, workspace.feature_list)
+    assert {"strong", "weak"} < set(chosen.features)
+    assert chosen.features == load_feature_list(spark, workspace.feature_list)
     assert chosen.train.columns == chosen.holdout.columns == ["client_nr", "month_start", *chosen.features, "label"]
     assert_same_rows(read_table(spark, workspace.holdout), chosen.split.holdout)
 

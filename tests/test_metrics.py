@@ -95,8 +95,8 @@ def test_estimates_of_logged_scores_are_close(spark, awkward_dir):
 
 
 def test_the_report_is_one_json_object_that_spells_out_missing_metrics(spark, tmp_path):
-    by_model = metrics.classification_metrics(scored(spark, SCORES).selectExpr("*", "'trees' AS model_name"), ["model_name"])
-    write_reports(by_model, "baseline", tmp_path)
+    scores = scored(spark, SCORES).selectExpr("*", "'trees' AS model_name")
+    write_reports(metrics.classification_metrics(scores, ["model_name"]), "baseline", tmp_path)
     [report] = [json.loads(path.read_text()) for path in Path(tmp_path).glob("*/part-*.json")]
     assert (report["model_name"], report["random_score"], report["model_metrics"]["recall"]) == ("trees", 0.5, 0.5)
     assert report["baseline_metrics"] == dict.fromkeys(metrics.METRICS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -10,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from panelcast.errors import InputError
 from panelcast.models.search import SearchBudget
-from panelcast.plans import explore, monthly_load, predict
-from panelcast.plans.stages import STAGE_NAMES, run_stages
+from panelcast.plans import explore, predict
+from panelcast.plans.stages import STAGE_NAMES, load_month, run_stages
 from panelcast.plans.workspace import Workspace
 from panelcast.sources.deliveries import read_deliveries
 from panelcast.streaming.ingest import ingest_deliveries
@@ -29,15 +30,14 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         from_csv=args.csv,
         strict=args.strict,
         budget=SearchBudget(args.trials, args.search_seconds),
+        max_features=args.max_features,
     )
     print(f"Stages run: {', '.join(ran) or 'none'}")
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge newly delivered CSV files into the workspace's panel, and refresh its features."""
-    workspace, lines = Workspace(args.workspace), read_deliveries(spark, args.accounts, args.applications)
-    monthly_load.load_delivery(lines, workspace.panel, workspace.load_quarantine)
-    monthly_load.refresh_features(lines, workspace.panel, workspace.features)
+    load_month(read_deliveries(spark, args.accounts, args.applications), Workspace(args.workspace))
 
 
 def leads(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
     stages.add_argument("--fresh", action="store_true", help="run finished stages again")
     stages.add_argument("--trials", type=int, default=SearchBudget.n_trials, help="most trials of the search")
     stages.add_argument("--search-seconds", type=float, default=SearchBudget.seconds, help="time for the search")
+    stages.add_argument("--max-features", type=int, help="keep only so many of the selected features")
     add(load, "accounts", "applications", "workspace")
     add(leads, "workspace").add_argument("--count", type=int, default=100, help="length of the list")
     add(explain, "model", "rows", "output")
@@ -91,6 +92,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("panelcast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"panelcast {args.job.__name__}").getOrCreate()
     try:
         args.job(spark, args)

@@ -48,14 +48,3 @@ def to_decimals(value: Column, decimals: int) -> Column:
     scale = 10.0**decimals
     scaled = F.abs(value) * scale
     return F.when(scaled < 2.0**52, F.signum(value) * F.floor(scaled + 0.5) / scale).otherwise(value)
-
-
-def even_quantiles(value: Column, n_parts: int) -> Column:
-    """Aggregate the ``n_parts + 1`` values, from least to greatest, that cut a column into about equal parts.
-
-    They come from a sketch, and each is off by about 0.1% of the rows, or less if there are many parts.
-    The result is null if there are no values.
-    """
-    sketch = F.kll_sketch_agg_double(value.cast("double"), min(max(16 * n_parts, 2_000), 65_535))
-    shares = F.expr(f"array({', '.join(f'{nr / n_parts}D' for nr in range(n_parts + 1))})")
-    return F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, shares))

@@ -20,6 +20,8 @@ from panelcast.functions.arrays import matrix_to_lists, stack_columns
 from panelcast.functions.numeric import double_array
 from panelcast.functions.scores import sigmoid
 from panelcast.models.trees import Tree, add_leaf_values, expected_value, shapley_values
+from panelcast.operators.statistics import equal_width_bins
+from panelcast.runtime import materialize
 from panelcast.sources.schemas import require_columns
 
 ATTRIBUTION_SUFFIX = "_shap"
@@ -151,5 +153,23 @@ def attribution_summary(rows: DataFrame, models: Sequence[TreeEnsemble]) -> Data
     return summary.select(*summary.columns[:-1], rank, "n_rows")
 
 
+def attribution_spread(rows: DataFrame, model: TreeEnsemble, n_bins: int = 20) -> DataFrame:
+    """Show which values of each feature raise the score and which lower it: the table behind a beeswarm chart.
+
+    A feature's attributions are cut into equal-width bins. Each bin that has rows gives their number and
+    the range and mean of their feature values.
+    """
+    inputs = rows.select(*KEYS, *map(quoted, model.feature_names))
+    cells = attribution_rows(materialize(explain(inputs, model)), model)
+    lower_edge = F.expr("low + bin * bin_width AS lower_edge")
+    bins = equal_width_bins(cells, "feature", "attribution", n_bins).groupBy("feature", "bin", lower_edge, "bin_width")
+    return bins.agg(
+        F.count("*").alias("n_rows"),
+        F.min("feature_value").alias("min_value"),
+        F.avg("feature_value").alias("mean_value"),
+        F.max("feature_value").alias("max_value"),
+    )
+
+
 def _from_margin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({SCORE: sigmoid(F.col("margin")), "predicted": F.col("margin") > 0})

@@ -17,7 +17,7 @@ from panelcast.columns import CLIENT, DEFAULT_SEED
 from panelcast.functions.arrays import ArrowColumn, lists_to_matrix, matrix_to_lists
 from panelcast.operators.mixing import draw_rows
 from panelcast.operators.neighbors import NEIGHBOR
-from panelcast.runtime import materialize, parallelism
+from panelcast.runtime import materialize
 
 # Clients at distance d on the map count as neighbours with chance 1 / (1 + a * d^(2b)). These two
 # values fit that curve to exp(-d), which lets neighbours come arbitrarily close.
@@ -40,6 +40,9 @@ _MAX_TILES = 16_384
 _SAMPLE_PER_TILE = 64
 _N_LANDMARKS = 4_096
 
+# From a tile's clients, and the positions of all their neighbours, to the clients' new positions.
+_Mover = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def linear_map(vectors: DataFrame) -> DataFrame:
     """Return each client's ``x`` and ``y`` along the first two principal components of the vectors.
@@ -85,7 +88,7 @@ def neighbor_map(
     for sweep, sizes in enumerate(step_sizes):
         sample = draw_rows(positions, n_clients, [CLIENT], max(_SAMPLE_PER_TILE * n_tiles, _N_LANDMARKS), seed + sweep)
         move = _tile_mover(sample.take(np.arange(min(len(sample), _N_LANDMARKS))), n_clients, sizes, seed + sweep)
-        positions = materialize(_sweep(_cut_into_tiles(positions, sample, n_tiles, angle=sweep), links, move))
+        positions = materialize(_sweep(_cut_into_tiles(positions, sample, n_tiles, angle=sweep), n_tiles, links, move))
     return positions
 
 
@@ -130,21 +133,18 @@ def _points(x: ArrowColumn, y: ArrowColumn) -> np.ndarray:
     return x.to_numpy() + 1j * y.to_numpy()
 
 
-def _sweep(tiled: DataFrame, links: DataFrame, move: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+def _sweep(tiled: DataFrame, n_tiles: int, links: DataFrame, move: _Mover) -> DataFrame:
     """Bring each tile's clients together with the positions of their neighbours, and move them."""
-    n_tasks = 2 * parallelism(tiled.sparkSession)
     movers = tiled.join(links, CLIENT)
     # A tile fetches each neighbour once, however many of its clients are linked to it.
     wanted = movers.select(F.col("tile").alias("for_tile"), F.explode("neighbors").alias(CLIENT)).distinct()
     anchors = wanted.join(tiled, CLIENT).select("for_tile", F.struct(CLIENT, "x", "y").alias("anchor"))
-    mover_tiles = movers.repartitionById(n_tasks, "tile").groupBy("tile")
-    anchor_tiles = anchors.repartitionById(n_tasks, "for_tile").groupBy("for_tile")
+    mover_tiles = movers.repartitionById(n_tiles, "tile").groupBy("tile")
+    anchor_tiles = anchors.repartitionById(n_tiles, "for_tile").groupBy("for_tile")
     return mover_tiles.cogroup(anchor_tiles).applyInArrow(move, f"{CLIENT} bigint, x double, y double")
 
 
-def _tile_mover(
-    landmarks: pa.Table, n_clients: int, step_sizes: np.ndarray, seed: int
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _tile_mover(landmarks: pa.Table, n_clients: int, step_sizes: np.ndarray, seed: int) -> _Mover:
     def move(movers: pa.Table, anchors: pa.Table) -> pa.Table:
         movers = movers.sort_by(CLIENT)
         generator = np.random.default_rng([seed, movers["tile"][0].as_py()])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import CLIENT, DEFAULT_SEED
 from panelcast.functions.arrays import lists_to_matrix, split_into_lists
 from panelcast.operators.mixing import draw_rows
-from panelcast.runtime import materialize, parallelism, small_table
+from panelcast.runtime import materialize, small_table, task_count
 
 N_NEIGHBORS = 30
 NEIGHBOR = "neighbor_nr"
@@ -92,14 +92,15 @@ def approximate_neighbors(
 
 def compare_with_neighbors(neighbors: DataFrame, totals: DataFrame, total: str) -> DataFrame:
     """Set each client's own ``total`` beside the mean total of its neighbours."""
-    # Many clients may share a neighbour. Adaptive execution splits such keys in this join.
-    theirs = totals.select(F.col(CLIENT).alias(NEIGHBOR), F.col(total).alias("theirs"))
+    # Many clients may share a neighbour. Adaptive execution splits such keys, but only if the other side
+    # comes straight from a shuffle, and not out of an aggregation.
+    theirs = materialize(totals.select(F.col(CLIENT).alias(NEIGHBOR), F.col(total).alias("theirs")))
     around = neighbors.join(theirs, NEIGHBOR).groupBy(CLIENT).agg(
         F.count("*").alias("n_neighbors"),
         F.count_if(F.col("theirs") > 0).alias("n_applying"),
         F.avg("theirs").alias("neighbor_mean"),
     )
-    return totals.select(CLIENT, total).join(around, CLIENT)
+    return theirs.toDF(CLIENT, total).join(around, CLIENT)
 
 
 class _CellIndex:
@@ -107,6 +108,7 @@ class _CellIndex:
 
     def __init__(self, vectors: DataFrame, n_rows: int, k: int, cell_rows: int):
         self.spark, self.k = vectors.sparkSession, k
+        self.n_tasks = task_count(self.spark, n_rows, least_rows=250, most_rows=5_000)
         cell_rows = max(cell_rows, math.isqrt(n_rows), math.ceil(n_rows / MAX_PIVOTS))
         drawn = draw_rows(vectors, n_rows, [CLIENT], math.ceil(n_rows / cell_rows), DEFAULT_SEED)
         pivots = np.unique(lists_to_matrix(drawn["vector"]), axis=0)
@@ -146,7 +148,7 @@ class _CellIndex:
 
     def visit(self, routed: DataFrame) -> DataFrame:
         """Return per client and visited cell the best members ``found``, down to the client's ``last_place``."""
-        k, n_tasks = self.k, 2 * parallelism(self.spark)
+        k, n_tasks = self.k, self.n_tasks
         visits = routed.select(CLIENT, "vector", "last_place", F.explode("cells").alias("cell"))
         one_per_cell = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / _LANE_ROWS).alias("n_lanes")))
         visitors = visits.join(one_per_cell, "cell").withColumn("lane", F.pmod(F.hash(CLIENT), "n_lanes"))

@@ -7,36 +7,48 @@ thing that is ever in one place is a group's list of block summaries.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import quoted
-from panelcast.functions.numeric import even_quantiles
+from panelcast.columns import DEFAULT_SEED, quoted
+from panelcast.functions.arrays import stack_columns
 from panelcast.runtime import materialize, parallelism, small_table
 
 BLOCK = "_block"
 
+_MAX_PARTS = 16_384
+_SAMPLE_PER_PART = 64
+_MIN_SAMPLE = 10_000
 
-def value_blocks(rows: DataFrame, column: str, n_blocks: int | None = None) -> DataFrame:
-    """Add a block number that rises with a numeric column, cutting the rows into about equal parts.
 
-    Equal values share a block. The cuts are found in a pass of their own and then fixed, so a retried
-    task assigns the same blocks. The column must not be null or NaN.
+def sampled_quantiles(rows: DataFrame, n_rows: int, columns: Sequence[str], n_parts: int) -> list[np.ndarray]:
+    """Return for each column the values, from least to greatest, that cut it into about equal parts.
+
+    They only balance the work and never affect a result, so a sample of bounded size is enough.
     """
-    n_blocks = n_blocks or 4 * parallelism(rows.sparkSession)
-    return blocks_at(rows, column, rows.agg(even_quantiles(F.col(column), n_blocks)).first()[0] or [])
+    n_parts = min(n_parts, _MAX_PARTS)
+    share = min(max(_SAMPLE_PER_PART * n_parts, _MIN_SAMPLE) / max(n_rows, 1), 1.0)
+    sample = rows.selectExpr(*map(quoted, columns)).sample(share, DEFAULT_SEED).toArrow()
+    known = [values[~np.isnan(values)] for values in stack_columns(sample.columns)]
+    shares = np.linspace(0, 1, n_parts + 1)
+    return [np.quantile(values, shares, method="lower") if len(values) else values for values in known]
 
 
-def blocks_at(rows: DataFrame, column: str, cuts: Iterable[float]) -> DataFrame:
-    """Add a block number that starts at 0 and rises by one at each cut."""
+def value_blocks(rows: DataFrame, column: str, n_blocks: int | None = None) -> DataFrame:
+    """Add a block number that rises with a numeric column, cutting the rows into about equal parts.
+
+    Equal values share a block. The cuts are found beforehand and then fixed, so a retried task assigns
+    the same blocks. The column must not be null or NaN.
+    """
+    [cuts] = sampled_quantiles(rows, rows.count(), [column], n_blocks or 4 * parallelism(rows.sparkSession))
     # Adding 0 turns a negative zero into the ordinary one.
-    finite = sorted({float(cut) + 0.0 for cut in cuts if math.isfinite(cut)}) or [0.0]
-    bucketizer = Bucketizer(splits=[-math.inf, *finite, math.inf], inputCol=column, outputCol=BLOCK)
-    return bucketizer.transform(rows).withColumn(BLOCK, F.col(BLOCK).cast("int"))
+    splits = np.union1d(cuts + 0.0, [-np.inf, 0.0, np.inf]).tolist()
+    blocked = Bucketizer(splits=splits, inputCol=column, outputCol=BLOCK).transform(rows)
+    return blocked.withColumn(BLOCK, F.col(BLOCK).cast("int"))
 
 
 def accumulate(

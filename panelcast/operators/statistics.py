@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import quoted
-from panelcast.functions.numeric import clip, even_quantiles, finite_or_null, to_decimals
+from panelcast.functions.numeric import clip, finite_or_null, to_decimals
 from panelcast.operators.frames import melt
 from panelcast.operators.ordered import accumulate, value_blocks
 from panelcast.runtime import materialize, small_table
@@ -67,15 +67,16 @@ def sketch_profile(rows: DataFrame, columns: Sequence[str], decimals: int = 6) -
     # Adding 0 turns a negative zero into the ordinary one before it is hashed.
     cells = melt(rows, columns, "feature").withColumn("value", to_decimals(value, decimals) + 0.0)
     distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 13)
+    ranks, shares = F.kll_sketch_agg_double(value, 2_000), F.lit(list(QUARTILES.values()))
     sketched = cells.groupBy("feature").agg(
         F.count("*").alias("n_rows"),
         F.count_if(value == 0).alias("n_zero"),
         F.hll_sketch_estimate(distinct).alias("n_distinct"),
         F.min(value).alias("min"),
-        even_quantiles(value, 4).alias("quartiles"),
+        F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(ranks, shares)).alias("quartiles"),
         F.max(value).alias("max"),
     )
-    quartiles = [F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES, start=1)]
+    quartiles = [F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES)]
     return sketched.select("feature", "n_rows", "n_zero", "n_distinct", "min", *quartiles, "max")
 
 
@@ -112,6 +113,22 @@ def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def equal_width_bins(cells: DataFrame, name_column: str, value_column: str, n_bins: int) -> DataFrame:
+    """Give each value of some melted columns its ``bin``, out of ``n_bins`` over its own column's range.
+
+    Also adds that range's ``low`` end and the ``bin_width``. The last bin is closed, and the range of a
+    constant column is widened by 0.5 on both sides. The cells are read twice.
+    """
+    value, low, high = F.col(value_column), F.col("low"), F.col("high")
+    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
+    one_per_column = cells.groupBy(name_column).agg(
+        (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high")
+    )
+    place = F.least(F.floor(F.try_divide(n_bins * (value - low), high - low)), F.lit(n_bins - 1))
+    ranged = cells.join(F.broadcast(one_per_column), name_column)
+    return ranged.withColumns({"bin": place.cast("int"), "bin_width": (high - low) / n_bins}).drop("high")
+
+
 def histograms(
     rows: DataFrame,
     columns: Sequence[str],
@@ -120,31 +137,15 @@ def histograms(
 ) -> DataFrame:
     """Count each column's known values in equal-width bins over its range, empty bins included.
 
-    The last bin is closed, and the range of a constant column is widened by 0.5 on both sides. With a
-    ``scale``, values are transformed first and the edges are on that scale.
+    With a ``scale``, values are transformed first and the edges are on that scale.
     """
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    cells = melt(rows, columns, "measure").where(finite_or_null(value).isNotNull())
+    cells = melt(rows, columns, "measure").where(finite_or_null(F.col("value")).isNotNull())
     if scale:
-        cells = cells.withColumn("value", scale(value))
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    one_per_column = cells.groupBy("measure").agg(
-        (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high")
-    )
-    place = F.least(F.floor(F.try_divide(n_bins * (value - low), high - low)), F.lit(n_bins - 1))
-    counts = (
-        cells.join(F.broadcast(one_per_column), "measure")
-        .groupBy("measure", "low", "high", place.cast("int").alias("bin"))
-        .count()
-        .groupBy("measure", "low", "high")
-        .agg(_counts_by_bin())
-    )
-    return _one_row_per_bin(counts, n_bins).select(
-        "measure",
-        "bin",
-        (low + F.col("bin") * (high - low) / n_bins).alias("lower_edge"),
-        ((high - low) / n_bins).alias("bin_width"),
-        "n_rows",
+        cells = cells.withColumn("value", scale(F.col("value")))
+    axis = ["measure", "low", "bin_width"]
+    counts = equal_width_bins(cells, "measure", "value", n_bins).groupBy(*axis, "bin").count()
+    return _one_row_per_bin(counts.groupBy(*axis).agg(_counts_by_bin()), n_bins).selectExpr(
+        "measure", "bin", "low + bin * bin_width AS lower_edge", "bin_width", "n_rows"
     )
 
 

@@ -17,9 +17,9 @@ from panelcast.operators.frames import union_all
 from panelcast.operators.maps import linear_map
 from panelcast.operators.panel import add_derived_measures, build_panel
 from panelcast.operators.profiles import client_profiles, profiles_by_measure, unit_vectors
-from panelcast.runtime import materialize
+from panelcast.runtime import map_concurrently, materialize
 from panelcast.sources.schemas import ACCOUNTS, APPLICATIONS
-from panelcast.sources.store import publish_all
+from panelcast.sources.store import publish
 
 
 @dataclass(frozen=True)
@@ -73,12 +73,15 @@ def write_exploration(
         build_panel(ACCOUNTS.read(spark, accounts_path), APPLICATIONS.read(spark, applications_path))
     )
     profiles = materialize(client_profiles(panel))
-    tables = {name: chart.table(panel) for name, chart in CHARTS.items()}
-    tables["client_profile"] = profiles_by_measure(profiles)
-    tables["client_embedding"] = add_application_totals(linear_map(unit_vectors(profiles)), panel)
-    stored = publish_all({f"{output_folder}/{name}": table for name, table in tables.items()})
+    tables = {
+        "client_embedding": lambda panel: add_application_totals(linear_map(unit_vectors(profiles)), panel),
+        "client_profile": lambda panel: profiles_by_measure(profiles),
+        **{name: chart.table for name, chart in CHARTS.items()},
+    }
+    written = map_concurrently(spark, lambda name: publish(tables[name](panel), f"{output_folder}/{name}"), tables)
+    stored = dict(zip(tables, written))
     return union_all(
-        stored[f"{output_folder}/{name}"].selectExpr(
+        stored[name].selectExpr(
             f"'{name}' AS chart",
             f"{chart.series} AS series",
             f"string({chart.item}) AS item",

@@ -1,31 +1,58 @@
 """The full run: preprocess, features, train and predict, handing over through stored outputs.
 
-A stage that finishes leaves a receipt, named after the versions of its own outputs and of all earlier
-ones. It counts as finished only while a receipt with the current versions exists. So a stage that
-stopped halfway is redone, and so is every stage after one that was run again.
+Each stage keeps a journal in the workspace, with one entry when it starts and one, naming its inputs,
+when it finishes. It counts as finished only while its last entry names the inputs as they are now. So
+a stage that stopped halfway is redone, and so is every stage whose input was written again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.errors import MissingOutputError
 from panelcast.models.search import SearchBudget
-from panelcast.plans import featurize, predict, preprocess, train
+from panelcast.plans import featurize, monthly_load, predict, preprocess, train
 from panelcast.plans.workspace import Workspace
 from panelcast.sources.files import Location
 from panelcast.sources.store import StoredTable
 
 STAGE_NAMES = ("preprocess", "features", "train", "predict")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Stage:
-    run: Callable[[], object]
-    outputs: tuple[str, ...]
+    name: str
+    inputs: Sequence[str]
+    work: Callable[[], object]
+
+    def is_finished(self, spark: SparkSession, workspace: Workspace) -> bool:
+        journal = self._journal(spark, workspace)
+        entries = journal.names("*.json")
+        return bool(entries) and (journal / max(entries)).read_text() == self._finished_entry(spark, workspace)
+
+    def run(self, spark: SparkSession, workspace: Workspace) -> None:
+        journal, finished = self._journal(spark, workspace), self._finished_entry(spark, workspace)
+        n_entries = len(journal.names("*.json"))
+        log.info("Starting stage %s", self.name)
+        (journal / f"{n_entries:06d}.json").create(json.dumps({"state": "started"}))
+        self.work()
+        (journal / f"{n_entries + 1:06d}.json").create(finished)
+
+    def _journal(self, spark: SparkSession, workspace: Workspace) -> Location:
+        return Location(spark, f"{workspace.journal}/{self.name}")
+
+    def _finished_entry(self, spark: SparkSession, workspace: Workspace) -> str:
+        versions = {
+            str(path).removeprefix(f"{workspace.folder}/"): StoredTable(spark, path).version() for path in self.inputs
+        }
+        return json.dumps({"state": "finished", "input_versions": versions})
 
 
 def run_stages(
@@ -39,51 +66,55 @@ def run_stages(
     from_csv: bool = False,
     strict: bool = False,
     budget: SearchBudget = SearchBudget(),
+    max_features: int | None = None,
 ) -> list[str]:
     """Run the stages that are not finished, in order, and return their names. A failure stops the run.
 
-    ``fresh`` runs them all again, as is needed when the feeds have changed. ``only`` runs one named
-    stage, finished or not, provided that those before it are finished.
+    ``fresh`` runs them all again, as is needed when the feeds have changed in place. ``only`` runs one
+    named stage, finished or not, provided that those before it are finished.
     """
     if only not in (None, *STAGE_NAMES):
         raise ValueError(f"There is no stage {only}; choose from {', '.join(STAGE_NAMES)}.")
     prepare = preprocess.prepare_panel_from_csv if from_csv else preprocess.prepare_panel
+    feeds, trained = (accounts_path, applications_path), (workspace.model, workspace.holdout)
     stages = [
         _Stage(
-            lambda: prepare(
-                spark, accounts_path, applications_path, workspace.panel, workspace.quarantine, strict=strict
-            ),
-            (workspace.panel, workspace.quarantine),
-        ),
-        _Stage(
-            lambda: featurize.build_feature_table(spark, workspace.panel, workspace.features),
-            (workspace.features,),
+            "preprocess", feeds, lambda: prepare(spark, *feeds, workspace.panel, workspace.quarantine, strict=strict)
         ),
+        _feature_stage(spark, workspace),
         _Stage(
-            lambda: train.train_and_compare(spark, workspace.features, workspace, budget),
-            (workspace.holdout, workspace.feature_list, workspace.model, workspace.report),
-        ),
-        _Stage(
-            lambda: predict.predict_and_explain(spark, workspace.model, workspace.holdout, workspace.predictions),
-            (workspace.predictions,),
+            "train",
+            [workspace.features],
+            lambda: train.train_and_compare(spark, workspace.features, workspace, budget, max_features=max_features),
         ),
+        _Stage("predict", trained, lambda: predict.predict_and_explain(spark, *trained, workspace.predictions)),
     ]
 
-    ran, outputs_so_far = [], []
-    for name, stage in zip(STAGE_NAMES, stages):
-        outputs_so_far += stage.outputs
-        finished = _receipt(spark, workspace, name, outputs_so_far).exists()
-        if name == only or (only is None and (fresh or not finished)):
-            stage.run()
-            _receipt(spark, workspace, name, outputs_so_far).create()
-            ran.append(name)
+    ran = []
+    for stage in stages[: STAGE_NAMES.index(only) + 1] if only else stages:
+        finished = stage.is_finished(spark, workspace)
+        if stage.name == only or (only is None and (fresh or not finished)):
+            stage.run(spark, workspace)
+            ran.append(stage.name)
         elif not finished:
-            raise MissingOutputError(f"Stage {only} needs stage {name} to be finished first.")
-        if name == only:
-            break
+            raise MissingOutputError(f"Stage {only} needs stage {stage.name} to be finished first.")
     return ran
 
 
-def _receipt(spark: SparkSession, workspace: Workspace, stage: str, outputs: list[str]) -> Location:
-    versions = "-".join(str(StoredTable(spark, path).version()) for path in outputs)
-    return Location(spark, f"{workspace.folder}/_finished/{stage}-{versions}")
+def load_month(lines: DataFrame, workspace: Workspace) -> None:
+    """Merge a delivery into a workspace, leaving its first two stages finished and its model due for training.
+
+    Only the delivered clients' features are recomputed, unless the features were already behind the panel.
+    """
+    spark = lines.sparkSession
+    stage = _feature_stage(spark, workspace)
+    if stage.is_finished(spark, workspace):
+        stage = replace(stage, work=lambda: monthly_load.refresh_features(lines, workspace.panel, workspace.features))
+    monthly_load.load_delivery(lines, workspace.panel, workspace.load_quarantine)
+    stage.run(spark, workspace)
+
+
+def _feature_stage(spark: SparkSession, workspace: Workspace) -> _Stage:
+    return _Stage(
+        "features", [workspace.panel], lambda: featurize.build_feature_table(spark, workspace.panel, workspace.features)
+    )

@@ -8,6 +8,7 @@ class Workspace:
 
     def __init__(self, folder: str):
         self.folder = str(folder).rstrip("/")
+        self.journal = f"{self.folder}/_journal"
 
         self.panel = f"{self.folder}/panel"
         self.quarantine = f"{self.folder}/quarantine"
@@ -24,6 +25,7 @@ class Workspace:
         self.roc_curve = f"{self.folder}/roc_curve"
         self.pr_curve = f"{self.folder}/pr_curve"
         self.attribution_summary = f"{self.folder}/attribution_summary"
+        self.attribution_spread = f"{self.folder}/attribution_spread"
         self.report = f"{self.folder}/report"
 
         self.predictions = f"{self.folder}/predictions"

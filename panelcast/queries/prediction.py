@@ -45,6 +45,12 @@ def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble.attribution_summary(split_features(spark, data_dir, inputs_of(models)).holdout, models)
 
 
+def attribution_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which values of each of the champion's features raise its holdout scores, and which lower them."""
+    model = load_catalog_model(spark, data_dir, CHAMPION)
+    return ensemble.attribution_spread(split_features(spark, data_dir, model.feature_names).holdout, model)
+
+
 def next_month_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 100 clients that the champion finds most likely to apply next month, each with a reason."""
     model = load_catalog_model(spark, data_dir, CHAMPION)

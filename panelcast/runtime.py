@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -22,6 +23,9 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Beyond this many tasks in a stage, scheduling and shuffle bookkeeping cost more than larger tasks do.
+_MAX_TASKS = 100_000
+
 _checkpoint_lock = threading.Lock()
 
 
@@ -38,8 +42,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(spark: SparkSession) -> str:
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     folder = Location(spark, "file://" + tempfile.gettempdir())
     return folder.make_temporary_child(f"panelcast-{uuid.uuid4().hex}").path
@@ -62,6 +65,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession, n_rows: int, least_rows: int, most_rows: int) -> int:
+    """Divide rows between all cores, but into no smaller or larger tasks than the limits allow."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // least_rows)
+    return min(max(busy_cores, math.ceil(n_rows / most_rows), 1), _MAX_TASKS)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a short list, such as one row per feature or per trial, into a DataFrame."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -13,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -22,11 +22,12 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """List the entries of a folder. A folder that does not exist has none."""
+    def names(self, pattern: str) -> list[str]:
+        """List a folder's entries that match a glob pattern. A folder that does not exist has none."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return [status.getPath().getName() for status in self._system.listStatus(self._path, matches)]
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -159,7 +159,7 @@ class StoredTable:
 
 
 def _version_numbers(location: Location) -> list[int]:
-    return [int(match[1]) for match in map(_VERSION_NAME.fullmatch, location.names()) if match]
+    return [int(match[1]) for match in map(_VERSION_NAME.fullmatch, location.names("v*")) if match]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from panelcast.operators.feeds import is_usable, rejected_lines
 from panelcast.operators.frames import union_all
 from panelcast.runtime import map_concurrently
 from panelcast.sources.deliveries import read_lines, records
-from panelcast.sources.schemas import FEEDS
+from panelcast.sources.schemas import FEEDS, Feed
 from panelcast.sources.store import StoredTable
 from panelcast.streaming.runner import file_stream, for_each_batch
 
@@ -33,15 +33,12 @@ def ingest_deliveries(
     """
 
     def apply(lines: DataFrame, batch_id: int) -> None:
-        def table(name: str) -> StoredTable:
-            return StoredTable(lines.sparkSession, f"{output_folder}/{name}")
+        def store(feed: Feed) -> None:
+            table = StoredTable(lines.sparkSession, f"{output_folder}/{feed.feed}")
+            table.append(_not_yet_stored(records(lines, feed).where(is_usable()), table), batch_id)
 
-        additions = {
-            feed.feed: _not_yet_stored(records(lines, feed).where(is_usable()).distinct(), table(feed.feed))
-            for feed in FEEDS
-        }
-        additions["quarantine"] = rejected_lines(lines)
-        map_concurrently(lines.sparkSession, lambda name: table(name).append(additions[name], batch_id), additions)
+        StoredTable(lines.sparkSession, f"{output_folder}/quarantine").append(rejected_lines(lines), batch_id)
+        map_concurrently(lines.sparkSession, store, FEEDS)
 
     arriving = union_all(
         read_lines(file_stream(spark, files_per_batch), folder, feed)
@@ -65,6 +62,9 @@ def ingested_months(spark: SparkSession, output_folder: str) -> DataFrame:
 
 def _not_yet_stored(arrived: DataFrame, table: StoredTable) -> DataFrame:
     if not table.exists():
-        return arrived
-    stored = table.read()
-    return arrived.join(stored, [arrived[name].eqNullSafe(stored[name]) for name in arrived.columns], "left_anti")
+        return arrived.distinct()
+    # Row indexes rise with time, so their range in the batch lets the scan skip most stored files.
+    lowest, highest = arrived.agg(F.min(ROW_NR), F.max(ROW_NR)).first()
+    stored = table.read().where(F.col(ROW_NR).between(lowest, highest))
+    same = [arrived[name].eqNullSafe(stored[name]) for name in arrived.columns]
+    return arrived.distinct().join(stored, same, "left_anti")

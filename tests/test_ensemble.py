@@ -113,6 +113,18 @@ def test_the_summary_describes_each_models_attributions(spark, small_dir, holdou
         assert set(found["n_rows"]) == {len(holdout)}
 
 
+def test_the_spread_bins_each_features_attributions(spark, small_dir, holdout):
+    model = model_store.load_catalog_model(spark, small_dir, "champion")
+    values = holdout[list(model.feature_names)].to_numpy(float).T
+    spread = prediction.attribution_spread(spark, small_dir).toPandas().sort_values("bin").groupby("feature")
+    for name, feature_values, attributions in zip(model.feature_names, values, shapley_values(model.trees, values)):
+        counts, edges = np.histogram(attributions, 20)
+        sums, _ = np.histogram(attributions, 20, weights=feature_values)
+        found, used = spread.get_group(name), counts.nonzero()[0]
+        expected = [used, edges[used], counts[used], sums[used] / counts[used]]
+        np.testing.assert_allclose(found[["bin", "lower_edge", "n_rows", "mean_value"]].T, expected, atol=1e-9)
+
+
 def test_leads_are_the_highest_scores_of_the_newest_month(spark, medium_dir):
     model = model_store.load_catalog_model(spark, medium_dir, "champion")
     rows = scoring_features(read_panel(spark, medium_dir)).toPandas()

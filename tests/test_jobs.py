@@ -122,6 +122,12 @@ def test_holdout_rows_have_no_say_in_the_selection(spark, workspace, planted):
     assert_same_rows(train.split_and_select(spark, workspace.features, workspace).relevance, chosen.relevance)
 
 
+def test_a_cap_on_the_features_drops_the_near_copy(spark, workspace, planted):
+    publish(planted, workspace.features)
+    capped = train.split_and_select(spark, workspace.features, workspace, max_features=2)
+    assert capped.features in (["strong", "weak"], ["echo", "weak"])
+
+
 def test_selected_features_are_numbered_by_falling_relevance(spark, small_dir):
     table = selection.split_and_select(spark, small_dir).toPandas().sort_values("relevance", ascending=False)
     assert len(table) == 115 and list(table["selected"]) == list(table["relevance"] > table["shadow_bar"])

@@ -94,7 +94,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"panelcast {args.job.__name__}").getOrCreate()
+    builder = SparkSession.builder.appName(f"panelcast {args.job.__name__}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     try:
         args.job(spark, args)
     except InputError as error:

@@ -107,9 +107,15 @@ def load_month(lines: DataFrame, workspace: Workspace) -> None:
     Only the delivered clients' features are recomputed, unless the features were already behind the panel.
     """
     spark = lines.sparkSession
+
+    def refresh() -> None:
+        monthly_load.refresh_features(lines, workspace.panel, workspace.features)
+        # A month usually touches most clients, and training reads the table many times.
+        StoredTable(spark, workspace.features).compact()
+
     stage = _feature_stage(spark, workspace)
     if stage.is_finished(spark, workspace):
-        stage = replace(stage, work=lambda: monthly_load.refresh_features(lines, workspace.panel, workspace.features))
+        stage = replace(stage, work=refresh)
     monthly_load.load_delivery(lines, workspace.panel, workspace.load_quarantine)
     stage.run(spark, workspace)
 

@@ -22,6 +22,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """Return the bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """List a folder's entries that match a glob pattern. A folder that does not exist has none."""
         if not self.exists():

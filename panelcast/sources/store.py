@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,28 +23,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.columns import quoted
-from panelcast.errors import MissingOutputError
+from panelcast.errors import MissingOutputError, SchemaError
 from panelcast.runtime import map_concurrently
 from panelcast.sources.files import Location
 
-# Reading slows down as partial versions pile up, so after this many they are folded into a full one.
+# Reading slows down as writes of changed or added rows pile up, so this many are compacted.
 MAX_PARTIAL_VERSIONS = 16
 
 _MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v(\d{6,})")
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "csv": {"header": "true"},
-    "json": {"ignoreNullFields": "false"},
+    "csv": {"header": "true", "mode": "FAILFAST"},
+    "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
 }
 
 
 @dataclass(frozen=True)
-class _Version:
-    """A finished write: all rows (``full``), or rows to add, which replace others if there are ``keys``."""
+class _Manifest:
+    """A table after a write. Later ``versions`` add to the first, replacing its rows if there are ``keys``."""
 
-    number: int
-    full: bool
+    versions: list[int]
     keys: list[str]
     batch_id: int | None
     file_format: str
@@ -53,7 +52,7 @@ class _Version:
 
 
 class StoredTable:
-    """A table at a path. Format and partitioning apply to writes; readers need only the path."""
+    """A table at a path. Format and partitioning apply to new content; readers need only the path."""
 
     def __init__(
         self,
@@ -70,92 +69,102 @@ class StoredTable:
 
     def version(self) -> int:
         """Return the number of the last finished write, or 0 if there is none."""
-        live = self._live_versions()
-        return live[-1].number if live else 0
+        manifest = self._last_manifest()
+        return manifest.versions[-1] if manifest else 0
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def live_folders(self) -> list[str]:
-        """List the folders that make up the table now, oldest first. No reader needs the others."""
-        return [self._folder(version.number) for version in self._live_versions()]
+        """List the folders that make up the table now, oldest first. No new reader needs the others."""
+        return [self._folder(number).path for number in self._required_manifest().versions]
 
     def read(self) -> DataFrame:
         """Read the table as it is now. Later writes don't change the returned rows."""
-        live = self._live_versions()
-        if not live:
-            raise MissingOutputError(f"No finished table at {self.location.path}.")
-        base, *later = [self._load(version) for version in live]
-        keys = live[-1].keys
-        if not later or not keys:
-            return reduce(DataFrame.unionByName, later, base)
-        changes = reduce(
-            DataFrame.unionByName, [rows.withColumn("_version", F.lit(nr)) for nr, rows in enumerate(later)]
-        )
-        unchanged = base.join(changes.select(*keys), keys, "left_anti")
-        if len(later) > 1:
-            newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_version", F.row_number().over(newest_first)).where("_version = 1")
-        return changes.drop("_version").unionByName(unchanged)
+        manifest = self._required_manifest()
+        return self._combine(manifest, manifest.versions)
 
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make these rows the table's whole content."""
-        self._write(rows, full=True)
+        self._write(rows, self._new_manifest(rows))
         return self
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> StoredTable:
         """Insert rows, one per key, in place of stored rows with the same key. Only they are written."""
-        self._extend(rows, keys=keys)
-        return self
+        return self._extend(rows, list(keys), batch_id=None)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> StoredTable:
         """Add rows. A stream passes its batch number, so that a batch replayed after a stop counts once."""
-        live = self._live_versions()
-        if batch_id is None or not live or live[-1].batch_id != batch_id:
-            self._extend(rows, batch_id=batch_id)
+        manifest = self._last_manifest()
+        if batch_id is not None and manifest and manifest.batch_id == batch_id:
+            return self
+        return self._extend(rows, [], batch_id)
+
+    def compact(self) -> StoredTable:
+        """Merge the partial writes into one. The first write joins in only once they reach half its size."""
+        manifest = self._required_manifest()
+        first_size, *later_sizes = [self._folder(number).size() for number in manifest.versions]
+        n_kept = 0 if 2 * sum(later_sizes) >= first_size else 1
+        kept, merged = manifest.versions[:n_kept], manifest.versions[n_kept:]
+        if len(merged) > 1:
+            rows = self._combine(manifest, merged)
+            order = list(dict.fromkeys(manifest.partition_by + manifest.keys))
+            self._write(rows.orderBy(*order) if order else rows, replace(manifest, versions=kept))
         return self
 
-    def _extend(self, rows: DataFrame, keys: Sequence[str] = (), batch_id: int | None = None) -> None:
-        live = self._live_versions()
-        if len(live) > 1 and live[-1].keys != list(keys):
-            raise ValueError(f"{self.location.path} is being extended with keys {live[-1].keys}.")
-        self._write(rows, full=not live, keys=keys, batch_id=batch_id)
-        if len(live) >= MAX_PARTIAL_VERSIONS:
-            self._write(self.read(), full=True, batch_id=batch_id)
-
-    def _write(
-        self, rows: DataFrame, *, full: bool, keys: Sequence[str] = (), batch_id: int | None = None
-    ) -> None:
+    def _extend(self, rows: DataFrame, keys: list[str], batch_id: int | None) -> StoredTable:
+        manifest = self._last_manifest() or self._new_manifest(rows)
+        if len(manifest.versions) > 1 and manifest.keys != keys:
+            raise ValueError(f"{self.location.path} is being extended with keys {manifest.keys}.")
+        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(manifest.schema)}
+        if differences := sorted(stored.items() ^ set(rows.dtypes)):
+            raise SchemaError(f"The new rows and {self.location.path} differ in {differences}.")
+        self._write(rows.selectExpr(*map(quoted, stored)), replace(manifest, keys=keys, batch_id=batch_id))
+        return self.compact() if len(manifest.versions) >= MAX_PARTIAL_VERSIONS else self
+
+    def _write(self, rows: DataFrame, builds_on: _Manifest) -> None:
         number = max(_version_numbers(self.location), default=0) + 1
-        writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(*self.partition_by).save(self._folder(number))
-        version = _Version(
-            number, full, list(keys), batch_id, self.file_format, self.partition_by, rows.schema.jsonValue()
-        )
-        self._manifest(number).create(json.dumps(asdict(version)))
-
-    def _load(self, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.format(version.file_format).options(**_FORMAT_OPTIONS[version.file_format])
-        rows = reader.schema(schema).option("mode", "FAILFAST").load(self._folder(version.number))
-        return rows.selectExpr(*map(quoted, schema.names)) if version.partition_by else rows
-
-    def _live_versions(self) -> list[_Version]:
-        """Return the last full version and the partial ones after it, oldest first."""
-        live: list[_Version] = []
+        folder, manifest = self._folder(number), replace(builds_on, versions=[*builds_on.versions, number])
+        writer = rows.write.format(manifest.file_format).options(**_FORMAT_OPTIONS[manifest.file_format])
+        writer.partitionBy(*manifest.partition_by).save(folder.path)
+        (folder / _MANIFEST).create(json.dumps(asdict(manifest)))
+
+    def _combine(self, manifest: _Manifest, versions: Sequence[int]) -> DataFrame:
+        first, *later = [self._load(manifest, number) for number in versions]
+        if not later or not manifest.keys:
+            return reduce(DataFrame.unionByName, later, first)
+        numbered = [rows.withColumn("_age", F.lit(-nr)) for nr, rows in enumerate(later)]
+        changes = reduce(DataFrame.unionByName, numbered)
+        unchanged = first.join(changes.select(*manifest.keys), manifest.keys, "left_anti")
+        if len(later) > 1:
+            newest_first = Window.partitionBy(*manifest.keys).orderBy("_age")
+            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return changes.drop("_age").unionByName(unchanged)
+
+    def _load(self, manifest: _Manifest, number: int) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        reader = self.spark.read.format(manifest.file_format).options(**_FORMAT_OPTIONS[manifest.file_format])
+        rows = reader.schema(schema).load(self._folder(number).path)
+        return rows.selectExpr(*map(quoted, schema.names)) if manifest.partition_by else rows
+
+    def _new_manifest(self, rows: DataFrame) -> _Manifest:
+        return _Manifest([], [], None, self.file_format, self.partition_by, rows.schema.jsonValue())
+
+    def _last_manifest(self) -> _Manifest | None:
         for number in sorted(_version_numbers(self.location), reverse=True):
-            manifest = self._manifest(number)
-            if manifest.exists():
-                live.insert(0, _Version(**json.loads(manifest.read_text())))
-                if live[0].full:
-                    break
-        return live
-
-    def _folder(self, number: int) -> str:
-        return f"{self.location.path}/v{number:06d}"
-
-    def _manifest(self, number: int) -> Location:
-        return Location(self.spark, f"{self._folder(number)}/{_MANIFEST}")
+            file = self._folder(number) / _MANIFEST
+            if file.exists():
+                return _Manifest(**json.loads(file.read_text()))
+        return None
+
+    def _required_manifest(self) -> _Manifest:
+        manifest = self._last_manifest()
+        if manifest is None:
+            raise MissingOutputError(f"No finished table at {self.location.path}.")
+        return manifest
+
+    def _folder(self, number: int) -> Location:
+        return self.location / f"v{number:06d}"
 
 
 def _version_numbers(location: Location) -> list[int]:

@@ -1,13 +1,14 @@
 """Keeping the panel, and figures per client, current while feed rows and their corrections stream in.
 
 The stored rows remember the row index that they came from, so the order of arrival does not matter.
+The stored tables are the only state: a batch looks up the rows that it touches and writes only those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +23,9 @@ from panelcast.sources.schemas import FEEDS
 from panelcast.sources.store import StoredTable
 from panelcast.streaming.runner import for_each_batch
 
+# Up to this many rows, a batch names its clients to the scan of a stored table.
+_SMALL_BATCH_ROWS = 1_000
+
 
 def maintain_panel(
     accounts: DataFrame, applications: DataFrame, output_folder: str, *, every: str | None = None
@@ -40,15 +44,14 @@ def maintain_panel(
 
         panel = StoredTable(batch.sparkSession, f"{output_folder}/panel")
         arrived = merge_feeds(*(batch.where(F.col("feed") == name).select(*own) for name, own in columns.items()))
-        panel.upsert(fill_risk_code(_with_stored(arrived, panel, columns_by_index)), KEYS)
+        current = _with_stored(arrived, panel, _may_be_touched(batch), columns_by_index)
+        panel.upsert(fill_risk_code(current).sortWithinPartitions(*KEYS), KEYS)
 
     both = union_all(stream.withColumn("feed", F.lit(feed.feed)) for feed, stream in streams.items())
     return for_each_batch(both, apply, output_folder, every)
 
 
-def maintain_rolling_features(
-    accounts: DataFrame, output_folder: str, *, every: str | None = None
-) -> StreamingQuery:
+def maintain_rolling_features(accounts: DataFrame, output_folder: str, *, every: str | None = None) -> StreamingQuery:
     """Keep the lag and twelve-month statistics of each client's last month in the table ``clients``."""
     needed = accounts.select(ROW_NR, *feeds.FEED_KEYS, *ACCOUNT_MEASURES)
     return maintain_per_client(
@@ -76,19 +79,30 @@ def maintain_per_client(
     columns_by_index = {ROW_NR: feeds.value_columns(feed)}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        months = StoredTable(batch.sparkSession, f"{output_folder}/months")
-        months.upsert(_with_stored(feeds.current_rows(batch), months, columns_by_index), KEYS)
+        months, may_be_touched = StoredTable(batch.sparkSession, f"{output_folder}/months"), _may_be_touched(batch)
+        current = _with_stored(feeds.current_rows(batch), months, may_be_touched, columns_by_index)
+        months.upsert(current.sortWithinPartitions(*KEYS), KEYS)
 
         touched = batch.where(feeds.is_usable()).select(CLIENT).distinct()
-        summaries = summarise(months.read().join(touched, CLIENT, "left_semi"))
+        summaries = summarise(months.read().where(may_be_touched).join(touched, CLIENT, "left_semi"))
         StoredTable(batch.sparkSession, f"{output_folder}/clients").upsert(summaries, [CLIENT])
 
     return for_each_batch(feed, apply, output_folder, every)
 
 
-def _with_stored(arrived: DataFrame, table: StoredTable, columns_by_index: Mapping[str, Sequence[str]]) -> DataFrame:
+def _may_be_touched(batch: DataFrame) -> Column:
+    """Return a filter for stored rows. Their files are sorted by client, so a small batch skips most pages."""
+    first_rows = batch.where(feeds.is_usable()).select(CLIENT).take(_SMALL_BATCH_ROWS + 1)
+    if len(first_rows) > _SMALL_BATCH_ROWS:
+        return F.lit(True)
+    return F.col(CLIENT).isin({row[CLIENT] for row in first_rows})
+
+
+def _with_stored(
+    arrived: DataFrame, table: StoredTable, may_be_touched: Column, columns_by_index: Mapping[str, Sequence[str]]
+) -> DataFrame:
     """Let each arrived row compete with the stored row of its client and month."""
     if not table.exists():
         return arrived
-    rivals = table.read().join(arrived.select(*KEYS), list(KEYS), "left_semi")
+    rivals = table.read().where(may_be_touched).join(arrived.select(*KEYS), list(KEYS), "left_semi")
     return feeds.keep_latest(arrived.unionByName(rivals), columns_by_index)

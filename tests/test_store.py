@@ -50,7 +50,7 @@ def test_files_without_a_manifest_are_never_read(spark, tmp_path):
         read_table(spark, tmp_path)
 
 
-def test_the_latest_upsert_wins_before_and_after_folding(spark, tmp_path, monkeypatch):
+def test_the_latest_upsert_wins_before_and_after_compacting(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MAX_PARTIAL_VERSIONS", 3)
     table, expected = StoredTable(spark, tmp_path), {}
     for nr in range(6):
@@ -66,6 +66,26 @@ def test_an_upsert_writes_only_the_changed_rows(spark, tmp_path):
     assert rows_of(spark.read.parquet(table.live_folders()[-1])) == [(2, "c")]
 
 
+def test_compacting_rewrites_a_large_table_only_for_large_changes(spark, tmp_path):
+    def rows(n_rows, seed):
+        return spark.range(n_rows, numPartitions=1).selectExpr("id", f"string(xxhash64(id, {seed})) AS value")
+
+    table = StoredTable(spark, tmp_path).replace(rows(20_000, 0))
+    [first] = table.live_folders()
+    table.upsert(rows(5, 1), ["id"]).upsert(rows(3, 2), ["id"])
+    before = table.read()
+    assert_same_rows(table.compact().read(), before)
+    assert table.live_folders()[:-1] == [first]
+    assert_same_rows(table.upsert(rows(20_000, 3), ["id"]).compact().read(), rows(20_000, 3))
+    assert len(table.live_folders()) == 1
+
+
+def test_rows_with_other_columns_cannot_extend_a_table(spark, tmp_path):
+    table = StoredTable(spark, tmp_path).replace(pairs(spark, (1, "a")))
+    with pytest.raises(SchemaError, match="extra"):
+        table.append(pairs(spark, (2, "b")).withColumn("extra", F.lit(0)))
+
+
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     for batch_id in (0, 0, 1, 1):

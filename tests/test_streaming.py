@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import ACCOUNT_MEASURES
 from panelcast.operators.features import latest_temporal_features
-from panelcast.operators.feeds import current_rows
+from panelcast.operators.feeds import current_rows, is_usable
 from panelcast.operators.metrics import additive_metrics
 from panelcast.operators.panel import SOURCE_ROW_NRS, build_panel
 from panelcast.sources.model_store import load_catalog_model
@@ -91,7 +91,7 @@ def test_the_streamed_panel_ends_up_equal_to_the_batch_panel(spark, tmp_path, aw
     crash_after_applying(panel, start)
 
     assert_same_rows(read_table(spark, tmp_path / "out/panel").drop(*SOURCE_ROW_NRS), build_panel(*feeds))
-    n_unusable = sum(rows.where(~panel.feeds.is_usable()).count() for rows in feeds)
+    n_unusable = sum(rows.where(~is_usable()).count() for rows in feeds)
     assert read_table(spark, tmp_path / "out/quarantine").count() == n_unusable > 0
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 from panelcast.errors import InputError
 from panelcast.models.search import SearchBudget
-from panelcast.plans import explore, predict
+from panelcast.plans.explore import write_exploration
+from panelcast.plans.predict import predict_and_explain, write_leads
 from panelcast.plans.stages import STAGE_NAMES, load_month, run_stages
 from panelcast.plans.workspace import Workspace
 from panelcast.sources.deliveries import read_deliveries
@@ -43,17 +44,17 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def leads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the clients most likely to apply next month, by the workspace's model."""
     workspace = Workspace(args.workspace)
-    predict.write_leads(spark, workspace.model, workspace.panel, workspace.leads, args.count).show()
+    write_leads(spark, workspace.model, workspace.panel, workspace.leads, args.count).show()
 
 
-def explain(spark: SparkSession, args: argparse.Namespace) -> None:
+def predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score and explain any stored feature rows with a saved model."""
-    predict.predict_and_explain(spark, args.model, args.rows, args.output)
+    predict_and_explain(spark, args.model, args.rows, args.output)
 
 
-def report(spark: SparkSession, args: argparse.Namespace) -> None:
+def explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the tables behind the exploration charts."""
-    explore.write_exploration(spark, args.accounts, args.applications, args.output)
+    write_exploration(spark, args.accounts, args.applications, args.output, from_csv=args.csv)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,7 +74,6 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     stages = add(run, "accounts", "applications", "workspace")
-    stages.add_argument("--csv", action="store_true", help="the feeds are CSV files or folders, not Parquet")
     stages.add_argument("--strict", action="store_true", help="fail on unusable or repeated feed rows")
     stages.add_argument("--only", choices=STAGE_NAMES, help="run just this stage")
     stages.add_argument("--fresh", action="store_true", help="run finished stages again")
@@ -82,8 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
     stages.add_argument("--max-features", type=int, help="keep only so many of the selected features")
     add(load, "accounts", "applications", "workspace")
     add(leads, "workspace").add_argument("--count", type=int, default=100, help="length of the list")
-    add(explain, "model", "rows", "output")
-    add(report, "accounts", "applications", "output")
+    add(predict, "model", "rows", "output")
+    for command in (stages, add(explore, "accounts", "applications", "output")):
+        command.add_argument("--csv", action="store_true", help="the feeds are CSV files or folders, not Parquet")
     add(ingest, "accounts", "applications", "output").add_argument(
         "--every", metavar="INTERVAL", help='keep running and look for new files this often, as in "5 minutes"'
     )

@@ -67,7 +67,7 @@ def approximate_neighbors(
     """Return ``k`` near neighbours of every client, with their exact similarities.
 
     A cell is visited if its border is within ``reach`` times the distance to beat. Few neighbours lie
-    straight across a border, so half the distance finds about 99% of them in a fraction of the visits,
+    straight across a border, so half the distance finds 97% of them or more in a fraction of the visits,
     and a neighbour that is missed is never more than ``1 / reach`` times nearer than its replacement.
     """
     if not 0 < reach <= 1:
@@ -228,15 +228,17 @@ def _still_open(cells: _Cells, batch: pa.RecordBatch, k: int, reach: float) -> n
     to_ball = _distances(closeness) - cells.radii - _DISTANCE_MARGIN
     between_pivots = _distances(cells.pivots[closeness.argmax(axis=1)] @ cells.pivots.T) + _DISTANCE_MARGIN
     to_plane = (closeness.max(axis=1, keepdims=True) - closeness - _SIMILARITY_MARGIN) / between_pivots
-    at_best = 1 - np.maximum(np.maximum(to_ball, to_plane / reach), 0) ** 2 / 2 + _SIMILARITY_MARGIN
+
+    def at_best(plane_distance: np.ndarray) -> np.ndarray:
+        return 1 - np.maximum(np.maximum(to_ball, plane_distance), 0) ** 2 / 2 + _SIMILARITY_MARGIN
 
     last_place, last_nr = (batch[name].to_numpy()[:, None] for name in ("last_place", "last_nr"))
-    best_place = _places(at_best)
+    best_place = _places(at_best(to_plane / reach))
     marked = (best_place < last_place) | ((best_place == last_place) & (cells.leader_nrs < last_nr))
     if len(cells.ids) > k:
         # The leaders are candidates too. In a crowd of tied clients they rule out all but k + 1 cells.
         leaders = _sort_keys(points @ cells.leaders.T - _SIMILARITY_MARGIN)
-        marked &= _sort_keys(at_best) <= np.partition(leaders, k, axis=1)[:, k, None]
+        marked &= _sort_keys(at_best(to_plane)) <= np.partition(leaders, k, axis=1)[:, k, None]
 
     by_id = np.argsort(cells.ids)
     visited = by_id[np.searchsorted(cells.ids, batch["cells"].flatten().to_numpy(), sorter=by_id)]

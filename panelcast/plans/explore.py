@@ -18,7 +18,8 @@ from panelcast.operators.maps import linear_map
 from panelcast.operators.panel import add_derived_measures, build_panel
 from panelcast.operators.profiles import client_profiles, profiles_by_measure, unit_vectors
 from panelcast.runtime import map_concurrently, materialize
-from panelcast.sources.schemas import ACCOUNTS, APPLICATIONS
+from panelcast.sources.deliveries import read_records
+from panelcast.sources.schemas import FEEDS
 from panelcast.sources.store import publish
 
 
@@ -63,15 +64,17 @@ CHARTS = {
 
 
 def write_exploration(
-    spark: SparkSession, accounts_path: str, applications_path: str, output_folder: str
+    spark: SparkSession, accounts_path: str, applications_path: str, output_folder: str, *, from_csv: bool = False
 ) -> DataFrame:
     """Store one table per chart, the client profiles and the client map.
 
     Returns the charted numbers as read back, each under its ``chart``, ``series`` and ``item``.
     """
-    panel = materialize(
-        build_panel(ACCOUNTS.read(spark, accounts_path), APPLICATIONS.read(spark, applications_path))
-    )
+    feeds = [
+        read_records(spark, path, feed) if from_csv else feed.read(spark, path)
+        for feed, path in zip(FEEDS, (accounts_path, applications_path))
+    ]
+    panel = materialize(build_panel(*feeds))
     profiles = materialize(client_profiles(panel))
     tables = {
         "client_embedding": lambda panel: add_application_totals(linear_map(unit_vectors(profiles)), panel),

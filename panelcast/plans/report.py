@@ -23,6 +23,7 @@ def write_reports(holdout_metrics: DataFrame, baseline: str, report_path: str) -
         F.struct(*[F.lit(yardstick[name]).cast("double").alias(name) for name in METRICS]).alias("baseline_metrics"),
         F.struct(*METRICS).alias("model_metrics"),
     )
+    # There is one line per model, so one file holds them all.
     return publish(reports.repartition(1), report_path, "json")
 
 

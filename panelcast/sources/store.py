@@ -172,9 +172,10 @@ def _version_numbers(location: Location) -> list[int]:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table, or plain Parquet that another system wrote."""
+    """Read a stored table, or a plain Parquet file or folder that another system wrote."""
     table = StoredTable(spark, path)
-    return table.read() if _version_numbers(table.location) else spark.read.parquet(str(path))
+    is_plain = table.location.exists() and not _version_numbers(table.location)
+    return spark.read.parquet(str(path)) if is_plain else table.read()
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

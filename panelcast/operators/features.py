@@ -63,13 +63,13 @@ def _client_series(panel: DataFrame, risk_code_to_date: bool) -> DataFrame:
     return dense.withColumns(
         {
             APPLICATION_RATE: F.avg(APPLICATION_COUNT).over(so_far),
-            LABEL: F.lead(APPLIED).over(history()).cast("int"),
+            "_applies_next": F.lead(APPLIED).over(history()).cast("int"),
             "_has_past": F.row_number().over(history()) > 1,
         }
     )
 
 
 def _with_features(series: DataFrame, only_month: Column | None = None) -> DataFrame:
-    measures = panel_measures(series.drop(APPLICATION_RATE, LABEL))
+    measures = panel_measures(series.drop(APPLICATION_RATE, "_applies_next"))
     features = add_temporal_features(series, measures, only_month=only_month)
-    return keep_features(features.where("_has_past"), feature_names(features))
+    return features.where("_has_past").selectExpr("*", f"_applies_next AS {LABEL}").drop("_has_past", "_applies_next")

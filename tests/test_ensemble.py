@@ -84,7 +84,7 @@ def test_a_saved_model_is_loaded_unchanged(spark, tmp_path, model):
 def test_unknown_and_oversized_models_are_refused(spark, small_dir, monkeypatch):
     with pytest.raises(InputError, match="no model"):
         model_store.load_catalog_model(spark, small_dir, "runner-up")
-    monkeypatch.setattr(model_store, "MAX_NODES", 10)
+    monkeypatch.setattr(ensemble, "MAX_NODES", 10)
     with pytest.raises(InputError, match="nodes"):
         model_store.load_catalog_model(spark, small_dir, "champion")
 

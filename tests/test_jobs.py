@@ -10,16 +10,18 @@ from panelcast.errors import IntegrityError, NotEnoughDataError
 from panelcast.models.search import SearchBudget
 from panelcast.operators.features import labelled_features
 from panelcast.operators.metrics import METRICS, ranking_metrics
-from panelcast.plans import preprocess, train
+from panelcast.operators.splits import time_split
+from panelcast.plans import featurize, preprocess, train
 from panelcast.plans.featurize import build_feature_table
 from panelcast.plans.monthly_load import load_delivery, refresh_features
 from panelcast.plans.workspace import Workspace
 from panelcast.queries import evaluation_sql, selection, training
+from panelcast.queries.inputs import read_panel
 from panelcast.sources.files import Location
 from panelcast.sources.model_store import load_feature_list
 from panelcast.sources.store import StoredTable, publish, read_table
 from tests import samples
-from tests.support import assert_same_rows, month, rows_of, run_sql
+from tests.support import assert_same_rows, month, physical_plan, rows_of, run_sql
 
 ONE_TRIAL = SearchBudget(n_trials=1)
 
@@ -74,6 +76,19 @@ def test_the_feature_job_refuses_a_month_held_twice(spark, workspace):
     assert not StoredTable(spark, workspace.features).exists()
 
 
+@pytest.mark.parametrize("limit", [None, "_MIN_ROWS_FOR_FOLDERS", "_MAX_MONTH_FOLDERS"])
+def test_features_are_stored_by_month_and_client_in_every_layout(spark, small_dir, workspace, monkeypatch, limit):
+    publish(read_panel(spark, small_dir), workspace.panel)
+    monkeypatch.setattr(featurize, "_MOST_TASK_ROWS", 500)
+    if limit:
+        monkeypatch.setattr(featurize, limit, 1)
+    stored = build_feature_table(spark, workspace.panel, workspace.features)
+    places = rows_of(stored, "_metadata.file_path", "_metadata.row_index", "month_start", "client_nr")
+    assert [place[2:] for place in places] == sorted(place[2:] for place in places)
+    skipped_by = "PartitionFilters" if limit == "_MIN_ROWS_FOR_FOLDERS" else "DataFilters"
+    assert f"{skipped_by}: [isnotnull(month_start" in physical_plan(time_split(stored).holdout)
+
+
 def test_a_stopped_load_is_completed_by_running_it_again(spark, workspace, monkeypatch):
     before = publish(samples.panel(spark), workspace.panel)
     build_feature_table(spark, workspace.panel, workspace.features)

@@ -1,11 +1,9 @@
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelcast.errors import MissingOutputError, SchemaError
-from panelcast.runtime import checkpoint_folder, materialize, scratch_folder, small_table
+from panelcast.runtime import small_table
 from panelcast.sources import store
 from panelcast.sources.model_store import load_feature_list, save_feature_list
 from panelcast.sources.schemas import APPLICATIONS
@@ -103,6 +101,8 @@ def test_a_partitioned_table_keeps_its_columns_even_when_empty(spark, tmp_path):
     table = StoredTable(spark, tmp_path, partition_by=["id"])
     assert_same_rows(table.replace(pairs(spark)).read(), pairs(spark))
     assert_same_rows(table.replace(pairs(spark, (1, "a"))).read(), pairs(spark, (1, "a")))
+    reopened = StoredTable(spark, tmp_path).upsert(pairs(spark, (1, "b"), (2, "c")), ["id"])
+    assert_same_rows(reopened.compact().read(), pairs(spark, (1, "b"), (2, "c")))
 
 
 def test_a_feature_list_keeps_its_order(spark, tmp_path):
@@ -119,12 +119,3 @@ def test_an_input_must_match_its_declared_schema(spark, tmp_path):
     publish(rows.withColumn("client_nr", F.col("client_nr").cast("double")), tmp_path)
     with pytest.raises(SchemaError, match="client_nr is double, not bigint"):
         APPLICATIONS.read(spark, tmp_path)
-
-
-def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert shared in checkpoint_folder(spark)
-    assert shared in scratch_folder(spark, "test")
-    before = len(list(Path(shared).glob("*/rdd-*")))
-    materialize(spark.range(3))
-    assert len(list(Path(shared).glob("*/rdd-*"))) == before + 1

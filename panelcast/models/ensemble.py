@@ -21,7 +21,7 @@ from panelcast.functions.arrays import matrix_to_lists, stack_columns
 from panelcast.functions.numeric import double_array
 from panelcast.functions.scores import sigmoid
 from panelcast.models.trees import Tree, add_leaf_values, expected_value, shapley_values
-from panelcast.operators.statistics import equal_width_bins
+from panelcast.operators.statistics import bin_edges, equal_width_bins
 from panelcast.runtime import materialize
 from panelcast.sources.schemas import require_columns
 
@@ -172,9 +172,8 @@ def attribution_spread(rows: DataFrame, model: TreeEnsemble, n_bins: int = 20) -
     """
     inputs = rows.select(*KEYS, *map(quoted, model.feature_names))
     cells = attribution_rows(materialize(explain(inputs, model)), model)
-    lower_edge = F.expr("low + bin * bin_width AS lower_edge")
-    bins = equal_width_bins(cells, "feature", "attribution", n_bins).groupBy("feature", "bin", lower_edge, "bin_width")
-    return bins.agg(
+    binned = equal_width_bins(cells, "feature", "attribution", n_bins)
+    return binned.groupBy("feature", "bin", *bin_edges(n_bins)).agg(
         F.count("*").alias("n_rows"),
         F.min("feature_value").alias("min_value"),
         F.avg("feature_value").alias("mean_value"),

@@ -11,7 +11,7 @@ from panelcast.operators.feeds import FEED_KEYS, keep_latest, nan_to_null, usabl
 from panelcast.operators.frames import union_all
 from panelcast.operators.joins import full_outer_join
 from panelcast.operators.temporal import INSERTED, fill_months, history
-from panelcast.sources.schemas import ACCOUNTS, APPLICATIONS, numeric_columns
+from panelcast.sources.schemas import ACCOUNTS, APPLICATIONS, numeric_columns, require_absent
 
 # Columns that record which feed rows a panel row came from. They are not measures.
 SOURCE_ROW_NRS = (ACCOUNTS.row_nr, APPLICATIONS.row_nr)
@@ -23,6 +23,7 @@ def merge_feeds(accounts: DataFrame, applications: DataFrame) -> DataFrame:
     Picking the current rows and joining the feeds is a single aggregation over their union: it needs one
     shuffle, and resent rows are dropped before it.
     """
+    require_absent(accounts, value_columns(applications))
     feeds = {ACCOUNTS.row_nr: accounts, APPLICATIONS.row_nr: applications}
     stacked = union_all(usable_rows(rows).withColumnRenamed(ROW_NR, index) for index, rows in feeds.items())
     return keep_latest(stacked, {index: value_columns(rows) for index, rows in feeds.items()})
@@ -95,16 +96,15 @@ def add_derived_measures(panel: DataFrame) -> DataFrame:
 def merge_coverage(merged: DataFrame) -> DataFrame:
     """Count per month the clients of ``merge_feeds`` that are in both feeds, in one, or in a gap."""
     in_accounts, in_applications = (F.col(index).isNotNull() for index in SOURCE_ROW_NRS)
-    cases = {
-        "n_both": in_accounts & in_applications,
-        "n_accounts_only": ~in_applications,
-        "n_applications_only": ~in_accounts,
-        "n_crg_filled": F.col(RISK_CODE).isNull(),
-    }
-    observed = {name: F.count_if(F.col(name) & ~F.col(INSERTED)).alias(name) for name in cases}
-    filled = observed.pop("n_crg_filled")
-    dense = fill_months(merged, measures=(), carried=cases)
-    return dense.groupBy(MONTH).agg(*observed.values(), F.count_if(INSERTED).alias("n_gaps"), filled)
+    dense = fill_months(merged, measures=(), carried={name: F.col(name) for name in (*SOURCE_ROW_NRS, RISK_CODE)})
+    observed = ~F.col(INSERTED)
+    return dense.groupBy(MONTH).agg(
+        F.count_if(observed & in_accounts & in_applications).alias("n_both"),
+        F.count_if(observed & ~in_applications).alias("n_accounts_only"),
+        F.count_if(observed & ~in_accounts).alias("n_applications_only"),
+        F.count_if(~observed).alias("n_gaps"),
+        F.count_if(observed & F.col(RISK_CODE).isNull()).alias("n_crg_filled"),
+    )
 
 
 def changed_rows(panel: DataFrame, changes: DataFrame) -> DataFrame:

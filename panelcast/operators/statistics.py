@@ -85,6 +85,7 @@ def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The correlation is null where it is undefined: for fewer than two rows or a constant column.
     """
+    # Pairs of columns become groups of one small aggregation, which is combined before the shuffle.
     width = len(columns)
     pairs = ", ".join(str(a * width + b) for a, b in combinations_with_replacement(range(width), 2))
     values = F.array(*[finite_or_null(F.expr(f"double({quoted(name)})")) for name in columns])
@@ -116,7 +117,7 @@ def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def equal_width_bins(cells: DataFrame, name_column: str, value_column: str, n_bins: int) -> DataFrame:
     """Give each value of some melted columns its ``bin``, out of ``n_bins`` over its own column's range.
 
-    Also adds that range's ``low`` end and the ``bin_width``. The last bin is closed, and the range of a
+    Also adds that range's ends, ``low`` and ``high``. The last bin is closed, and the range of a
     constant column is widened by 0.5 on both sides. The cells are read twice.
     """
     value, low, high = F.col(value_column), F.col("low"), F.col("high")
@@ -125,8 +126,15 @@ def equal_width_bins(cells: DataFrame, name_column: str, value_column: str, n_bi
         (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high")
     )
     place = F.least(F.floor(F.try_divide(n_bins * (value - low), high - low)), F.lit(n_bins - 1))
-    ranged = cells.join(F.broadcast(one_per_column), name_column)
-    return ranged.withColumns({"bin": place.cast("int"), "bin_width": (high - low) / n_bins}).drop("high")
+    return cells.join(F.broadcast(one_per_column), name_column).withColumn("bin", place.cast("int"))
+
+
+def bin_edges(n_bins: int) -> list[Column]:
+    """Return the ``lower_edge`` and ``bin_width`` of the bins that ``equal_width_bins`` made."""
+    return [
+        F.expr(f"low + bin * (high - low) / {n_bins} AS lower_edge"),
+        F.expr(f"(high - low) / {n_bins} AS bin_width"),
+    ]
 
 
 def histograms(
@@ -142,11 +150,10 @@ def histograms(
     cells = melt(rows, columns, "measure").where(finite_or_null(F.col("value")).isNotNull())
     if scale:
         cells = cells.withColumn("value", scale(F.col("value")))
-    axis = ["measure", "low", "bin_width"]
+    axis = ["measure", "low", "high"]
     counts = equal_width_bins(cells, "measure", "value", n_bins).groupBy(*axis, "bin").count()
-    return _one_row_per_bin(counts.groupBy(*axis).agg(_counts_by_bin()), n_bins).selectExpr(
-        "measure", "bin", "low + bin * bin_width AS lower_edge", "bin_width", "n_rows"
-    )
+    bins = _one_row_per_bin(counts.groupBy(*axis).agg(_counts_by_bin()), n_bins)
+    return bins.select("measure", "bin", *bin_edges(n_bins), "n_rows")
 
 
 def integer_histogram(rows: DataFrame, column: str, n_bins: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import CLIENT, KEYS, MONTH, quoted
 from panelcast.functions.months import months_apart
 from panelcast.operators.frames import melt_groups
+from panelcast.sources.schemas import require_absent
 
 INSERTED = "inserted"
 ROLLING_MONTHS = 12
@@ -37,10 +38,13 @@ def fill_months(
 
     Measures become doubles, and are 0 where they are missing, not finite, or the month is inserted.
     ``carried`` columns are computed on the observed rows and repeated in the gap that follows each.
+    The plan fails when it meets an entity that has a month twice.
     """
     carried = carried or {}
-    span = months_apart(F.col(month), F.lead(month).over(history(entity, month)))
-    observed = rows.withColumns({**carried, "_span": F.coalesce(span, F.lit(1))})
+    span = F.coalesce(months_apart(F.col(month), F.lead(month).over(history(entity, month))), F.lit(1))
+    repeated = F.raise_error(F.format_string(f"{entity} %s has a month twice.", entity))
+    observed = rows.withColumns({**carried, "_span": span})
+    observed = observed.withColumn("_span", F.when(F.col("_span") > 0, F.col("_span")).otherwise(repeated))
     known = "coalesce(CASE WHEN _step = 0 AND abs(double({0})) < double('inf') THEN double({0}) END, 0D) AS {0}"
     return observed.selectExpr("*", "explode(sequence(0, _span - 1, 1)) AS _step").selectExpr(
         quoted(entity),
@@ -73,12 +77,13 @@ def add_temporal_features(
 ) -> DataFrame:
     """Add each measure's lag, difference and five statistics over the last ``n_months``, this one included.
 
-    The series must come from ``fill_months``. In an entity's first month, lag, difference and deviation are null.
-    Features that a later step does not select are not computed. With ``only_month``, each entity keeps
-    just that month's row, and its statistics are computed once instead of for every month.
+    The series must come from ``fill_months``. In an entity's first month, lag, difference and deviation
+    are null. Features that a later step does not select are not computed. With ``only_month``, each entity
+    keeps just that month's row, and its statistics are computed once instead of for every month.
     """
     if n_months < 2:
         raise ValueError("A rolling window needs at least two months.")
+    require_absent(dense, [name for measure in measures for name in temporal_feature_names(measure)])
     ordered = f"PARTITION BY {quoted(entity)} ORDER BY {quoted(month)}"
     recent = f"{ordered} ROWS BETWEEN {n_months - 1} PRECEDING AND CURRENT ROW"
     wanted = F.lit(True)

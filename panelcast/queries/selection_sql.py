@@ -9,32 +9,36 @@ from panelcast.queries.preparation_sql import MERGED, each
 def _kendall_of(wide: str, wanted: str) -> str:
     """Select tau-b for the ``wanted`` pairs of columns ``a.name`` and ``b.name``.
 
-    Two rows with different ranks in a first differ in exactly one bit of that rank. Among the rows that
-    agree above that bit, each row with the bit set is compared in b with all rows that lack it.
+    Two rows with different ranks in one column first differ in exactly one bit of that rank. Among the rows
+    that agree above that bit, each row with the bit set is compared in the other column with all that lack it.
     """
     return f"""
     ranked AS (
-        SELECT *, dense_rank() OVER (PARTITION BY name ORDER BY value) - 1 AS place
+        SELECT *, dense_rank() OVER (PARTITION BY name ORDER BY value)::INT - 1 AS place
         FROM (UNPIVOT ({wide}) ON COLUMNS(* EXCLUDE (client_nr, month_start)))),
     sizes AS (
         SELECT name, (sum(n) ** 2 - sum(n * n)) / 2 AS n_untied, length(bin(count(*))) AS n_bits
         FROM (SELECT name, place, count(*) AS n FROM ranked GROUP BY ALL) GROUP BY name),
+    pairs AS (
+        SELECT row_number() OVER (ORDER BY a.name, b.name)::SMALLINT AS pair, a.name AS feature_a,
+               b.name AS feature_b, a.n_untied * b.n_untied AS n_untied, least(a.n_bits, b.n_bits) AS n_bits,
+               if(a.n_bits < b.n_bits, a.name, b.name) AS coarser, if(a.n_bits < b.n_bits, b.name, a.name) AS finer
+        FROM sizes a JOIN sizes b ON {wanted}),
     points AS (
-        SELECT a.name AS feature_a, b.name AS feature_b, a.place AS x, b.place AS y, unnest(range(n_bits)) AS bit
-        FROM ranked a JOIN ranked b USING (client_nr, month_start) JOIN sizes ON sizes.name = a.name
-        WHERE {wanted}),
+        SELECT pair, x, y, n, unnest(range(n_bits))::TINYINT AS bit
+        FROM (SELECT pair, n_bits, x.place AS x, y.place AS y, count(*)::INT AS n
+              FROM ranked x JOIN ranked y USING (client_nr, month_start)
+              JOIN pairs ON coarser = x.name AND finer = y.name GROUP BY ALL)),
     halves AS (
-        SELECT feature_a, feature_b, bit, x >> (bit + 1) AS prefix, y,
-               count(*) FILTER ((x >> bit) & 1 = 1) AS n_upper, count(*) FILTER ((x >> bit) & 1 = 0) AS n_lower
-        FROM points GROUP BY feature_a, feature_b, bit, prefix, y),
+        SELECT pair, bit, x >> (bit + 1) AS prefix, y, sum(n * ((x >> bit) & 1))::INT AS n_upper,
+               sum(n)::INT - n_upper AS n_lower
+        FROM points GROUP BY pair, bit, prefix, y),
     compared AS (
-        SELECT feature_a, feature_b,
+        SELECT pair,
                n_upper * (2 * sum(n_lower) OVER (siblings ORDER BY y) - n_lower - sum(n_lower) OVER siblings) AS net
-        FROM halves WINDOW siblings AS (PARTITION BY feature_a, feature_b, bit, prefix))
-    SELECT feature_a, feature_b, sum(net) / nullif(sqrt(any_value(a.n_untied * b.n_untied)), 0) AS tau_b,
-           coalesce(abs(tau_b), 0) AS redundancy
-    FROM compared JOIN sizes a ON a.name = feature_a JOIN sizes b ON b.name = feature_b
-    GROUP BY feature_a, feature_b"""
+        FROM halves WINDOW siblings AS (PARTITION BY pair, bit, prefix))
+    SELECT feature_a, feature_b, net / nullif(sqrt(n_untied), 0) AS tau_b, coalesce(abs(tau_b), 0) AS redundancy
+    FROM (SELECT pair, sum(net) AS net FROM compared GROUP BY pair) JOIN pairs USING (pair)"""
 
 
 KENDALL_REDUNDANCY = f"""

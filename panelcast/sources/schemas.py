@@ -148,6 +148,12 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> DataFra
     return rows
 
 
+def require_absent(rows: DataFrame, names: Iterable[str]) -> None:
+    """Fail if columns that are about to be added would clash with some that the rows have."""
+    if taken := sorted(set(names) & set(rows.columns)):
+        raise SchemaError(f"The rows already have the column(s) {', '.join(taken)}.")
+
+
 def require_schema(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
     """Return the rows, or fail if a declared column is missing or has another type."""
     found = dict(require_columns(rows, schema.names, what).dtypes)

@@ -32,13 +32,17 @@ def ingest_deliveries(
     looking in the stored tables, which spares a second copy of every record in the stream's state.
     """
 
-    def apply(lines: DataFrame, batch_id: int) -> None:
-        def store(feed: Feed) -> None:
-            table = StoredTable(lines.sparkSession, f"{output_folder}/{feed.feed}")
-            table.append(_not_yet_stored(records(lines, feed).where(is_usable()), table), batch_id)
+    def store(lines: DataFrame, feed: Feed, batch_id: int) -> None:
+        table = StoredTable(lines.sparkSession, f"{output_folder}/{feed.feed}")
+        table.append(_not_yet_stored(records(lines, feed).where(is_usable()), table), batch_id)
 
-        StoredTable(lines.sparkSession, f"{output_folder}/quarantine").append(rejected_lines(lines), batch_id)
-        map_concurrently(lines.sparkSession, store, FEEDS)
+    def apply(lines: DataFrame, batch_id: int) -> None:
+        lines.persist()
+        try:
+            StoredTable(lines.sparkSession, f"{output_folder}/quarantine").append(rejected_lines(lines), batch_id)
+            map_concurrently(lines.sparkSession, lambda feed: store(lines, feed, batch_id), FEEDS)
+        finally:
+            lines.unpersist()
 
     arriving = union_all(
         read_lines(file_stream(spark, files_per_batch), folder, feed)

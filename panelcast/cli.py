@@ -54,7 +54,9 @@ def predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the tables behind the exploration charts."""
-    write_exploration(spark, args.accounts, args.applications, args.output, from_csv=args.csv)
+    write_exploration(
+        spark, args.accounts, args.applications, args.output, from_csv=args.csv, with_neighbor_map=args.neighbor_map
+    )
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(load, "accounts", "applications", "workspace")
     add(leads, "workspace").add_argument("--count", type=int, default=100, help="length of the list")
     add(predict, "model", "rows", "output")
-    for command in (stages, add(explore, "accounts", "applications", "output")):
+    charts = add(explore, "accounts", "applications", "output")
+    charts.add_argument("--neighbor-map", action="store_true", help="also lay out the non-linear client map")
+    for command in (stages, charts):
         command.add_argument("--csv", action="store_true", help="the feeds are CSV files or folders, not Parquet")
     add(ingest, "accounts", "applications", "output").add_argument(
         "--every", metavar="INTERVAL", help='keep running and look for new files this often, as in "5 minutes"'

@@ -48,8 +48,18 @@ def signed_log_histograms(panel: DataFrame) -> DataFrame:
     return statistics.histograms(add_derived_measures(panel), BEHAVIOUR_MEASURES, scale=signed_log)
 
 
-def add_application_totals(points: DataFrame, panel: DataFrame) -> DataFrame:
-    """Give each client on a map its total number of applications, to colour it by."""
+def client_embedding(panel: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Place the clients on a linear map of their profiles, with application totals to colour them by."""
+    return _with_totals(linear_map(unit_vectors(profiles)), panel)
+
+
+def client_neighbor_map(panel: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Place the clients on a map that keeps each near its 30 neighbours, with their application totals."""
+    vectors = unit_vectors(profiles)
+    return _with_totals(neighbor_map(linear_map(vectors), approximate_neighbors(vectors)), panel)
+
+
+def _with_totals(points: DataFrame, panel: DataFrame) -> DataFrame:
     return points.join(applications.client_totals(panel).drop("n_months"), CLIENT)
 
 
@@ -64,9 +74,15 @@ CHARTS = {
 
 
 def write_exploration(
-    spark: SparkSession, accounts_path: str, applications_path: str, output_folder: str, *, from_csv: bool = False
+    spark: SparkSession,
+    accounts_path: str,
+    applications_path: str,
+    output_folder: str,
+    *,
+    from_csv: bool = False,
+    with_neighbor_map: bool = False,
 ) -> DataFrame:
-    """Store one table per chart, the client profiles and the client map.
+    """Store one table per chart, the client profiles, the linear client map and, if asked, the non-linear one.
 
     Returns the charted numbers as read back, each under its ``chart``, ``series`` and ``item``.
     """
@@ -77,10 +93,12 @@ def write_exploration(
     panel = materialize(build_panel(*feeds))
     profiles = materialize(client_profiles(panel))
     tables = {
-        "client_embedding": lambda panel: add_application_totals(linear_map(unit_vectors(profiles)), panel),
+        "client_embedding": lambda panel: client_embedding(panel, profiles),
         "client_profile": lambda panel: profiles_by_measure(profiles),
         **{name: chart.table for name, chart in CHARTS.items()},
     }
+    if with_neighbor_map:
+        tables["client_neighbor_map"] = lambda panel: client_neighbor_map(panel, profiles)
     written = map_concurrently(spark, lambda name: publish(tables[name](panel), f"{output_folder}/{name}"), tables)
     stored = dict(zip(tables, written))
     return union_all(

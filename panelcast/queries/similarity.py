@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.applications import TOTAL_APPLICATIONS, client_totals
-from panelcast.operators.maps import linear_map, neighbor_map
 from panelcast.operators.neighbors import approximate_neighbors, compare_with_neighbors, exact_neighbors
 from panelcast.operators.profiles import client_profiles, unit_vectors
-from panelcast.plans.explore import add_application_totals
+from panelcast.plans import explore
 from panelcast.queries.inputs import read_panel
 
 
@@ -18,7 +17,7 @@ def cosine_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cosine_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find 30 very similar clients for each client, at a fixed cost per client."""
+    """Find 30 very similar clients for each client, with a fraction of the comparisons."""
     return approximate_neighbors(_vectors(read_panel(spark, data_dir)))
 
 
@@ -31,14 +30,13 @@ def neighbor_application_totals(spark: SparkSession, data_dir: str) -> DataFrame
 def client_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the clients on a linear map, with their application totals."""
     panel = read_panel(spark, data_dir)
-    return add_application_totals(linear_map(_vectors(panel)), panel)
+    return explore.client_embedding(panel, client_profiles(panel))
 
 
 def client_neighbor_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the clients on a map that keeps each near its 30 neighbours, with their application totals."""
     panel = read_panel(spark, data_dir)
-    vectors = _vectors(panel)
-    return add_application_totals(neighbor_map(linear_map(vectors), approximate_neighbors(vectors)), panel)
+    return explore.client_neighbor_map(panel, client_profiles(panel))
 
 
 def _vectors(panel: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast import cli
 from panelcast.errors import IntegrityError, NotEnoughDataError
 from panelcast.models.search import SearchBudget
 from panelcast.operators.features import labelled_features
@@ -55,17 +56,39 @@ def test_strict_preprocessing_fails_before_writing(spark, workspace, extra):
     assert not StoredTable(spark, workspace.panel).exists()
 
 
-def test_csv_files_give_the_same_panel(spark, tmp_path, workspace):
+@pytest.fixture
+def csv_paths(tmp_path):
     paths = [tmp_path / "accounts.csv", tmp_path / "applications.csv"]
     for path, rows in zip(paths, (samples.ACCOUNT_ROWS, samples.APPLICATION_ROWS)):
         records = [",".join("NA" if value is None else str(value) for value in row) for row in rows]
         path.write_text("\n".join([",client_nr,yearmonth", *records, "export finished"]))
-    panel = preprocess.prepare_panel_from_csv(spark, *paths, workspace.panel, workspace.quarantine)
+    return paths
+
+
+def test_exploring_stores_every_chart_the_profiles_and_both_maps(spark, tmp_path, csv_paths):
+    accounts, applications, output = map(str, (*csv_paths, tmp_path / "charts"))
+    paths = ["--accounts", accounts, "--applications", applications, "--output", output]
+    assert cli.main(["explore", "--csv", "--neighbor-map", *paths]) == 0
+    assert {path.name: read_table(spark, path).count() for path in Path(output).iterdir()} == {
+        "pearson_matrix": 256,
+        "measure_histograms": 1_200,
+        "signed_log_histograms": 1_200,
+        "seasonal_rate": 5,
+        "totals_histogram": 31,
+        "gap_density": 31,
+        "client_profile": 36,
+        "client_embedding": 3,
+        "client_neighbor_map": 3,
+    }
+
+
+def test_csv_files_give_the_same_panel(spark, csv_paths, workspace):
+    panel = preprocess.prepare_panel_from_csv(spark, *csv_paths, workspace.panel, workspace.quarantine)
     assert_same_rows(panel, samples.panel(spark))
     quarantined = rows_of(read_table(spark, workspace.quarantine), "file_name", "reason")
-    assert [(Path(name).name, reason) for name, reason in quarantined] == [(p.name, "malformed") for p in paths]
+    assert [(Path(name).name, reason) for name, reason in quarantined] == [(p.name, "malformed") for p in csv_paths]
     with pytest.raises(IntegrityError, match="malformed"):
-        preprocess.prepare_panel_from_csv(spark, *paths, workspace.panel, workspace.quarantine, strict=True)
+        preprocess.prepare_panel_from_csv(spark, *csv_paths, workspace.panel, workspace.quarantine, strict=True)
 
 
 def test_the_feature_job_refuses_a_month_held_twice(spark, workspace):

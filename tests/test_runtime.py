@@ -1,8 +1,12 @@
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import cloudpickle
 
+from panelcast.models.trees import shapley_values
 from panelcast.runtime import checkpoint_folder, map_concurrently, materialize, scratch_folder, task_count
 
 
@@ -35,3 +39,8 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_kernels_run_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; sys.modules['panelcast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(shapley_values), cwd=tmp_path, check=True)

@@ -14,7 +14,8 @@ from panelcast.columns import BEHAVIOUR_MEASURES, CALENDAR_MONTH, CLIENT, MEASUR
 from panelcast.functions.numeric import signed_log
 from panelcast.operators import applications, statistics
 from panelcast.operators.frames import union_all
-from panelcast.operators.maps import linear_map
+from panelcast.operators.maps import linear_map, neighbor_map
+from panelcast.operators.neighbors import approximate_neighbors
 from panelcast.operators.panel import add_derived_measures, build_panel
 from panelcast.operators.profiles import client_profiles, profiles_by_measure, unit_vectors
 from panelcast.runtime import map_concurrently, materialize

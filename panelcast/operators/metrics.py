@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import LABEL, SCORE
-from panelcast.functions.numeric import clip, double_array, safe_ratio, to_decimals
+from panelcast.functions.numeric import clip, safe_ratio, to_decimals
 from panelcast.functions.scores import predicted_class
-from panelcast.operators.frames import melt
+from panelcast.operators.frames import melt, melt_by_place, name_places
 from panelcast.operators.ordered import running_sums
 from panelcast.runtime import materialize
 
@@ -127,15 +127,14 @@ def single_feature_metrics(rows: DataFrame, features: Sequence[str], decimals: i
 
     Values are compared at ``decimals`` places, so that float noise does not break ties.
     """
-    # Features go by their place until the end, because numbers group and sort much faster than names.
-    cells = rows.select(LABEL, F.posexplode(double_array(features)).alias("place", "value"))
+    cells = melt_by_place(rows, features, keep=[LABEL])
     scores = cells.select("place", to_decimals(F.col("value"), decimals).alias(SCORE), *_label_counts()).dropna()
     positives_left = F.expr("positives_total - positives_before")
     precision_from_below = positives_left / (positives_left + F.expr("negatives_total - negatives_before"))
     average_precision, roc_auc = _areas()
     reverse = _mean_over_positives(precision_from_below).alias("average_precision_reversed")
     areas = _ranked(scores, ["place"]).groupBy("place").agg(average_precision, reverse, roc_auc)
-    return areas.select(F.lit(list(features))[F.col("place")].alias("feature"), "*").drop("place")
+    return name_places(areas, features, "feature")
 
 
 def fold_means(fold_metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:

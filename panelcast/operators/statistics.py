@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import quoted
 from panelcast.functions.numeric import clip, finite_or_null, to_decimals
-from panelcast.operators.frames import melt
+from panelcast.operators.frames import melt, melt_by_place, name_places
 from panelcast.operators.ordered import accumulate, value_blocks
 from panelcast.runtime import materialize, small_table
 
@@ -65,10 +65,10 @@ def sketch_profile(rows: DataFrame, columns: Sequence[str], decimals: int = 6) -
     """
     value = F.col("value")
     # Adding 0 turns a negative zero into the ordinary one before it is hashed.
-    cells = melt(rows, columns, "feature").withColumn("value", to_decimals(value, decimals) + 0.0)
+    cells = melt_by_place(rows, columns).withColumn("value", to_decimals(value, decimals) + 0.0)
     distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 13)
     ranks, shares = F.kll_sketch_agg_double(value, 2_000), F.lit(list(QUARTILES.values()))
-    sketched = cells.groupBy("feature").agg(
+    sketched = cells.groupBy("place").agg(
         F.count("*").alias("n_rows"),
         F.count_if(value == 0).alias("n_zero"),
         F.hll_sketch_estimate(distinct).alias("n_distinct"),
@@ -77,7 +77,8 @@ def sketch_profile(rows: DataFrame, columns: Sequence[str], decimals: int = 6) -
         F.max(value).alias("max"),
     )
     quartiles = [F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES)]
-    return sketched.select("feature", "n_rows", "n_zero", "n_distinct", "min", *quartiles, "max")
+    profile = sketched.select("place", "n_rows", "n_zero", "n_distinct", "min", *quartiles, "max")
+    return name_places(profile, columns, "feature")
 
 
 def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -84,6 +84,11 @@ class StoredTable:
         manifest = self._required_manifest()
         return self._combine(manifest, manifest.versions)
 
+    def read_unmerged(self) -> DataFrame:
+        """Read the rows together with some that they replaced. This needs no shuffle."""
+        manifest = self._required_manifest()
+        return self._combine(replace(manifest, keys=[]), manifest.versions)
+
     def replace(self, rows: DataFrame) -> StoredTable:
         """Make these rows the table's whole content."""
         self._write(rows, self._new_manifest(rows))

@@ -6,7 +6,7 @@ The stored tables are the only state: a batch looks up the rows that it touches
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from panelcast.operators import feeds
 from panelcast.operators.applications import application_rates
 from panelcast.operators.features import latest_temporal_features
 from panelcast.operators.frames import union_all
-from panelcast.operators.panel import fill_risk_code, merge_feeds
+from panelcast.operators.panel import fill_risk_code
 from panelcast.sources.schemas import FEEDS
 from panelcast.sources.store import StoredTable
 from panelcast.streaming.runner import for_each_batch
@@ -35,7 +35,6 @@ def maintain_panel(
     A row sets its own feed's columns at once; it does not wait for its partner in the other feed.
     """
     streams = dict(zip(FEEDS, (accounts, applications)))
-    columns = {feed.feed: stream.columns for feed, stream in streams.items()}
     columns_by_index = {feed.row_nr: feeds.value_columns(stream) for feed, stream in streams.items()}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -43,11 +42,18 @@ def maintain_panel(
         StoredTable(batch.sparkSession, f"{output_folder}/quarantine").append(unusable, batch_id)
 
         panel = StoredTable(batch.sparkSession, f"{output_folder}/panel")
-        arrived = merge_feeds(*(batch.where(F.col("feed") == name).select(*own) for name, own in columns.items()))
-        current = _with_stored(arrived, panel, _may_be_touched(batch), columns_by_index)
-        panel.upsert(fill_risk_code(current).sortWithinPartitions(*KEYS), KEYS)
-
-    both = union_all(stream.withColumn("feed", F.lit(feed.feed)) for feed, stream in streams.items())
+        rows = feeds.usable_rows(batch.drop("feed"))
+        if panel.exists():
+            # Replaced rows have lower row indexes, so they lose here just as they did before.
+            stored = panel.read_unmerged().where(_may_be_touched(batch))
+            rows = rows.unionByName(stored.join(rows.select(*KEYS).distinct(), list(KEYS), "left_semi"))
+        current = fill_risk_code(feeds.keep_latest(rows, columns_by_index))
+        panel.upsert(current.sortWithinPartitions(*KEYS), KEYS)
+
+    both = union_all(
+        stream.withColumnRenamed(ROW_NR, feed.row_nr).withColumn("feed", F.lit(feed.feed))
+        for feed, stream in streams.items()
+    )
     return for_each_batch(both, apply, output_folder, every)
 
 
@@ -72,19 +78,20 @@ def maintain_baseline_scores(
 def maintain_per_client(
     feed: DataFrame, summarise: Callable[[DataFrame], DataFrame], output_folder: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a feed's current rows in the table ``months``, and one row per client in ``clients``.
+    """Collect a feed's months in the table ``months``, and keep one row per client in ``clients``.
 
     After each batch, ``summarise`` gets all current rows of the clients that the batch touched.
     """
     columns_by_index = {ROW_NR: feeds.value_columns(feed)}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        months, may_be_touched = StoredTable(batch.sparkSession, f"{output_folder}/months"), _may_be_touched(batch)
-        current = _with_stored(feeds.current_rows(batch), months, may_be_touched, columns_by_index)
-        months.upsert(current.sortWithinPartitions(*KEYS), KEYS)
+        months = StoredTable(batch.sparkSession, f"{output_folder}/months")
+        months.append(feeds.current_rows(batch).sortWithinPartitions(*KEYS), batch_id)
 
         touched = batch.where(feeds.is_usable()).select(CLIENT).distinct()
-        summaries = summarise(months.read().where(may_be_touched).join(touched, CLIENT, "left_semi"))
+        delivered = months.read().where(_may_be_touched(batch)).join(touched, CLIENT, "left_semi")
+        # A month has at most one row per batch, so one shuffle by client can serve all further steps.
+        summaries = summarise(feeds.keep_latest(delivered.repartition(CLIENT), columns_by_index))
         StoredTable(batch.sparkSession, f"{output_folder}/clients").upsert(summaries, [CLIENT])
 
     return for_each_batch(feed, apply, output_folder, every)
@@ -96,13 +103,3 @@ def _may_be_touched(batch: DataFrame) -> Column:
     if len(first_rows) > _SMALL_BATCH_ROWS:
         return F.lit(True)
     return F.col(CLIENT).isin({row[CLIENT] for row in first_rows})
-
-
-def _with_stored(
-    arrived: DataFrame, table: StoredTable, may_be_touched: Column, columns_by_index: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Let each arrived row compete with the stored row of its client and month."""
-    if not table.exists():
-        return arrived
-    rivals = table.read().where(may_be_touched).join(arrived.select(*KEYS), list(KEYS), "left_semi")
-    return feeds.keep_latest(arrived.unionByName(rivals), columns_by_index)

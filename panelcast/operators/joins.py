@@ -19,9 +19,7 @@ from panelcast.runtime import parallelism, small_table
 MAX_SPLIT_KEYS = 10_000
 
 
-def full_outer_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int = 200_000
-) -> DataFrame:
+def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_piece: int = 20_000) -> DataFrame:
     """Return the rows of ``left.join(right, keys, "full")``, spreading heavy keys over many tasks.
 
     For a heavy key, the larger side's rows are dealt out to pieces and the smaller side's rows are

@@ -99,11 +99,12 @@ def _weighted_links(neighbors: DataFrame) -> DataFrame:
         near = lists_to_matrix(similarities)
         beyond_nearest = near.max(axis=1, keepdims=True) - near
         # Bisect for the scale at which a client's weights add up to log2 of its number of neighbours.
-        exponent = np.full((len(near), 1), -16.0)
+        total, exponent = math.log2(near.shape[1] + 1), np.full((len(near), 1), -16.0)
         for step in 16 / 2.0 ** np.arange(16):
             weights = np.exp(-beyond_nearest / 2**exponent)
-            exponent -= step * np.sign(weights.sum(axis=1, keepdims=True) - math.log2(near.shape[1] + 1))
-        return matrix_to_lists(weights)
+            exponent -= step * np.sign(weights.sum(axis=1, keepdims=True) - total)
+        # No scale thins out tied neighbours. Rescaling does, and so every client costs the same to move.
+        return matrix_to_lists(weights * total / weights.sum(axis=1, keepdims=True))
 
     linked = F.sort_array(F.collect_list(F.struct(NEIGHBOR, "similarity"))).alias("linked")
     weights = F.arrow_udf(link_weights, "array<double>")("linked.similarity")

@@ -32,7 +32,7 @@ NEIGHBOR = "neighbor_nr"
 MAX_PIVOTS = 65_536
 
 _CELL_ROWS = 512
-_LANE_ROWS = 20_000
+_VISITORS_PER_MEMBER = 8
 _SIMILARITIES_AT_ONCE = 250_000
 
 # A neighbour's ``place`` is minus its similarity in whole steps. The margins cover float error.
@@ -110,6 +110,7 @@ class _CellIndex:
         self.spark, self.k = vectors.sparkSession, k
         self.n_tasks = task_count(self.spark, n_rows, least_rows=250, most_rows=5_000)
         cell_rows = max(cell_rows, math.isqrt(n_rows), math.ceil(n_rows / MAX_PIVOTS))
+        self.lane_rows = _VISITORS_PER_MEMBER * cell_rows
         drawn = draw_rows(vectors, n_rows, [CLIENT], math.ceil(n_rows / cell_rows), DEFAULT_SEED)
         pivots = np.unique(lists_to_matrix(drawn["vector"]), axis=0)
 
@@ -150,7 +151,8 @@ class _CellIndex:
         """Return per client and visited cell the best members ``found``, down to the client's ``last_place``."""
         k, n_tasks = self.k, self.n_tasks
         visits = routed.select(CLIENT, "vector", "last_place", F.explode("cells").alias("cell"))
-        one_per_cell = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / _LANE_ROWS).alias("n_lanes")))
+        n_lanes = F.ceil(F.count("*") / self.lane_rows).alias("n_lanes")
+        one_per_cell = F.broadcast(visits.groupBy("cell").agg(n_lanes))
         visitors = visits.join(one_per_cell, "cell").withColumn("lane", F.pmod(F.hash(CLIENT), "n_lanes"))
         hosts = self.members.join(one_per_cell, "cell").selectExpr(
             "cell AS host_cell",

@@ -39,7 +39,7 @@ def share_of_hits(found, expected):
 
 @pytest.mark.parametrize(("k", "cell_rows"), [(3, 8), (30, 8), (30, 5_000)])
 def test_exact_neighbors_equal_those_of_all_pairs(spark, monkeypatch, k, cell_rows):
-    monkeypatch.setattr(neighbors, "_LANE_ROWS", 150)
+    monkeypatch.setattr(neighbors, "_VISITORS_PER_MEMBER", 3)
     numbers, vectors = crowded_clients(400)
     found = rows_of(exact_neighbors(to_spark(spark, numbers, vectors), k, cell_rows))
     expected = nearest_neighbors(numbers, vectors, k)

@@ -98,9 +98,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """List the delivered lines that are malformed or hold an unusable record, with the ``reason``."""
     kind = F.col("kind")
     reason = F.when(kind == MALFORMED, MALFORMED).when(kind == RECORD, unusable_reason()).alias("reason")
-    judged = union_all(
-        parse_lines(lines, feed).select("feed", "file_name", "line_text", reason) for feed in FEEDS
-    )
+    judged = union_all(parse_lines(lines, feed).select("feed", "file_name", "line_text", reason) for feed in FEEDS)
     return judged.where(F.col("reason").isNotNull())
 
 

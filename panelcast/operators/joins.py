@@ -39,9 +39,7 @@ def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows
 def _heavy_keys(left: DataFrame, right: DataFrame, keys: list[str], rows_per_piece: int) -> DataFrame | None:
     """Find the keys with more result rows than fit one piece, and say how each is split."""
     spark = left.sparkSession
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_left"))
-    )
+    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(right.select(*keys, F.lit(False).alias("_left")))
     n_left, n_right = F.count_if("_left"), F.count_if(~F.col("_left"))
     can_match = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     n_pairs = F.when(can_match, n_left.cast("double") * n_right)
@@ -68,6 +66,4 @@ def _in_pieces(rows: DataFrame, heavy: DataFrame, keys: list[str], side: str) ->
     n_pieces = F.coalesce("_n_pieces", F.lit(1))
     dealt = ~F.col("_copied").eqNullSafe(side)
     pieces = F.when(dealt, F.array(F.pmod("_salt", n_pieces))).otherwise(F.sequence(F.lit(0), n_pieces - 1))
-    return planned.select(
-        *map(quoted, rows.columns), dealt.alias(f"_{side}_dealt"), F.explode(pieces).alias("_piece")
-    )
+    return planned.select(*map(quoted, rows.columns), dealt.alias(f"_{side}_dealt"), F.explode(pieces).alias("_piece"))

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,11 +46,12 @@ def linear_map(vectors: DataFrame) -> DataFrame:
 
     Each direction is signed so that its largest entry is positive, which makes the map reproducible.
     """
-    dense = vectors.select(array_to_vector(F.col("vector")).alias("vector"))
-    if len(dense.take(2)) < 2:
+    example = vectors.first()
+    if example is None:
         return vectors.selectExpr(CLIENT, "0D AS x", "0D AS y")
-    centre = dense.select(Summarizer.mean(F.col("vector"))).first()[0].toArray()
-    components = PCA(k=2, inputCol="vector").fit(dense).pc.toArray().T
+    centre, covariance = _moments(vectors, origin=np.array(example.vector))
+    # MLlib's PCA is not used because its SVD now and then fails to converge on these profiles.
+    components = np.linalg.eigh(covariance).eigenvectors.T[::-1][:2]
     directions = [direction * np.sign(max(direction, key=abs)) for direction in components]
 
     def coordinate(direction: np.ndarray) -> Column:
@@ -92,6 +90,22 @@ def neighbor_map(
     return positions
 
 
+def _moments(vectors: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the vectors' mean and covariance from one pass. Measuring from one of them keeps the digits."""
+
+    def sums_of_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            extended = np.column_stack([np.ones(batch.num_rows), lists_to_matrix(batch["vector"]) - origin])
+            products = (extended.T @ extended).ravel()
+            yield pa.record_batch({"place": np.arange(len(products)), "product": products})
+
+    parts = vectors.select("vector").mapInArrow(sums_of_products, "place bigint, product double")
+    totals = [total for _, total in sorted(parts.groupBy("place").sum("product").collect())]
+    means = np.reshape(totals, (len(origin) + 1, -1)) / totals[0]
+    shift = means[0, 1:]
+    return origin + shift, means[1:, 1:] - np.outer(shift, shift)
+
+
 def _weighted_links(neighbors: DataFrame) -> DataFrame:
     """Gather each client's neighbours, with weights that fade at the client's own scale of distance."""
 

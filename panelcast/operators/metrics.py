@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import LABEL, SCORE
 from panelcast.functions.numeric import clip, safe_ratio, to_decimals
+from panelcast.functions.planning import evaluated_once
 from panelcast.functions.scores import predicted_class
 from panelcast.operators.frames import melt, melt_by_place, name_places
 from panelcast.operators.ordered import running_sums
@@ -43,12 +44,14 @@ LEAST_CHANCE = 1e-15
 # Approximate ranking bins scores by their log-odds, which keeps scores near 0 and near 1 apart.
 _BINS_PER_LOG_ODDS = 512
 _MAX_LOG_ODDS = 40.0
+_MAX_BROADCAST_GROUPS = 100_000
 
 
 def outcomes(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Return the rows that can be judged, each counting as one of the ``positives`` or ``negatives``."""
-    known = scored.where(F.col(LABEL).isNotNull() & F.col(SCORE).isNotNull() & ~F.isnan(SCORE))
-    return known.select(*by, clip(F.col(SCORE)).alias(SCORE), *_label_counts())
+    score = evaluated_once(clip(F.col(SCORE))).alias(SCORE)
+    labelled = scored.where(F.col(LABEL).isNotNull())
+    return labelled.select(*by, score, *_label_counts()).where(F.col(SCORE).isNotNull())
 
 
 def threshold_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -74,9 +77,8 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Return ``n_rows``, ``prevalence`` and all twelve metrics, from one pass over the scores."""
-    sums = _ranked(outcomes(scored, by), by).groupBy(*by).agg(
-        *_sizes(), *_confusion_counts(), *_losses(), *_areas()
-    )
+    ranked = _ranked(outcomes(scored, by), by)
+    sums = ranked.groupBy(*by).agg(*_sizes(), *_confusion_counts(), *_losses(), *_areas())
     return sums.withColumns(_decision_metrics()).select(*by, "n_rows", "prevalence", *METRICS)
 
 
@@ -97,14 +99,10 @@ def curve_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def precision_recall_points(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Restate the ROC points of ``curve_points`` as a precision-recall curve."""
-    return points.selectExpr(
-        *by, "threshold", "tp + fp AS n_flagged", "tp / (tp + fp) AS precision", "tpr AS recall"
-    )
+    return points.selectExpr(*by, "threshold", "tp + fp AS n_flagged", "tp / (tp + fp) AS precision", "tpr AS recall")
 
 
-def approximate_ranking_metrics(
-    scored: DataFrame, by: Sequence[str] = (), tolerance: float = 0.004
-) -> DataFrame:
+def approximate_ranking_metrics(scored: DataFrame, by: Sequence[str] = (), tolerance: float = 0.004) -> DataFrame:
     """Estimate ``ranking_metrics`` within ``tolerance``, shuffling only a histogram per group.
 
     The histogram leaves the order within a bin open, which gives each metric a lowest and a highest
@@ -114,10 +112,14 @@ def approximate_ranking_metrics(
     estimates = materialize(_estimate_from_bins(outcomes(scored, by), by))
     too_rough = F.col("error") > tolerance
     settled = estimates.where(~too_rough).drop("error")
+    # One struct as the key also matches groups with a null in them, and allows an empty ``by``.
     group = F.struct(F.lit(0).alias("_all"), *by)
     unsettled = estimates.where(too_rough).select(group.alias("_unsettled"))
-    if unsettled.isEmpty():
+    n_unsettled = unsettled.count()
+    if not n_unsettled:
         return settled
+    if n_unsettled <= _MAX_BROADCAST_GROUPS:
+        unsettled = F.broadcast(unsettled)
     crowded = scored.join(unsettled, group == F.col("_unsettled"), "left_semi")
     return settled.unionByName(ranking_metrics(crowded, by))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import BEHAVIOUR_MEASURES, CLIENT, RISK_CODE, quoted
 from panelcast.functions.numeric import double_array
+from panelcast.functions.planning import evaluated_once
 from panelcast.operators.frames import melt_groups
 from panelcast.operators.panel import add_derived_measures
 from panelcast.operators.temporal import ROLLING_STATISTICS, order_statistics
@@ -50,8 +51,7 @@ def unit_vectors(profiles: DataFrame) -> DataFrame:
 
     The result is materialized, since neighbour searches and maps all read it several times.
     """
-    # Generating the array keeps Catalyst from computing every statistic again for the filter.
-    raw = profiles.select(CLIENT, F.explode(F.array(double_array(profiles.drop(CLIENT).columns))).alias("raw"))
+    raw = profiles.select(CLIENT, evaluated_once(double_array(profiles.drop(CLIENT).columns)).alias("raw"))
     squares = "raw, 0D, (total, x) -> total + x * x"
     scaled = raw.where(f"aggregate({squares}) > 0").selectExpr(
         CLIENT, f"aggregate({squares}, total -> transform(raw, x -> x / sqrt(total))) AS vector"

@@ -116,9 +116,7 @@ def fold_calendar(rows: DataFrame, n_blocks: int = N_BLOCKS) -> DataFrame:
         f"block int, first_month date, last_month date, n_months int, {MONTH} date",
     )
     blocks = calendar.join(months, MONTH, "left").groupBy("block", "first_month", "last_month", "n_months")
-    return blocks.agg(
-        F.expr("coalesce(sum(n), 0) AS n_rows"), F.expr("coalesce(sum(positives), 0) AS n_positive")
-    )
+    return blocks.agg(F.expr("coalesce(sum(n), 0) AS n_rows"), F.expr("coalesce(sum(positives), 0) AS n_positive"))
 
 
 def assign_folds(rows: DataFrame, n_blocks: int = N_BLOCKS, month: str = MONTH) -> DataFrame:

@@ -106,15 +106,18 @@ class StoredTable:
         return self._extend(rows, [], batch_id)
 
     def compact(self) -> StoredTable:
-        """Merge the partial writes into one. The first write joins in only once they reach half its size."""
+        """Merge the latest writes into one. An older write joins in once those after it reach half its size.
+
+        A large table is thus not rewritten for small changes, and a row is rewritten only a few times in all.
+        """
         manifest = self._required_manifest()
-        first_size, *later_sizes = [self._folder(number).size() for number in manifest.versions]
-        n_kept = 0 if 2 * sum(later_sizes) >= first_size else 1
-        kept, merged = manifest.versions[:n_kept], manifest.versions[n_kept:]
-        if len(merged) > 1:
-            rows = self._combine(manifest, merged)
+        sizes = [self._folder(number).size() for number in manifest.versions]
+        n_kept = next((nr for nr, size in enumerate(sizes) if size <= 2 * sum(sizes[nr + 1 :])), None)
+        if n_kept is not None:
+            rows = self._combine(manifest, manifest.versions[n_kept:])
             order = list(dict.fromkeys(manifest.partition_by + manifest.keys))
-            self._write(rows.orderBy(*order) if order else rows, replace(manifest, versions=kept))
+            merged = rows.orderBy(*order) if order else rows.hint("rebalance")
+            self._write(merged, replace(manifest, versions=manifest.versions[:n_kept]))
         return self
 
     def _extend(self, rows: DataFrame, keys: list[str], batch_id: int | None) -> StoredTable:

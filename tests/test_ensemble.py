@@ -8,12 +8,13 @@ from panelcast.models import ensemble
 from panelcast.models.ensemble import TreeEnsemble
 from panelcast.models.trees import Tree, shapley_values
 from panelcast.operators.features import scoring_features
+from panelcast.operators.metrics import threshold_metrics
 from panelcast.queries import prediction
 from panelcast.queries.inputs import read_panel, split_features
 from panelcast.runtime import small_table
 from panelcast.sources import model_store
 from tests import brute_force
-from tests.support import month, rows_of
+from tests.support import month, physical_plan, rows_of
 
 STUMP = Tree([1, -1, -1], [2, -1, -1], [1, -1, -1], [2.0, 0.0, 0.0], [0.0, -1.0, 3.0], [4.0, 3.0, 1.0])
 LEAF = Tree([-1], [-1], [-1], [0.0], [0.5], [4.0])
@@ -70,6 +71,11 @@ def test_the_main_reason_is_signed_or_by_size_and_ties_go_to_the_earlier_feature
         assert rows_of(explained, "top_feature", "top_attribution") == [reason]
 
 
+def test_judging_scores_runs_the_model_only_once(spark):
+    rows = spark.range(3).selectExpr("id AS x", "0D AS spare", "0D AS unused", "int(id % 2) AS label")
+    assert physical_plan(threshold_metrics(ensemble.score(rows, TINY_MODEL))).count("ArrowEvalPython") == 1
+
+
 def test_rows_must_have_every_listed_feature(spark):
     with pytest.raises(SchemaError, match="tiny.*unused"):
         ensemble.score(tiny_rows(spark).drop("unused"), TINY_MODEL)

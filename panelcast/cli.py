@@ -73,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for path in paths:
             command.add_argument(f"--{path}", required=True, metavar="PATH")
+        command.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the job runs")
         return command
 
     stages = add(run, "accounts", "applications", "workspace")
@@ -99,8 +100,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"panelcast {args.job.__name__}")
-    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"panelcast {args.job.__name__}")
+        .config("spark.ui.enabled", args.spark_ui)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .getOrCreate()
+    )
     try:
         args.job(spark, args)
     except InputError as error:

@@ -71,7 +71,8 @@ def run_stages(
     """Run the stages that are not finished, in order, and return their names. A failure stops the run.
 
     ``fresh`` runs them all again, as is needed when the feeds have changed in place. ``only`` runs one
-    named stage, finished or not, provided that those before it are finished.
+    named stage, finished or not, provided that those before it are finished. Preprocessing again, which
+    other feed paths also cause, rebuilds the panel from the feeds alone, without earlier monthly loads.
     """
     if only not in (None, *STAGE_NAMES):
         raise ValueError(f"There is no stage {only}; choose from {', '.join(STAGE_NAMES)}.")

@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from panelcast import cli
 from panelcast.columns import ACCOUNT_MEASURES
 from panelcast.operators.features import latest_temporal_features
 from panelcast.operators.feeds import current_rows, is_usable
 from panelcast.operators.metrics import additive_metrics
 from panelcast.operators.panel import SOURCE_ROW_NRS, build_panel
+from panelcast.sources import store
 from panelcast.sources.model_store import load_catalog_model
 from panelcast.sources.schemas import ACCOUNTS, APPLICATIONS, SCORED_ROWS, TRAINING_ROWS
 from panelcast.sources.store import StoredTable, read_table
@@ -59,7 +61,8 @@ def test_records_are_ingested_once_across_files_and_restarts(spark, tmp_path):
         return ingest.ingest_deliveries(spark, accounts, applications, output)
 
     (applications / "first.csv").write_text(",client_nr\n1,5,202501,NA,0\n1,5,202501,,0\n2,,202501,0,0\n")
-    start().awaitTermination()
+    folders = ["--accounts", accounts, "--applications", applications, "--output", output]
+    assert cli.main(["ingest", *map(str, folders)]) == 0
     (applications / "second.csv").write_text('"1",5.0,202501,NA,0\r\n1,5,202501,1,1\n3,5,202501,NA,0\npaused\n')
     (accounts / "first.csv").write_text("1,5,202502,1,1,1e1,0,0,0,0,NA\n")
     crash_after_applying(ingest, start)
@@ -125,6 +128,22 @@ def test_a_correction_replaces_a_months_applications(spark, tmp_path):
     ]
 
 
+def test_the_panel_stays_right_while_its_writes_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PARTIAL_VERSIONS", 2)
+    accounts, applications = (Inbox(spark, tmp_path / feed.feed, feed.schema) for feed in (ACCOUNTS, APPLICATIONS))
+    applications.deliver(samples.applications(spark))
+    versions = [(row_nr, 1, 201401, row_nr, 0, 0.0, 0, 0.0, 0.0, 0.0, None) for row_nr in (12, 30, 11, 20)]
+    for version, other in zip(versions, samples.ACCOUNT_ROWS):
+        accounts.deliver(samples.accounts(spark, [version, other, (-version[0], None, *version[2:])]))
+    panel.maintain_panel(accounts.stream(), applications.stream(), tmp_path / "out").awaitTermination()
+
+    stored = StoredTable(spark, tmp_path / "out/panel")
+    expected = build_panel(spark.read.parquet(accounts.folder), samples.applications(spark))
+    assert len(stored.live_folders()) <= 2
+    assert_same_rows(stored.read().drop(*SOURCE_ROW_NRS), expected)
+    assert read_table(spark, tmp_path / "out/quarantine").count() == len(versions)
+
+
 def test_arriving_rows_are_scored_and_explained_once(spark, tmp_path, small_dir):
     rows, model = TRAINING_ROWS.read_from(spark, small_dir), load_catalog_model(spark, small_dir, "early_signal")
     inbox = Inbox(spark, tmp_path / "in", rows.schema)

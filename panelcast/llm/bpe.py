@@ -108,7 +108,7 @@ class BpeTokenizer:
         return b"".join(packed)
 
 
-class _WordCache(dict):
+class WordCache(dict):
     """The packed ids of the words that a task has met. It starts afresh when it is full."""
 
     def __init__(self, tokenizer: BpeTokenizer):
@@ -129,7 +129,7 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer, text_column: str = "text")
     Whole texts are encoded; nothing is cut, padded or added. A special token's own string becomes its id.
     A null or empty text gives an empty list. Rows are independent, so repeats and null ids pass through.
     """
-    words = _WordCache(tokenizer)
+    words = WordCache(tokenizer)
 
     def kernel(texts: pa.Array) -> pa.Array:
         packed = [tokenizer.encode_text(text, words) for text in texts.to_pylist()]

@@ -129,7 +129,8 @@ def _spread_out(points: np.ndarray, nodes: np.ndarray, cosines: np.ndarray, coun
 
 def _link_back(points: np.ndarray, layer: np.ndarray, sources: np.ndarray, targets: np.ndarray, at_once: int) -> None:
     """Offer each new node to the neighbours that it chose. One with too many offers chooses anew among all."""
-    order = np.argsort(targets, kind="stable")
+    missing = np.flatnonzero((layer[targets] != sources[:, None]).all(axis=1))
+    order = missing[np.argsort(targets[missing], kind="stable")]
     sources, targets, width = sources[order], targets[order], layer.shape[1]
     turn, slot = np.divmod(np.arange(len(targets)) - np.searchsorted(targets, targets), at_once)
     for now in (turn == number for number in np.unique(turn)):

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import CLIENT, DEFAULT_SEED
 from panelcast.functions.arrays import ArrowColumn, lists_to_matrix, matrix_to_lists
-from panelcast.operators.mixing import draw_rows
 from panelcast.operators.neighbors import NEIGHBOR
+from panelcast.operators.ordered import sort_and_number
 from panelcast.runtime import materialize
 
 # Clients at distance d on the map count as neighbours with chance 1 / (1 + a * d^(2b)). These two
@@ -30,14 +30,8 @@ _PUSH_WEIGHT = 3.0
 
 _TILE_ROWS = 50_000
 _MIN_TILES = 8
-_MAX_TILES = 16_384
 
-# A sample of this many clients per tile, the only thing that is collected, shows where to cut. Its first
-# clients are the landmarks through which a tile sees the rest of the map.
-_SAMPLE_PER_TILE = 64
-_N_LANDMARKS = 4_096
-
-# From a tile's clients, and the positions of all their neighbours, to the clients' new positions.
+# From a tile's clients, and the positions of their neighbours and the tile's landmarks, to the clients' new positions.
 _Mover = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -68,11 +62,12 @@ def neighbor_map(
 
     This minimises the objective of UMAP (McInnes, Healy and Melville, 2018) by blocks. A sweep cuts the
     current map into tiles of equally many clients, and each task moves one tile's clients while all
-    others stand still. The cuts turn from sweep to sweep, so that they leave no seams.
+    others stand still. The cuts turn from sweep to sweep, so that they leave no seams. A tile sees the rest
+    of the map through its *landmarks*: in every sweep, each client is dealt to one random tile as such.
     """
     links = materialize(_weighted_links(neighbors))
     n_clients, spread = start.agg(F.count("*"), F.stddev_pop("x")).first()
-    n_tiles = min(max(math.ceil(n_clients / _TILE_ROWS), _MIN_TILES), _MAX_TILES)
+    n_tiles = max(math.ceil(n_clients / _TILE_ROWS), min(_MIN_TILES, n_clients))
 
     def scaled(axis: str) -> Column:
         # A little noise parts clients with equal profiles, so that tiles can divide them.
@@ -84,9 +79,9 @@ def neighbor_map(
         return positions
     step_sizes = np.linspace(_FIRST_STEP_SIZE, 0, n_sweeps * steps_per_sweep, endpoint=False).reshape(n_sweeps, -1)
     for sweep, sizes in enumerate(step_sizes):
-        sample = draw_rows(positions, n_clients, [CLIENT], max(_SAMPLE_PER_TILE * n_tiles, _N_LANDMARKS), seed + sweep)
-        move = _tile_mover(sample.take(np.arange(min(len(sample), _N_LANDMARKS))), n_clients, sizes, seed + sweep)
-        positions = materialize(_sweep(_cut_into_tiles(positions, sample, n_tiles, angle=sweep), n_tiles, links, move))
+        tiled = materialize(_cut_into_tiles(positions, n_clients, n_tiles, angle=sweep))
+        move = _tile_mover(n_clients, sizes, seed + sweep)
+        positions = materialize(_sweep(tiled, n_tiles, links, move, seed + sweep))
     return positions
 
 
@@ -126,21 +121,16 @@ def _weighted_links(neighbors: DataFrame) -> DataFrame:
     return gathered.select(CLIENT, F.col(f"linked.{NEIGHBOR}").alias("neighbors"), weights.alias("weights"))
 
 
-def _cut_into_tiles(positions: DataFrame, sample: pa.Table, n_tiles: int, angle: float) -> DataFrame:
-    """Cut the map into strips at an angle, and the strips, laid end to end, into tiles that share the sample evenly."""
-    turn = np.exp(1j * angle)
-    sampled = _points(sample["x"], sample["y"]) * turn
-    strip_cuts = np.quantile(sampled.real, np.linspace(0, 1, math.isqrt(n_tiles) + 1)[1:-1])
-
-    def along_strips(points: np.ndarray) -> np.ndarray:
-        return np.searchsorted(strip_cuts, points.real) + np.arctan(points.imag / _START_SPREAD) / np.pi
-
-    tile_cuts = np.quantile(along_strips(sampled), np.linspace(0, 1, n_tiles + 1)[1:-1])
+def _cut_into_tiles(positions: DataFrame, n_clients: int, n_tiles: int, angle: float) -> DataFrame:
+    """Cut the map into strips at an angle, and the strips, laid end to end, into tiles of equally many clients."""
 
-    def tile_of(x: pa.Array, y: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(tile_cuts, along_strips(_points(x, y) * turn)), pa.int32())
+    def cut(rows: DataFrame, order: list[str], n_parts: int, name: str) -> DataFrame:
+        ranked = sort_and_number(rows, [*order, CLIENT], "place")
+        return ranked.withColumn(name, F.expr(f"int((place - 1) * {n_parts} DIV {n_clients})")).drop("place", *order)
 
-    return materialize(positions.withColumn("tile", F.arrow_udf(tile_of, "int")("x", "y")))
+    x, y, cos, sin = F.col("x"), F.col("y"), math.cos(angle), math.sin(angle)
+    turned = positions.withColumns({"across": x * cos - y * sin, "along": x * sin + y * cos})
+    return cut(cut(turned, ["across"], math.isqrt(n_tiles), "strip"), ["strip", "along"], n_tiles, "tile")
 
 
 def _points(x: ArrowColumn, y: ArrowColumn) -> np.ndarray:
@@ -148,32 +138,36 @@ def _points(x: ArrowColumn, y: ArrowColumn) -> np.ndarray:
     return x.to_numpy() + 1j * y.to_numpy()
 
 
-def _sweep(tiled: DataFrame, n_tiles: int, links: DataFrame, move: _Mover) -> DataFrame:
-    """Bring each tile's clients together with the positions of their neighbours, and move them."""
+def _sweep(tiled: DataFrame, n_tiles: int, links: DataFrame, move: _Mover, seed: int) -> DataFrame:
+    """Bring each tile's clients together with the positions of their neighbours and its landmarks, and move them."""
     movers = tiled.join(links, CLIENT)
     # A tile fetches each neighbour once, however many of its clients are linked to it.
     wanted = movers.select(F.col("tile").alias("for_tile"), F.explode("neighbors").alias(CLIENT)).distinct()
-    anchors = wanted.join(tiled, CLIENT).select("for_tile", F.struct(CLIENT, "x", "y").alias("anchor"))
+    anchor = F.struct(CLIENT, "x", "y").alias("anchor")
+    linked = wanted.join(tiled, CLIENT).select("for_tile", anchor, F.lit(False).alias("is_landmark"))
+    random_tile = F.pmod(F.xxhash64(F.lit(seed), CLIENT), n_tiles).cast("int")
+    anchors = linked.union(tiled.select(random_tile, anchor, F.lit(True)))
     mover_tiles = movers.repartitionById(n_tiles, "tile").groupBy("tile")
     anchor_tiles = anchors.repartitionById(n_tiles, "for_tile").groupBy("for_tile")
     return mover_tiles.cogroup(anchor_tiles).applyInArrow(move, f"{CLIENT} bigint, x double, y double")
 
 
-def _tile_mover(landmarks: pa.Table, n_clients: int, step_sizes: np.ndarray, seed: int) -> _Mover:
+def _tile_mover(n_clients: int, step_sizes: np.ndarray, seed: int) -> _Mover:
     def move(movers: pa.Table, anchors: pa.Table) -> pa.Table:
         movers = movers.sort_by(CLIENT)
         generator = np.random.default_rng([seed, movers["tile"][0].as_py()])
         n_movers = movers.num_rows
 
         # The tile's own clients come first, and only they move.
-        tables = (movers, landmarks, pa.Table.from_struct_array(anchors["anchor"]))
+        tables = (movers, pa.Table.from_struct_array(anchors["anchor"]))
         points = np.concatenate([_points(table["x"], table["y"]) for table in tables])
         known, first_place = np.unique(np.concatenate([t[CLIENT].to_numpy() for t in tables]), return_index=True)
         linked = first_place[np.searchsorted(known, lists_to_matrix(movers["neighbors"]))]
         weights = lists_to_matrix(movers["weights"])
 
         # A random client of the whole map is one of the tile's own as often as the tile's share says.
-        outside = first_place[np.searchsorted(known, landmarks[CLIENT].to_numpy())]
+        landmarks = np.sort(tables[1][CLIENT].filter(anchors["is_landmark"]).to_numpy())
+        outside = first_place[np.searchsorted(known, landmarks)]
         outside = outside[outside >= n_movers]
         own_share = n_movers / n_clients if len(outside) else 1.0
 

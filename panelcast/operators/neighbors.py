@@ -1,8 +1,9 @@
 """Each client's most similar clients by cosine, without comparing all pairs.
 
-The unit vectors are divided into *cells* around sampled pivots, so cells are small where clients are
-dense. A client first visits its home cell, which gives it a k-th neighbour to beat, and then only the
-cells near enough to hold a better one (after Lu et al., 2012). A visit returns just the best few
+The unit vectors are divided into *cells* around pivots that are sampled and then refined by k-means, so
+cells are small where clients are dense. A client first visits its home cell, which gives it a k-th neighbour
+to beat, and then only the cells near enough to hold a better one (after Lu et al., 2012). Within a cell it is
+compared only with the *leaves* whose bounding boxes are near enough. A visit returns just the best few
 members, and a cell with many visitors serves them in several *lanes*.
 
 Neighbours are ordered by their similarity to 9 decimals, and then by the lower client number.
@@ -16,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ NEIGHBOR = "neighbor_nr"
 MAX_PIVOTS = 65_536
 
 _CELL_ROWS = 512
+_K_MEANS_STEPS = 2
+_BOX_DIMENSIONS = 16
 _VISITORS_PER_MEMBER = 8
 _SIMILARITIES_AT_ONCE = 250_000
 
@@ -56,13 +60,22 @@ class _Cells(NamedTuple):
     pivots: np.ndarray
 
 
-def exact_neighbors(vectors: DataFrame, k: int = N_NEIGHBORS, cell_rows: int = _CELL_ROWS) -> DataFrame:
-    """Return the ``k`` nearest neighbours of every client, given its materialized unit ``vector``."""
-    return approximate_neighbors(vectors, k, reach=1.0, cell_rows=cell_rows)
+def exact_neighbors(
+    vectors: DataFrame, k: int = N_NEIGHBORS, cell_rows: int = _CELL_ROWS, compared: Accumulator | None = None
+) -> DataFrame:
+    """Return the ``k`` nearest neighbours of every client, given its materialized unit ``vector``.
+
+    ``compared`` is told how many similarities between clients are computed, which helps to tune ``cell_rows``.
+    """
+    return approximate_neighbors(vectors, k, 1.0, cell_rows, compared)
 
 
 def approximate_neighbors(
-    vectors: DataFrame, k: int = N_NEIGHBORS, reach: float = 0.5, cell_rows: int = _CELL_ROWS
+    vectors: DataFrame,
+    k: int = N_NEIGHBORS,
+    reach: float = 0.5,
+    cell_rows: int = _CELL_ROWS,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """Return ``k`` near neighbours of every client, with their exact similarities.
 
@@ -75,7 +88,7 @@ def approximate_neighbors(
     n_rows = vectors.count()
     if not n_rows:
         return small_table(vectors.sparkSession, [], _NEIGHBORS_SCHEMA)
-    index = _CellIndex(vectors, n_rows, k, cell_rows)
+    index = _CellIndex(vectors, n_rows, k, cell_rows, compared)
 
     nothing_to_beat = vectors.withColumn("last_place", F.lit(_WORST_PLACE).cast("long"))
     at_home = index.route(nothing_to_beat, lambda cells, batch: _nearest_cells(cells, batch, k + 1))
@@ -106,13 +119,15 @@ def compare_with_neighbors(neighbors: DataFrame, totals: DataFrame, total: str)
 class _CellIndex:
     """The clients that can be someone's neighbour, divided into cells of bounded size."""
 
-    def __init__(self, vectors: DataFrame, n_rows: int, k: int, cell_rows: int):
-        self.spark, self.k = vectors.sparkSession, k
+    def __init__(self, vectors: DataFrame, n_rows: int, k: int, cell_rows: int, compared: Accumulator | None):
+        self.spark, self.k, self.compared = vectors.sparkSession, k, compared
         self.n_tasks = task_count(self.spark, n_rows, least_rows=250, most_rows=5_000)
         cell_rows = max(cell_rows, math.isqrt(n_rows), math.ceil(n_rows / MAX_PIVOTS))
         self.lane_rows = _VISITORS_PER_MEMBER * cell_rows
         drawn = draw_rows(vectors, n_rows, [CLIENT], math.ceil(n_rows / cell_rows), DEFAULT_SEED)
         pivots = np.unique(lists_to_matrix(drawn["vector"]), axis=0)
+        for _ in range(_K_MEANS_STEPS):
+            pivots = self._centres(vectors, pivots)
 
         # Of clients with equal vectors, only the k + 1 lowest numbers can ever win the tie.
         nth_copy = F.row_number().over(Window.partitionBy("vector").orderBy(CLIENT))
@@ -149,7 +164,7 @@ class _CellIndex:
 
     def visit(self, routed: DataFrame) -> DataFrame:
         """Return per client and visited cell the best members ``found``, down to the client's ``last_place``."""
-        k, n_tasks = self.k, self.n_tasks
+        k, n_tasks, compared = self.k, self.n_tasks, self.compared
         visits = routed.select(CLIENT, "vector", "last_place", F.explode("cells").alias("cell"))
         n_lanes = F.ceil(F.count("*") / self.lane_rows).alias("n_lanes")
         one_per_cell = F.broadcast(visits.groupBy("cell").agg(n_lanes))
@@ -163,16 +178,31 @@ class _CellIndex:
         visitor_lanes = visitors.repartition(n_tasks, "cell", "lane").groupBy("cell", "lane")
         host_lanes = hosts.repartition(n_tasks, "host_cell", "host_lane").groupBy("host_cell", "host_lane")
         return visitor_lanes.cogroup(host_lanes).applyInArrow(
-            lambda guests, members: _search_cell(guests, members, k), _VISIT_SCHEMA
+            lambda guests, members: _search_cell(guests, members, k, compared), _VISIT_SCHEMA
         )
 
+    def _centres(self, vectors: DataFrame, pivots: np.ndarray) -> np.ndarray:
+        """Move each pivot to the mean direction of the clients nearest to it."""
+        shared = self.spark.sparkContext.broadcast(pivots)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Whole numbers add up to the same in any order.
+            sums = np.zeros(shared.value.shape, np.int64)
+            for points in (lists_to_matrix(batch["vector"]) for batch in batches):
+                np.add.at(sums, _nearest(points, shared.value), np.rint(points * 2**24).astype(np.int64))
+            yield pa.record_batch({"place": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+        parts = vectors.select("vector").mapInArrow(add_up, "place bigint, part bigint")
+        places, totals = (column.to_numpy() for column in parts.groupBy("place").sum("part").toArrow().columns)
+        moved = pivots + np.bincount(places, totals, minlength=pivots.size).reshape(pivots.shape)
+        return np.unique(moved / np.linalg.norm(moved, axis=1, keepdims=True), axis=0)
+
     def _nearest_pivot(self, pivots: np.ndarray) -> Column:
         shared = self.spark.sparkContext.broadcast(pivots)
 
         def nearest_pivot(vector: pa.Array) -> pa.Array:
             points, known = lists_to_matrix(vector), shared.value
-            parts = _parts(len(points), len(known))
-            nearest = np.concatenate([(points[part] @ known.T).argmax(axis=1) for part in parts])
+            nearest = _nearest(points, known)
             distances = np.linalg.norm(points - known[nearest], axis=1)
             return pa.StructArray.from_arrays([pa.array(nearest), pa.array(distances)], ["pivot", "distance"])
 
@@ -196,6 +226,10 @@ def _parts(n_rows: int, n_others: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
+def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.concatenate([(points[part] @ pivots.T).argmax(axis=1) for part in _parts(len(points), len(pivots))])
+
+
 def _places(similarities: np.ndarray) -> np.ndarray:
     return np.rint(similarities * -_STEPS).astype(np.int64)
 
@@ -248,16 +282,45 @@ def _still_open(cells: _Cells, batch: pa.RecordBatch, k: int, reach: float) -> n
     return marked
 
 
-def _search_cell(guests: pa.Table, members: pa.Table, k: int) -> pa.Table:
+class _Leaves:
+    """A cell's members, halved along their principal axes into small groups, each with its bounding box."""
+
+    def __init__(self, points: np.ndarray):
+        centred = points - points.mean(axis=0)
+        self.axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_BOX_DIMENSIONS:]
+        self.n_members, self.leaves = len(points), []
+        turned, pending = points @ self.axes, [np.arange(len(points))]
+        while pending:
+            own = turned[group := pending.pop()]
+            if len(group) ** 2 > max(len(points) // 2, 1):
+                pending += np.array_split(group[np.argsort(own[:, own.var(axis=0).argmax()])], 2)
+            else:
+                self.leaves.append((group, points[group], own.min(axis=0), own.max(axis=0)))
+
+    def similarities(self, guests: np.ndarray, last_places: np.ndarray) -> tuple[np.ndarray, int]:
+        """Return the similarities that could reach each guest's last place, -3 for the rest, and their number."""
+        reach = (_distances((last_places + 1) / -_STEPS) + _DISTANCE_MARGIN) ** 2
+        turned, found, n_computed = guests @ self.axes, np.full((len(guests), self.n_members), -3.0), 0
+        for group, points, low, high in self.leaves:
+            outside = turned - turned.clip(low, high)
+            near = np.flatnonzero(np.einsum("gd,gd->g", outside, outside) <= reach)
+            found[near[:, None], group] = guests[near] @ points.T
+            n_computed += len(near) * len(group)
+        return found, n_computed
+
+
+def _search_cell(guests: pa.Table, members: pa.Table, k: int, compared: Accumulator | None) -> pa.Table:
     members = members.sort_by(NEIGHBOR)
     member_nrs, member_points = members[NEIGHBOR].to_numpy(), lists_to_matrix(members["host_vector"])
     guest_nrs, guest_points = guests[CLIENT].to_numpy(), lists_to_matrix(guests["vector"])
     # One more than k, because the guest itself may be among the best.
     n_best = min(k + 1, len(member_nrs))
     best = np.empty((len(guest_nrs), n_best), dtype=np.int64)
-    similarities = np.empty(best.shape)
+    similarities, leaves = np.empty(best.shape), _Leaves(member_points)
     for part in _parts(len(guest_nrs), len(member_nrs)):
-        with_all = guest_points[part] @ member_points.T
+        with_all, n_computed = leaves.similarities(guest_points[part], guests["last_place"][part].to_numpy())
+        if compared:
+            compared.add(n_computed)
         keys = np.partition(_sort_keys(with_all), n_best - 1, axis=1)[:, :n_best]
         best[part] = np.sort(keys, axis=1) % len(member_nrs)
         similarities[part] = np.take_along_axis(with_all, best[part], 1)

@@ -93,4 +93,11 @@ def test_the_neighbor_map_keeps_more_neighbors_together_than_the_linear_one(spar
         nearest = np.hypot(np.subtract.outer(x, x), np.subtract.outer(y, y)).argsort(axis=1)[:, 1:31]
         return np.mean([(numbers[nr], numbers[other]) in true_pairs for nr, row in enumerate(nearest) for other in row])
 
-    assert share_kept(similarity.client_neighbor_map) > share_kept(similarity.client_embedding) + 0.03
+    assert share_kept(similarity.client_neighbor_map) >= max(0.45, share_kept(similarity.client_embedding) + 0.15)
+
+
+def test_the_exact_search_compares_under_a_quarter_of_all_pairs(spark, large_dir):
+    vectors = materialize(unit_vectors(client_profiles(read_panel(spark, large_dir))))
+    compared = spark.sparkContext.accumulator(0)
+    assert exact_neighbors(vectors, compared=compared).count() == 30 * vectors.count()
+    assert 0 < compared.value / vectors.count() ** 2 < 0.25

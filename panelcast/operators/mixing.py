@@ -23,14 +23,18 @@ def apply_to_random_groups(
     seed: int,
     function: Callable[[int, pa.Table], pa.Table],
     schema: StructType | str,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Call ``function(group_nr, rows)`` on random groups that together hold each of the ``n_rows`` once.
 
     A row's group and its place in it come from a hash of its unique ``keys``. The groups are therefore
-    of even size, and the same whatever the input's order or partitioning.
+    of even size, and the same whatever the input's order or partitioning. Given ``n_partitions``, the result's
+    partitions and their order do not depend on the cluster either.
     """
     group_rows = min(max(16 * math.isqrt(n_rows), _MIN_GROUP_ROWS), _MAX_GROUP_ROWS)
     n_groups = max(math.ceil(n_rows / group_rows), 1)
+    if n_partitions:
+        n_groups = math.ceil(n_groups / n_partitions) * n_partitions
     draw = F.xxhash64(F.lit(seed), *keys)
     dealt = rows.withColumns({"_draw": draw, "_group": F.pmod(draw, F.lit(n_groups)).cast("int")})
     order = [(name, "ascending") for name in ("_draw", *keys)]
@@ -38,7 +42,7 @@ def apply_to_random_groups(
     def in_random_order(group: pa.Table) -> pa.Table:
         return function(group["_group"][0].as_py(), group.sort_by(order).drop_columns(["_draw", "_group"]))
 
-    spread = dealt.repartitionById(min(n_groups, parallelism(rows.sparkSession)), "_group")
+    spread = dealt.repartitionById(n_partitions or min(n_groups, parallelism(rows.sparkSession)), "_group")
     return spread.groupBy("_group").applyInArrow(in_random_order, schema)
 
 

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -8,6 +9,7 @@ from panelcast.errors import NotEnoughDataError
 from panelcast.models.baseline import RateBaseline
 from panelcast.models.validation import cross_validate, evaluate
 from panelcast.operators import splits
+from panelcast.queries import training
 from panelcast.runtime import small_table
 from tests.support import month, rows_of
 
@@ -64,4 +66,15 @@ def test_each_fold_is_fitted_on_earlier_months_only(spark):
 def test_any_probabilistic_estimator_can_be_evaluated(planted):
     split = splits.time_split(planted)
     stages = [VectorAssembler(inputCols=["strong", "weak"], outputCol="features"), LogisticRegression(maxIter=5)]
-    assert evaluate(Pipeline(stages=stages), split.train, split.holdout).first().roc_auc > 0.8
+    evaluation = evaluate(Pipeline(stages=stages), split.train, split.holdout, curves=False)
+    assert evaluation.metrics.first().roc_auc > 0.8 and evaluation.roc_curve is evaluation.pr_curve is None
+
+
+def test_an_evaluations_curves_agree_with_its_metrics(spark, medium_dir):
+    points = training.evaluate_with_curves(spark, medium_dir).toPandas().sort_values("n_flagged")
+    assert set(points.model_name) == {"baseline", "boosted_trees"}
+    for _, own in points.groupby("model_name"):
+        last = own.iloc[-1]
+        assert (last.tp, last.fp) == (last.n_positive, last.n_negative) and last.average_precision > last.precision
+        assert np.diff(own.tpr, prepend=0) @ own.precision == pytest.approx(last.average_precision)
+        assert np.trapezoid([0, *own.tpr], [0, *own.fpr]) == pytest.approx(last.roc_auc)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import KEYS, quoted
@@ -27,6 +27,14 @@ def align_columns(tables: Iterable[DataFrame], keys: Sequence[str] = KEYS) -> Da
     return reduce(lambda left, right: left.join(right, list(keys), "full"), tables)
 
 
+def occurs_in(rows: DataFrame, name: str) -> Column:
+    """Filter on the values that some rows have in a partition column, as literals that let a scan skip folders.
+
+    The column must have few possible values, as valid months and hash buckets do.
+    """
+    return F.col(name).isin([value for value, in rows.select(name).distinct().collect()])
+
+
 def melt(rows: DataFrame, names: Sequence[str], name_column: str, keep: Sequence[str] = ()) -> DataFrame:
     """Turn numeric columns into rows that hold a column's name and its ``value``."""
     return melt_groups(rows, {name: [name] for name in names}, name_column, ["value"], keep)

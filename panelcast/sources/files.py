@@ -44,14 +44,18 @@ class Location:
         """Create a new file that appears either complete or not at all."""
         if self.exists():
             raise FileExistsError(self.path)
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
+        if not self._system.rename(draft._path, self._path):
+            raise OSError(f"Could not create {self.path}.")
+
+    def write_text(self, text: str) -> None:
+        """Set a small file's content. A reader may meet it half written."""
+        stream = self._system.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path):
-            raise OSError(f"Could not create {self.path}.")
 
     def make_temporary_child(self, name: str) -> Location:
         """Make a new subfolder, which is cleared away when the application ends."""

@@ -1,11 +1,12 @@
 """Stored tables that a stopped job cannot damage.
 
 Every write goes to a new numbered subfolder and counts only once its manifest is in place. Readers
-therefore see the earlier content until the new content is complete, and nothing is ever overwritten::
+therefore see the earlier content until the new content is complete, and no rows are ever overwritten::
 
     panel/v000001/   all rows
     panel/v000002/   changed rows, which take the place of earlier rows with the same key
     panel/v000003/   no manifest: the writer stopped, and the folder is ignored
+    panel/_latest    "v000002", the last finished write, which spares readers a listing
 
 A table has one writer at a time.
 """
@@ -18,11 +19,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.columns import quoted
+from panelcast.columns import MONTH, quoted
 from panelcast.errors import MissingOutputError, SchemaError
 from panelcast.runtime import map_concurrently
 from panelcast.sources.files import Location
@@ -31,6 +33,7 @@ from panelcast.sources.files import Location
 MAX_PARTIAL_VERSIONS = 16
 
 _MANIFEST = "_manifest.json"
+_LATEST = "_latest"
 _VERSION_NAME = re.compile(r"v(\d{6,})")
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -52,7 +55,10 @@ class _Manifest:
 
 
 class StoredTable:
-    """A table at a path. Format and partitioning apply to new content; readers need only the path."""
+    """A table at a path. Format and partitioning apply to new content; readers need only the path.
+
+    Compacted files are ordered by the table's keys or, if it has none, by ``cluster_by``.
+    """
 
     def __init__(
         self,
@@ -61,11 +67,13 @@ class StoredTable:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = Location(spark, path)
         self.file_format = file_format
         self.partition_by = list(partition_by)
+        self.cluster_by = list(cluster_by)
 
     def version(self) -> int:
         """Return the number of the last finished write, or 0 if there is none."""
@@ -115,7 +123,7 @@ class StoredTable:
         n_kept = next((nr for nr, size in enumerate(sizes) if size <= 2 * sum(sizes[nr + 1 :])), None)
         if n_kept is not None:
             rows = self._combine(manifest, manifest.versions[n_kept:])
-            order = list(dict.fromkeys(manifest.partition_by + manifest.keys))
+            order = list(dict.fromkeys(manifest.partition_by + (manifest.keys or self.cluster_by)))
             merged = rows.orderBy(*order) if order else rows.hint("rebalance")
             self._write(merged, replace(manifest, versions=manifest.versions[:n_kept]))
         return self
@@ -131,11 +139,12 @@ class StoredTable:
         return self.compact() if len(manifest.versions) >= MAX_PARTIAL_VERSIONS else self
 
     def _write(self, rows: DataFrame, builds_on: _Manifest) -> None:
-        number = max(_version_numbers(self.location), default=0) + 1
+        number = self._last_started() + 1
         folder, manifest = self._folder(number), replace(builds_on, versions=[*builds_on.versions, number])
         writer = rows.write.format(manifest.file_format).options(**_FORMAT_OPTIONS[manifest.file_format])
         writer.partitionBy(*manifest.partition_by).save(folder.path)
         (folder / _MANIFEST).create(json.dumps(asdict(manifest)))
+        (self.location / _LATEST).write_text(f"v{number:06d}\n")
 
     def _combine(self, manifest: _Manifest, versions: Sequence[int]) -> DataFrame:
         first, *later = [self._load(manifest, number) for number in versions]
@@ -159,12 +168,26 @@ class StoredTable:
         return _Manifest([], [], None, self.file_format, self.partition_by, rows.schema.jsonValue())
 
     def _last_manifest(self) -> _Manifest | None:
-        for number in sorted(_version_numbers(self.location), reverse=True):
+        for number in range(self._last_started(), 0, -1):
             file = self._folder(number) / _MANIFEST
             if file.exists():
                 return _Manifest(**json.loads(file.read_text()))
         return None
 
+    def _last_started(self) -> int:
+        """Return the highest version that has a folder. Only a table without a readable pointer is listed."""
+        pointer = self.location / _LATEST
+        try:
+            number = int(pointer.read_text().removeprefix("v")) if pointer.exists() else None
+        except (Py4JJavaError, ValueError):
+            number = None
+        if number is None:
+            names = map(_VERSION_NAME.fullmatch, self.location.names("v*"))
+            return max((int(match[1]) for match in names if match), default=0)
+        while self._folder(number + 1).exists():
+            number += 1
+        return number
+
     def _required_manifest(self) -> _Manifest:
         manifest = self._last_manifest()
         if manifest is None:
@@ -175,14 +198,15 @@ class StoredTable:
         return self.location / f"v{number:06d}"
 
 
-def _version_numbers(location: Location) -> list[int]:
-    return [int(match[1]) for match in map(_VERSION_NAME.fullmatch, location.names("v*")) if match]
+def monthly_table(spark: SparkSession, path: str) -> StoredTable:
+    """Open a table that is written with a folder per month, so that work on a few months reads only those."""
+    return StoredTable(spark, path, partition_by=[MONTH])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table, or a plain Parquet file or folder that another system wrote."""
     table = StoredTable(spark, path)
-    is_plain = table.location.exists() and not _version_numbers(table.location)
+    is_plain = table.location.exists() and not table._last_started()
     return spark.read.parquet(str(path)) if is_plain else table.read()
 
 

@@ -33,7 +33,7 @@ def ingest_deliveries(
     """
 
     def store(lines: DataFrame, feed: Feed, batch_id: int) -> None:
-        table = StoredTable(lines.sparkSession, f"{output_folder}/{feed.feed}")
+        table = StoredTable(lines.sparkSession, f"{output_folder}/{feed.feed}", cluster_by=[ROW_NR])
         table.append(_not_yet_stored(records(lines, feed).where(is_usable()), table), batch_id)
 
     def apply(lines: DataFrame, batch_id: int) -> None:

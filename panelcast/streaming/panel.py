@@ -2,29 +2,31 @@
 
 The stored rows remember the row index that they came from, so the order of arrival does not matter.
 The stored tables are the only state: a batch looks up the rows that it touches and writes only those.
+The panel has a folder per month and the clients' histories have one per hash bucket, so that a batch reads
+only the folders of its own months or clients.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.columns import ACCOUNT_MEASURES, APPLICATION_COUNT, CLIENT, KEYS, ROW_NR
+from panelcast.columns import ACCOUNT_MEASURES, APPLICATION_COUNT, CLIENT, KEYS, MONTH, ROW_NR
 from panelcast.models.baseline import RateModel
 from panelcast.operators import feeds
 from panelcast.operators.applications import application_rates
 from panelcast.operators.features import latest_temporal_features
-from panelcast.operators.frames import union_all
+from panelcast.operators.frames import occurs_in, union_all
 from panelcast.operators.panel import fill_risk_code
 from panelcast.sources.schemas import FEEDS
-from panelcast.sources.store import StoredTable
+from panelcast.sources.store import StoredTable, monthly_table
 from panelcast.streaming.runner import for_each_batch
 
-# Up to this many rows, a batch names its clients to the scan of a stored table.
-_SMALL_BATCH_ROWS = 1_000
+BUCKET = "client_bucket"
+N_BUCKETS = 32
 
 
 def maintain_panel(
@@ -41,14 +43,14 @@ def maintain_panel(
         unusable = batch.where(~feeds.is_usable()).withColumn("reason", feeds.unusable_reason())
         StoredTable(batch.sparkSession, f"{output_folder}/quarantine").append(unusable, batch_id)
 
-        panel = StoredTable(batch.sparkSession, f"{output_folder}/panel")
+        panel = monthly_table(batch.sparkSession, f"{output_folder}/panel")
         rows = feeds.usable_rows(batch.drop("feed"))
         if panel.exists():
             # Replaced rows have lower row indexes, so they lose here just as they did before.
-            stored = panel.read_unmerged().where(_may_be_touched(batch))
+            stored = panel.read_unmerged().where(occurs_in(rows, MONTH))
             rows = rows.unionByName(stored.join(rows.select(*KEYS).distinct(), list(KEYS), "left_semi"))
         current = fill_risk_code(feeds.keep_latest(rows, columns_by_index))
-        panel.upsert(current.sortWithinPartitions(*KEYS), KEYS)
+        panel.upsert(current.hint("rebalance", MONTH).sortWithinPartitions(MONTH, CLIENT), KEYS)
 
     both = union_all(
         stream.withColumnRenamed(ROW_NR, feed.row_nr).withColumn("feed", F.lit(feed.feed))
@@ -85,21 +87,14 @@ def maintain_per_client(
     columns_by_index = {ROW_NR: feeds.value_columns(feed)}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        months = StoredTable(batch.sparkSession, f"{output_folder}/months")
-        months.append(feeds.current_rows(batch).sortWithinPartitions(*KEYS), batch_id)
+        arrived = feeds.current_rows(batch).withColumn(BUCKET, F.pmod(F.hash(CLIENT), N_BUCKETS))
+        months = StoredTable(batch.sparkSession, f"{output_folder}/months", partition_by=[BUCKET], cluster_by=KEYS)
+        months.append(arrived.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *KEYS), batch_id)
 
-        touched = batch.where(feeds.is_usable()).select(CLIENT).distinct()
-        delivered = months.read().where(_may_be_touched(batch)).join(touched, CLIENT, "left_semi")
+        touched = arrived.select(BUCKET, CLIENT).distinct()
+        delivered = months.read().where(occurs_in(touched, BUCKET)).drop(BUCKET).join(touched, CLIENT, "left_semi")
         # A month has at most one row per batch, so one shuffle by client can serve all further steps.
         summaries = summarise(feeds.keep_latest(delivered.repartition(CLIENT), columns_by_index))
         StoredTable(batch.sparkSession, f"{output_folder}/clients").upsert(summaries, [CLIENT])
 
     return for_each_batch(feed, apply, output_folder, every)
-
-
-def _may_be_touched(batch: DataFrame) -> Column:
-    """Return a filter for stored rows. Their files are sorted by client, so a small batch skips most pages."""
-    first_rows = batch.where(feeds.is_usable()).select(CLIENT).take(_SMALL_BATCH_ROWS + 1)
-    if len(first_rows) > _SMALL_BATCH_ROWS:
-        return F.lit(True)
-    return F.col(CLIENT).isin({row[CLIENT] for row in first_rows})

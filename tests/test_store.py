@@ -41,6 +41,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.upsert(pairs(spark, (1, "new")), ["id"]).read()) == [(1, "new")]
 
 
+def test_the_pointer_spares_a_listing_and_may_be_stale_or_damaged(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, tmp_path / "table").replace(spark.range(1)).replace(spark.range(2))
+    (tmp_path / "table" / "_latest").write_text("damaged!")
+    assert table.version() == 2
+    (table.location / "_latest").write_text("v000001")
+    monkeypatch.delattr("panelcast.sources.files.Location.names")
+    assert table.version() == 2 and table.replace(spark.range(3)).read().count() == 3
+    assert (tmp_path / "table" / "_latest").read_text() == "v000003\n"
+
+
 def test_files_without_a_manifest_are_never_read(spark, tmp_path):
     pairs(spark, (1, "half")).write.parquet(str(tmp_path / "v000001"))
     assert not StoredTable(spark, tmp_path).exists()

@@ -3,6 +3,8 @@
 The CSV lines are made up for the tests.
 """
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +22,7 @@ from panelcast.sources.schemas import ACCOUNTS, APPLICATIONS, SCORED_ROWS, TRAIN
 from panelcast.sources.store import StoredTable, read_table
 from panelcast.streaming import ingest, panel, runner, scoring
 from tests import brute_force, samples
-from tests.support import assert_same_rows, month, rows_of
+from tests.support import assert_same_rows, month, physical_plan, rows_of
 
 
 class Inbox:
@@ -117,6 +119,23 @@ def test_rolling_features_follow_late_rows_and_rewrite_only_touched_clients(spar
     assert rows_of(spark.read.parquet(clients.live_folders()[-1]), "client_nr", "total_nr_trx_mean") == [(1, 8 / 12)]
 
 
+def test_a_large_batch_of_one_month_reads_only_that_months_folder(spark, tmp_path, monkeypatch):
+    accounts = Inbox(spark, tmp_path / "accounts", ACCOUNTS.schema)
+    applications = Inbox(spark, tmp_path / "applications", APPLICATIONS.schema)
+    accounts.deliver(samples.accounts(spark))
+    applications.deliver(samples.applications(spark))
+    applications.deliver(samples.applications(spark, [(100 + nr, nr, 201402, 0, 0) for nr in range(1_500)]))
+    plans, upsert = [], StoredTable.upsert
+
+    def recording(table, rows, keys):
+        plans.append(physical_plan(rows))
+        return upsert(table, rows, keys)
+
+    monkeypatch.setattr(StoredTable, "upsert", recording)
+    panel.maintain_panel(accounts.stream(), applications.stream(), tmp_path / "live").awaitTermination()
+    assert re.search(r"PartitionFilters: \[[^]]*\(month_start#\d+ = 2014-02-01\)", plans[-1])
+
+
 def test_a_correction_replaces_a_months_applications(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", APPLICATIONS.schema)
     inbox.deliver(samples.applications(spark, [(2, 5, 202401, 1, 9), (3, 5, 202404, 1, 1), (4, 6, 202401, 1, 2)]))

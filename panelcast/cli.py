@@ -13,27 +13,35 @@ from panelcast.errors import InputError
 from panelcast.models.search import SearchBudget
 from panelcast.plans.explore import write_exploration
 from panelcast.plans.predict import predict_and_explain, write_leads
+from panelcast.plans.production import predict_month
 from panelcast.plans.stages import STAGE_NAMES, load_month, run_stages
 from panelcast.plans.workspace import Workspace
 from panelcast.sources.deliveries import read_deliveries
+from panelcast.sources.model_store import load_model
+from panelcast.sources.store import StoredTable
 from panelcast.streaming.ingest import ingest_deliveries
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Preprocess, build features, train and predict, keeping the stages that are already finished."""
+    workspace = Workspace(args.workspace)
     ran = run_stages(
         spark,
         args.accounts,
         args.applications,
-        Workspace(args.workspace),
+        workspace,
         only=args.only,
         fresh=args.fresh,
-        from_csv=args.csv,
+        feed_format="csv-by-header" if args.csv_by_header else "csv" if args.csv else "parquet",
         strict=args.strict,
+        risk_code_to_date=args.risk_code_to_date,
+        countdown=args.countdown,
         budget=SearchBudget(args.trials, args.search_seconds),
         max_features=args.max_features,
     )
     print(f"Stages run: {', '.join(ran) or 'none'}")
+    if "predict" in ran:
+        _report_files(spark, workspace.predictions)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -47,9 +55,16 @@ def leads(spark: SparkSession, args: argparse.Namespace) -> None:
     write_leads(spark, workspace.model, workspace.panel, workspace.leads, args.count).show()
 
 
+def issue(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add every current client's explained prediction for next month to the workspace's history."""
+    workspace = Workspace(args.workspace)
+    predict_month(spark, workspace.panel, load_model(spark, workspace.model), workspace.prediction_history)
+
+
 def predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score and explain any stored feature rows with a saved model."""
     predict_and_explain(spark, args.model, args.rows, args.output)
+    _report_files(spark, args.output)
 
 
 def explore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,6 +79,10 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_deliveries(spark, args.accounts, args.applications, args.output, every=args.every).awaitTermination()
 
 
+def _report_files(spark: SparkSession, path: str) -> None:
+    print(f"Predictions: {StoredTable(spark, path).live_folders()[-1]}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelcast")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -78,6 +97,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     stages = add(run, "accounts", "applications", "workspace")
     stages.add_argument("--strict", action="store_true", help="fail on unusable or repeated feed rows")
+    stages.add_argument("--csv-by-header", action="store_true", help="the feeds are CSV files with any column order")
+    stages.add_argument("--risk-code-to-date", action="store_true", help="use the risk code known in each month")
+    stages.add_argument("--countdown", action="store_true", help="also store the months to the next application")
     stages.add_argument("--only", choices=STAGE_NAMES, help="run just this stage")
     stages.add_argument("--fresh", action="store_true", help="run finished stages again")
     stages.add_argument("--trials", type=int, default=SearchBudget.n_trials, help="most trials of the search")
@@ -85,6 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
     stages.add_argument("--max-features", type=int, help="keep only so many of the selected features")
     add(load, "accounts", "applications", "workspace")
     add(leads, "workspace").add_argument("--count", type=int, default=100, help="length of the list")
+    add(issue, "workspace")
     add(predict, "model", "rows", "output")
     charts = add(explore, "accounts", "applications", "output")
     charts.add_argument("--neighbor-map", action="store_true", help="also lay out the non-linear client map")

@@ -45,6 +45,10 @@ APPLICATION_RATE = "bernoulli_p"
 LABEL = "label"
 SCORE = "score"
 
+# Both targets look ahead, so neither is ever a feature.
+COUNTDOWN = "time_till_application"
+TARGETS = (LABEL, COUNTDOWN)
+
 # Scores and metrics are labelled with their model and their split: the holdout, or ``fold_<nr>``.
 MODEL = "model_name"
 SPLIT = "split_name"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import APPLICATION_COUNT, APPLICATION_RATE, APPLIED, CALENDAR_MONTH, CLIENT, KEYS, MONTH
+from panelcast.columns import APPLICATION_COUNT, APPLICATION_RATE, APPLIED, CALENDAR_MONTH, CLIENT, COUNTDOWN, KEYS, MONTH
 from panelcast.functions.months import months_apart
 from panelcast.operators.statistics import integer_histogram
 from panelcast.operators.temporal import fill_months, history
@@ -22,17 +22,17 @@ def time_till_application(panel: DataFrame) -> DataFrame:
     The countdown is 0 in the month before an application. After a client's last application it runs to
     the end of the client's data instead, and is marked ``censored``.
     """
+    return fill_months(panel, [APPLIED]).select(*KEYS, F.col(APPLIED).cast("int"), *countdown_columns())
+
+
+def countdown_columns() -> tuple[Column, Column]:
+    """Return the countdown of ``time_till_application``, and whether it is censored, for gap-free rows."""
     # Newest first, the later months precede a row, so Spark keeps running values instead of rescanning.
     newest_first = Window.partitionBy(CLIENT).orderBy(F.desc(MONTH))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     next_application = F.min(F.when(F.col(APPLIED) > 0, F.col(MONTH))).over(later)
     countdown = F.coalesce(months_apart(F.col(MONTH), next_application), F.row_number().over(newest_first)) - 1
-    return fill_months(panel, [APPLIED]).select(
-        *KEYS,
-        F.col(APPLIED).cast("int"),
-        countdown.alias("time_till_application"),
-        next_application.isNull().alias("censored"),
-    )
+    return countdown.alias(COUNTDOWN), next_application.isNull().alias("censored")
 
 
 def application_gaps(months: DataFrame) -> DataFrame:

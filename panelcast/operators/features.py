@@ -8,15 +8,28 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import APPLICATION_COUNT, APPLICATION_RATE, APPLIED, CLIENT, KEYS, LABEL, MONTH, quoted
+from panelcast.columns import (
+    APPLICATION_COUNT,
+    APPLICATION_RATE,
+    APPLIED,
+    CLIENT,
+    COUNTDOWN,
+    KEYS,
+    LABEL,
+    MONTH,
+    TARGETS,
+    quoted,
+)
+from panelcast.operators.applications import countdown_columns
+from panelcast.operators.frames import affix_columns, align_columns
 from panelcast.operators.panel import add_derived_measures, dense_panel, panel_measures
 from panelcast.operators.temporal import INSERTED, add_temporal_features, fill_months, history
 from panelcast.sources.schemas import numeric_columns, require_columns
 
 
 def feature_names(rows: DataFrame) -> list[str]:
-    """Name a table's features: every numeric column but the keys and the label."""
-    return numeric_columns(rows, besides=(*KEYS, LABEL))
+    """Name a table's features: every numeric column but the keys and the targets."""
+    return numeric_columns(rows, besides=(*KEYS, *TARGETS))
 
 
 def keep_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -25,13 +38,29 @@ def keep_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return require_columns(rows, names, "Labelled rows").selectExpr(*map(quoted, names))
 
 
-def labelled_features(panel: DataFrame, *, risk_code_to_date: bool = False) -> DataFrame:
+def labelled_features(panel: DataFrame, *, risk_code_to_date: bool = False, countdown: bool = False) -> DataFrame:
     """Build the feature table: features per client and month, and whether the client applies next month.
 
     A client's first month has no lags and its last has no label, so neither gets a row. Every numeric
     panel column is taken for a measure; the two standard feeds give 115 features.
+
+    With ``risk_code_to_date`` no feature depends on a later month. ``countdown`` adds a second target, the
+    months until the client's next application.
+    """
+    series = _client_series(panel, risk_code_to_date, countdown)
+    return _with_features(series).where(F.col(LABEL).isNotNull())
+
+
+def add_outside_features(labelled: DataFrame, outside: DataFrame, prefix: str) -> DataFrame:
+    """Set another monthly table's features, under a prefix, beside every labelled row.
+
+    That table's own targets are left out. Where it has no row its features are 0, and so is ``<prefix>present``.
     """
-    return _with_features(_client_series(panel, risk_code_to_date)).where(F.col(LABEL).isNotNull())
+    names = feature_names(outside)
+    flagged = outside.select(*KEYS, *map(quoted, names), F.lit(1).alias("present"))
+    prefixed = affix_columns(flagged, [*names, "present"], prefix)
+    aligned = align_columns([labelled, prefixed]).where(F.col(LABEL).isNotNull())
+    return aligned.fillna(0, list(map(quoted, feature_names(prefixed))))
 
 
 def scoring_features(panel: DataFrame, month: date | None = None) -> DataFrame:
@@ -56,9 +85,11 @@ def latest_temporal_features(rows: DataFrame, measures: Sequence[str]) -> DataFr
     return add_temporal_features(dense, measures, only_month=F.col("_last")).drop("_last", INSERTED)
 
 
-def _client_series(panel: DataFrame, risk_code_to_date: bool) -> DataFrame:
+def _client_series(panel: DataFrame, risk_code_to_date: bool, countdown: bool = False) -> DataFrame:
     """Return the gap-free measures, with the few columns that depend on a client's whole history."""
     dense = add_derived_measures(dense_panel(panel, risk_code_to_date=risk_code_to_date).drop(INSERTED))
+    if countdown:
+        dense = dense.select("*", countdown_columns()[0])
     so_far = history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return dense.withColumns(
         {
@@ -70,6 +101,6 @@ def _client_series(panel: DataFrame, risk_code_to_date: bool) -> DataFrame:
 
 
 def _with_features(series: DataFrame, only_month: Column | None = None) -> DataFrame:
-    measures = panel_measures(series.drop(APPLICATION_RATE, "_applies_next"))
+    measures = panel_measures(series.drop(APPLICATION_RATE, COUNTDOWN, "_applies_next"))
     features = add_temporal_features(series, measures, only_month=only_month)
     return features.where("_has_past").selectExpr("*", f"_applies_next AS {LABEL}").drop("_has_past", "_applies_next")

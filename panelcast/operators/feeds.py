@@ -6,7 +6,7 @@ are shuffled, or spreads them by a salt, so that one heavily resent key never fi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,9 +96,14 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """List the delivered lines that are malformed or hold an unusable record, with the ``reason``."""
+    return rejected_among(parse_lines(lines, feed) for feed in FEEDS)
+
+
+def rejected_among(parsed: Iterable[DataFrame]) -> DataFrame:
+    """Do what ``rejected_lines`` does, for lines that are already parsed."""
     kind = F.col("kind")
     reason = F.when(kind == MALFORMED, MALFORMED).when(kind == RECORD, unusable_reason()).alias("reason")
-    judged = union_all(parse_lines(lines, feed).select("feed", "file_name", "line_text", reason) for feed in FEEDS)
+    judged = union_all(lines.select("feed", "file_name", "line_text", reason) for lines in parsed)
     return judged.where(F.col("reason").isNotNull())
 
 

@@ -1,16 +1,17 @@
 """The full run: preprocess, features, train and predict, handing over through stored outputs.
 
-Each stage keeps a journal in the workspace, with one entry when it starts and one, naming its inputs,
-when it finishes. It counts as finished only while its last entry names the inputs as they are now. So
-a stage that stopped halfway is redone, and so is every stage whose input was written again.
+Each stage keeps a journal in the workspace, with one entry when it starts and one, naming its inputs and
+options, when it finishes. It counts as finished only while its last entry names both as they are now. So a
+stage that stopped halfway is redone, and so is every stage whose input or options have changed.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,13 @@ from panelcast.sources.store import StoredTable
 
 STAGE_NAMES = ("preprocess", "features", "train", "predict")
 
+# How preprocessing reads each kind of feed: Parquet, CSV with the usual column order, or CSV by its headers.
+FEED_FORMATS = {
+    "parquet": preprocess.prepare_panel,
+    "csv": preprocess.prepare_panel_from_csv,
+    "csv-by-header": preprocess.prepare_panel_by_headers,
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -30,29 +38,34 @@ log = logging.getLogger(__name__)
 class _Stage:
     name: str
     inputs: Sequence[str]
-    work: Callable[[], object]
+    work: Callable[..., object]
+    options: Mapping[str, object]
 
-    def is_finished(self, spark: SparkSession, workspace: Workspace) -> bool:
+    def last_entry(self, spark: SparkSession, workspace: Workspace) -> dict:
         journal = self._journal(spark, workspace)
         entries = journal.names("*.json")
-        return bool(entries) and (journal / max(entries)).read_text() == self._finished_entry(spark, workspace)
+        return json.loads((journal / max(entries)).read_text()) if entries else {}
+
+    def is_finished(self, spark: SparkSession, workspace: Workspace) -> bool:
+        return self.last_entry(spark, workspace) == json.loads(self._finished_entry(spark, workspace))
 
     def run(self, spark: SparkSession, workspace: Workspace) -> None:
         journal, finished = self._journal(spark, workspace), self._finished_entry(spark, workspace)
         n_entries = len(journal.names("*.json"))
         log.info("Starting stage %s", self.name)
-        (journal / f"{n_entries:06d}.json").create(json.dumps({"state": "started"}))
-        self.work()
+        (journal / f"{n_entries:06d}.json").create(self._entry(state="started"))
+        self.work(**self.options)
         (journal / f"{n_entries + 1:06d}.json").create(finished)
 
     def _journal(self, spark: SparkSession, workspace: Workspace) -> Location:
         return Location(spark, f"{workspace.journal}/{self.name}")
 
     def _finished_entry(self, spark: SparkSession, workspace: Workspace) -> str:
-        versions = {
-            str(path).removeprefix(f"{workspace.folder}/"): StoredTable(spark, path).version() for path in self.inputs
-        }
-        return json.dumps({"state": "finished", "input_versions": versions})
+        versions = {str(path).removeprefix(f"{workspace.folder}/"): _version(spark, path) for path in self.inputs}
+        return self._entry(state="finished", input_versions=versions)
+
+    def _entry(self, **facts: object) -> str:
+        return json.dumps({**facts, "options": self.options}, default=asdict)
 
 
 def run_stages(
@@ -63,32 +76,29 @@ def run_stages(
     *,
     only: str | None = None,
     fresh: bool = False,
-    from_csv: bool = False,
+    feed_format: str = "parquet",
     strict: bool = False,
+    risk_code_to_date: bool = False,
+    countdown: bool = False,
     budget: SearchBudget = SearchBudget(),
     max_features: int | None = None,
 ) -> list[str]:
     """Run the stages that are not finished, in order, and return their names. A failure stops the run.
 
-    ``fresh`` runs them all again, as is needed when the feeds have changed in place. ``only`` runs one
-    named stage, finished or not, provided that those before it are finished. Preprocessing again, which
-    other feed paths also cause, rebuilds the panel from the feeds alone, without earlier monthly loads.
+    ``fresh`` runs them all again. ``only`` runs one named stage, finished or not, provided that those before it
+    are finished. Preprocessing again, which any change to the feeds' files causes, rebuilds the panel from the
+    feeds alone, without earlier monthly loads.
     """
     if only not in (None, *STAGE_NAMES):
         raise ValueError(f"There is no stage {only}; choose from {', '.join(STAGE_NAMES)}.")
-    prepare = preprocess.prepare_panel_from_csv if from_csv else preprocess.prepare_panel
     feeds, trained = (accounts_path, applications_path), (workspace.model, workspace.holdout)
+    prepare = partial(FEED_FORMATS[feed_format], spark, *feeds, workspace.panel, workspace.quarantine)
+    fit = partial(train.train_and_compare, spark, workspace.features, workspace)
     stages = [
-        _Stage(
-            "preprocess", feeds, lambda: prepare(spark, *feeds, workspace.panel, workspace.quarantine, strict=strict)
-        ),
-        _feature_stage(spark, workspace),
-        _Stage(
-            "train",
-            [workspace.features],
-            lambda: train.train_and_compare(spark, workspace.features, workspace, budget, max_features=max_features),
-        ),
-        _Stage("predict", trained, lambda: predict.predict_and_explain(spark, *trained, workspace.predictions)),
+        _Stage("preprocess", feeds, prepare, {"strict": strict}),
+        _feature_stage(spark, workspace, risk_code_to_date, countdown),
+        _Stage("train", [workspace.features], fit, {"budget": budget, "max_features": max_features}),
+        _Stage("predict", trained, partial(predict.predict_and_explain, spark, *trained, workspace.predictions), {}),
     ]
 
     ran = []
@@ -106,22 +116,33 @@ def load_month(lines: DataFrame, workspace: Workspace) -> None:
     """Merge a delivery into a workspace, leaving its first two stages finished and its model due for training.
 
     Only the delivered clients' features are recomputed, unless the features were already behind the panel.
+    They keep the options with which they were last built.
     """
     spark = lines.sparkSession
 
-    def refresh() -> None:
-        monthly_load.refresh_features(lines, workspace.panel, workspace.features)
-        # A month usually touches most clients, and training reads the table many times.
-        StoredTable(spark, workspace.features).compact()
+    def refresh(risk_code_to_date: bool, countdown: bool) -> None:
+        monthly_load.refresh_features(lines, workspace.panel, workspace.features, risk_code_to_date=risk_code_to_date)
 
-    stage = _feature_stage(spark, workspace)
+    options = _feature_stage(spark, workspace).last_entry(spark, workspace).get("options", {})
+    stage = _feature_stage(spark, workspace, **options)
     if stage.is_finished(spark, workspace):
         stage = replace(stage, work=refresh)
     monthly_load.load_delivery(lines, workspace.panel, workspace.load_quarantine)
     stage.run(spark, workspace)
 
 
-def _feature_stage(spark: SparkSession, workspace: Workspace) -> _Stage:
-    return _Stage(
-        "features", [workspace.panel], lambda: featurize.build_feature_table(spark, workspace.panel, workspace.features)
-    )
+def _feature_stage(
+    spark: SparkSession, workspace: Workspace, risk_code_to_date: bool = False, countdown: bool = False
+) -> _Stage:
+    build = partial(featurize.build_feature_table, spark, workspace.panel, workspace.features)
+    options = {"risk_code_to_date": risk_code_to_date, "countdown": countdown}
+    return _Stage("features", [workspace.panel], build, options)
+
+
+def _version(spark: SparkSession, path: str) -> int:
+    """Return a stored table's version or, for other input, a digest of its files' names, sizes and times."""
+    table = StoredTable(spark, path)
+    if table.exists() or not table.location.exists():
+        return table.version()
+    files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0

@@ -32,3 +32,4 @@ class Workspace:
 
         self.load_quarantine = f"{self.folder}/load_quarantine"
         self.leads = f"{self.folder}/leads"
+        self.prediction_history = f"{self.folder}/prediction_history"

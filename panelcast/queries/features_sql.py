@@ -5,6 +5,7 @@ from panelcast.queries.preparation_sql import (
     DENSE,
     MERGED,
     PANEL_AFTER_LOAD,
+    RISK_CODE_HISTORY,
     calendar_of,
     current_rows,
     each,
@@ -61,6 +62,11 @@ def cells_of(by_measure: str) -> str:
 
 FEATURE_TABLE = f"WITH {MERGED}, {FEATURES} SELECT * FROM labelled"
 
+LEAK_FREE_FEATURE_TABLE = f"""
+SELECT features.* REPLACE (crg_to_date AS crg)
+FROM ({FEATURE_TABLE}) features JOIN ({RISK_CODE_HISTORY}) USING (client_nr, month_start)
+"""
+
 FEATURES_AFTER_LOAD = f"""
 WITH loaded AS ({PANEL_AFTER_LOAD}), panel AS (SELECT * FROM loaded), {FEATURES} SELECT * FROM labelled
 """

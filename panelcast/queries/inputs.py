@@ -11,10 +11,10 @@ from panelcast.operators.features import keep_features, labelled_features
 from panelcast.operators.panel import build_panel
 from panelcast.operators.splits import TimeSplit, time_split
 from panelcast.plans.featurize import build_feature_table
+from panelcast.plans.preprocess import store_panel
 from panelcast.plans.workspace import Workspace
 from panelcast.runtime import materialize, scratch_folder
 from panelcast.sources.schemas import ACCOUNTS, APPLICATIONS
-from panelcast.sources.store import publish
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -36,6 +36,11 @@ def split_features(spark: SparkSession, data_dir: str, features: Sequence[str] |
     return time_split(materialize(rows if features is None else keep_features(rows, features)))
 
 
+def holdout_features(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """Compute some features once, for the holdout months alone. Finding the cutoff needs only keys and labels."""
+    return materialize(keep_features(time_split(read_features(spark, data_dir)).holdout, features))
+
+
 def inputs_of(models: Iterable[TreeEnsemble], *others: str) -> list[str]:
     """Name each feature that one of the models reads, and some others, once."""
     return sorted({*others, *(name for model in models for name in model.feature_names)})
@@ -47,7 +52,7 @@ def new_workspace(spark: SparkSession) -> Workspace:
 
 def workspace_with_panel(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = new_workspace(spark)
-    publish(read_panel(spark, data_dir), workspace.panel)
+    store_panel(read_panel(spark, data_dir), workspace.panel)
     return workspace
 
 

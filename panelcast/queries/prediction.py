@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import APPLICATION_RATE, LABEL, MODEL, MONTH, SCORE
+from panelcast.columns import APPLICATION_RATE, KEYS, LABEL, MODEL, MONTH, SCORE
 from panelcast.functions.scores import sigmoid
 from panelcast.models import ensemble
 from panelcast.models.baseline import BASELINE, RateModel
@@ -15,8 +16,17 @@ from panelcast.models.ensemble import TreeEnsemble
 from panelcast.operators.features import scoring_features
 from panelcast.operators.metrics import classification_metrics
 from panelcast.plans import predict
-from panelcast.queries.inputs import inputs_of, new_workspace, read_features, read_panel, split_features
+from panelcast.plans.production import predict_month
+from panelcast.queries.inputs import (
+    holdout_features,
+    inputs_of,
+    new_workspace,
+    read_features,
+    read_panel,
+    workspace_with_panel,
+)
 from panelcast.sources.model_store import load_catalog_model, load_catalog_models, save_model
+from panelcast.sources.schemas import EXPORT_LINES
 from panelcast.sources.store import publish
 
 # The catalog's name for the model in production, and for models that read the feature table.
@@ -28,11 +38,20 @@ def predict_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the prediction job with the champion on the holdout months, and show the CSV by feature."""
     model, workspace = load_catalog_model(spark, data_dir, CHAMPION), new_workspace(spark)
     save_model(spark, model, workspace.model)
-    publish(split_features(spark, data_dir, model.feature_names).holdout, workspace.holdout)
+    publish(holdout_features(spark, data_dir, model.feature_names), workspace.holdout)
     written = predict.predict_and_explain(spark, workspace.model, workspace.holdout, workspace.predictions)
     return predict.predictions_by_feature(written)
 
 
+def monthly_prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue the champion's predictions before and after the archived deliveries, and show the history by feature."""
+    model, workspace = load_catalog_model(spark, data_dir, CHAMPION), workspace_with_panel(spark, data_dir)
+    run = partial(predict_month, spark, workspace.panel, model, workspace.prediction_history)
+    run()
+    history = run(EXPORT_LINES.read_from(spark, data_dir), workspace.load_quarantine)
+    return history.select(*KEYS, F.inline("inputs"), "base_value", SCORE)
+
+
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole feature table with every saved panel model."""
     models = load_catalog_models(spark, data_dir, feature_set=PANEL_FEATURE_SET)
@@ -42,13 +61,13 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each saved panel model's features by how strongly they move its holdout predictions."""
     models = load_catalog_models(spark, data_dir, feature_set=PANEL_FEATURE_SET)
-    return ensemble.attribution_summary(split_features(spark, data_dir, inputs_of(models)).holdout, models)
+    return ensemble.attribution_summary(holdout_features(spark, data_dir, inputs_of(models)), models)
 
 
 def attribution_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which values of each of the champion's features raise its holdout scores, and which lower them."""
     model = load_catalog_model(spark, data_dir, CHAMPION)
-    return ensemble.attribution_spread(split_features(spark, data_dir, model.feature_names).holdout, model)
+    return ensemble.attribution_spread(holdout_features(spark, data_dir, model.feature_names), model)
 
 
 def next_month_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +79,7 @@ def next_month_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all twelve metrics of every saved panel model and the baseline on the same holdout months."""
     models = load_catalog_models(spark, data_dir, feature_set=PANEL_FEATURE_SET)
-    holdout = split_features(spark, data_dir, inputs_of(models, APPLICATION_RATE)).holdout
+    holdout = holdout_features(spark, data_dir, inputs_of(models, APPLICATION_RATE))
     metrics = classification_metrics(_scores_beside_baseline(holdout, models), [MODEL])
     return metrics.withColumnRenamed("prevalence", "random_score")
 

@@ -1,5 +1,6 @@
 """The batch jobs, from stored inputs to stored outputs. The CSV lines are made up for the tests."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -7,19 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast import cli
-from panelcast.errors import IntegrityError, NotEnoughDataError
+from panelcast.errors import IntegrityError, NotEnoughDataError, SchemaError
+from panelcast.models import ensemble
 from panelcast.models.search import SearchBudget
-from panelcast.operators.features import labelled_features
+from panelcast.operators.features import labelled_features, scoring_features
 from panelcast.operators.metrics import METRICS, ranking_metrics
 from panelcast.operators.splits import time_split
 from panelcast.plans import featurize, preprocess, train
 from panelcast.plans.featurize import build_feature_table
 from panelcast.plans.monthly_load import load_delivery, refresh_features
+from panelcast.plans.production import predict_month
 from panelcast.plans.workspace import Workspace
-from panelcast.queries import evaluation_sql, selection, training
+from panelcast.queries import evaluation_sql, prediction, selection, training
 from panelcast.queries.inputs import read_panel
 from panelcast.sources.files import Location
-from panelcast.sources.model_store import load_feature_list
+from panelcast.sources.model_store import load_catalog_model, load_feature_list
 from panelcast.sources.store import StoredTable, publish, read_table
 from tests import samples
 from tests.support import assert_same_rows, month, physical_plan, rows_of, run_sql
@@ -99,21 +102,25 @@ def test_the_feature_job_refuses_a_month_held_twice(spark, workspace):
     assert not StoredTable(spark, workspace.features).exists()
 
 
-@pytest.mark.parametrize("limit", [None, "_MIN_ROWS_FOR_FOLDERS", "_MAX_MONTH_FOLDERS"])
-def test_features_are_stored_by_month_and_client_in_every_layout(spark, small_dir, workspace, monkeypatch, limit):
-    publish(read_panel(spark, small_dir), workspace.panel)
-    monkeypatch.setattr(featurize, "_MOST_TASK_ROWS", 500)
-    if limit:
-        monkeypatch.setattr(featurize, limit, 1)
+@pytest.mark.parametrize("shape", ["tiny", "many tasks", "stray month"])
+def test_features_have_one_layout_by_month_and_client(spark, small_dir, workspace, monkeypatch, shape):
+    panel = samples.panel(spark) if shape == "tiny" else read_panel(spark, small_dir)
+    if shape == "stray month":
+        stray = {"client_nr": F.lit(-1), "month_start": F.lit(month(1900, 1))}
+        panel = panel.unionByName(panel.limit(1).withColumns(stray))
+    publish(panel, workspace.panel)
+    monkeypatch.setattr(featurize, "_MOST_TASK_ROWS", 700)
+    plans, replace = [], StoredTable.replace
+    monkeypatch.setattr(StoredTable, "replace", lambda to, rows: plans.append(physical_plan(rows)) or replace(to, rows))
     stored = build_feature_table(spark, workspace.panel, workspace.features)
+    assert [plan.count("Exchange") for plan in plans] == [1]
     places = rows_of(stored, "_metadata.file_path", "_metadata.row_index", "month_start", "client_nr")
     assert [place[2:] for place in places] == sorted(place[2:] for place in places)
-    skipped_by = "PartitionFilters" if limit == "_MIN_ROWS_FOR_FOLDERS" else "DataFilters"
-    assert f"{skipped_by}: [isnotnull(month_start" in physical_plan(time_split(stored).holdout)
+    assert "PartitionFilters: [isnotnull(month_start" in physical_plan(time_split(stored).holdout)
 
 
 def test_a_stopped_load_is_completed_by_running_it_again(spark, workspace, monkeypatch):
-    before = publish(samples.panel(spark), workspace.panel)
+    before = preprocess.store_panel(samples.panel(spark), workspace.panel)
     build_feature_table(spark, workspace.panel, workspace.features)
     lines = samples.lines(
         spark,
@@ -141,10 +148,38 @@ def test_a_stopped_load_is_completed_by_running_it_again(spark, workspace, monke
     assert_same_rows(second.drop("change"), first.drop("change"))
 
     rebuilt = labelled_features(first.drop("change")).toArrow()
+    recomputed = set()
+
+    def recording(histories, **options):
+        recomputed.update(rows_of(histories, "client_nr"))
+        return labelled_features(histories, **options)
+
+    monkeypatch.setattr("panelcast.plans.monthly_load.labelled_features", recording)
     for _ in range(2):
         assert_same_rows(refresh_features(lines, workspace.panel, workspace.features), rebuilt)
-    rewritten = spark.read.parquet(StoredTable(spark, workspace.features).live_folders()[-1])
-    assert set(rows_of(rewritten, "client_nr", "crg")) == {(1, 2), (2, 7)}
+    assert recomputed == {(1,), (2,)} and "Join" not in physical_plan(read_table(spark, workspace.features))
+
+
+def test_issued_predictions_outlive_corrections_and_a_repeated_run_changes_nothing(spark, small_dir, workspace):
+    model = load_catalog_model(spark, small_dir, "champion")
+    preprocess.store_panel(samples.panel(spark), workspace.panel)
+    run = partial(predict_month, spark, workspace.panel, model, workspace.prediction_history)
+    first = run()
+    lines = samples.lines(spark, accounts=["1,0,201502,9,9,9,0,0,-50,0,7", "2,0,201504,1,1,1,0,0,0,0,1"])
+    second = run(lines)
+    assert rows_of(second.where("month_start < '2015-04-01'")) == rows_of(first) != []
+    expected = ensemble.score(scoring_features(read_table(spark, workspace.panel)), model)
+    assert rows_of(second.where("month_start = '2015-04-01'"), "score") == rows_of(expected, "score") != []
+    assert rows_of(run(lines)) == rows_of(second)
+    with pytest.raises(SchemaError, match="limit_use"):
+        predict_month(spark, workspace.panel, load_catalog_model(spark, small_dir, "early_signal"), workspace.leads)
+
+
+def test_the_prediction_history_explains_two_months(spark, small_dir):
+    history = prediction.monthly_prediction_run(spark, small_dir).toPandas()
+    rows = history.groupby(["client_nr", "month_start"])
+    assert history.month_start.nunique() == 2 and set(rows.size()) == {16}
+    np.testing.assert_allclose(rows.score.first(), 1 / (1 + np.exp(-rows.attribution.sum() - rows.base_value.first())))
 
 
 def test_holdout_rows_have_no_say_in_the_selection(spark, workspace, planted):
@@ -166,6 +201,15 @@ def test_a_cap_on_the_features_drops_the_near_copy(spark, workspace, planted):
     assert capped.features in (["strong", "weak"], ["echo", "weak"])
 
 
+def test_a_smaller_cap_saves_the_first_picks_of_a_larger_one(spark, workspace, planted):
+    publish(planted, workspace.features)
+    many, two = (train.capped_selection(spark, workspace.features, workspace.feature_list, cap) for cap in (50, 2))
+    assert two.features == many.features[:2] == load_feature_list(spark, workspace.feature_list)
+    assert rows_of(many.relevance.where("candidate"), "pick_nr", "feature") == list(enumerate(many.features, 1))
+    assert two.features[1] == "weak" and two.relevance.where("selected").count() == 2
+    assert two.holdout.columns == ["client_nr", "month_start", *two.features, "label"]
+
+
 def test_selected_features_are_numbered_by_falling_relevance(spark, small_dir):
     table = selection.split_and_select(spark, small_dir).toPandas().sort_values("relevance", ascending=False)
     assert len(table) == 115 and list(table["selected"]) == list(table["relevance"] > table["shadow_bar"])

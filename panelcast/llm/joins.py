@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType
 
@@ -15,6 +15,7 @@ ROWS_PER_SALT = 100_000
 
 # A key outside the heaviest 100,000 holds at most 1 / 100,000 of the rows.
 _HEAVIEST_KEYS = 100_000
+_SCOUTED_ONE_IN = 32
 
 
 def named(name: str) -> Column:
@@ -82,6 +83,23 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, s
     return spread.join(repeated, [*keys, salt], how).drop(salt)
 
 
+def with_contested_key(rows: DataFrame, key: str, value: str, *, spread_by: str) -> DataFrame:
+    """Keep the rows whose key, a long, also occurs with another value. They are shuffled once at most.
+
+    A sample names the heavy keys. It only routes the work: those keys are settled by an aggregate over all their
+    rows, and the others by a window.
+    """
+    scouts = rows.where(F.pmod(F.xxhash64(spread_by), _SCOUTED_ONE_IN) == 0).groupBy(key).count().where("count > 2")
+    heavy = F.broadcast(materialize(scouts.orderBy(F.desc("count"), key).limit(_HEAVIEST_KEYS).select(key)))
+    spans = rows.join(heavy, key, "semi").groupBy(key).agg((F.min(value) != F.max(value)).alias("contested"))
+    in_place = rows.join(F.broadcast(materialize(spans.where("contested").select(key))), key, "semi")
+
+    same_key = Window.partitionBy(key)
+    contested = F.min(value).over(same_key) != F.max(value).over(same_key)
+    shuffled = rows.join(heavy, key, "anti").withColumn("contested", contested).where("contested").drop("contested")
+    return shuffled.unionByName(in_place)
+
+
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """Remove the rows whose key is listed in a one-column table. Rows with a null key stay."""
     name = unused_name("key", rows)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import matrix_to_lists, split_into_lists
 from panelcast.llm.components import connected_components, with_component
-from panelcast.llm.joins import lookup, named, one_row_per_id, without_keys
+from panelcast.llm.joins import lookup, named, one_row_per_id, with_contested_key, without_keys
 from panelcast.llm.superminhash import band_keys, shingle_sets, signatures
 from panelcast.llm.texts import offsets_of, sliced_udf, whole_text
 from panelcast.runtime import materialize
@@ -119,8 +119,7 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     members = sketches.select("id", "size", F.explode("buckets").alias("bucket"))
-    shared = materialize(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return lookup(members, shared, "bucket", "semi", spread_by="id")
+    return with_contested_key(members, "bucket", "id", spread_by="id")
 
 
 def _pivot_links(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -161,8 +160,7 @@ def _with_enough_overlap(members: DataFrame, sets: DataFrame, settings: MinHashS
     """Keep the members that could still link: only shingles that another component has can be shared with it."""
     docs = materialize(members.select("id", "component").distinct())
     shingles = lookup(sets, docs, "id").select("id", "component", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("mixed"))
-    shared = lookup(shingles, materialize(holders.where("mixed").drop("mixed")), "shingle", "semi", spread_by="id")
+    shared = with_contested_key(shingles, "shingle", "component", spread_by="id")
     bounds = materialize(shared.groupBy("id").agg(F.count("*").alias("overlap")))
     hopeful = settings.similar(F.col("overlap"), F.col("size"), F.greatest("least_size", "overlap"))
     return lookup(members, bounds, "id").where(hopeful).select("bucket", "id", "size", "component")

@@ -6,8 +6,8 @@ Both directions are map-only. A task merges each distinct word once and remember
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
-from array import array
 from collections.abc import Callable, Mapping
 from functools import partial
 from heapq import heapify, heappop, heappush
@@ -18,12 +18,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.errors import InputError
 from panelcast.functions.arrays import split_into_lists
-from panelcast.llm.joins import named
+from panelcast.llm.joins import named, unused_name
 from panelcast.llm.texts import sliced_udf, whole_text
 
+ID_BYTES = 4
+
 # The split pattern that a ByteLevel step implies when it has ``use_regex``.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -89,7 +92,7 @@ class BpeTokenizer:
         self._final_ids = [vocabulary[letter + (model.get("end_of_word_suffix") or "")] for letter in alphabet]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.spellings, self.separator = _spellings(vocabulary | self._added, spec["decoder"])
+        self._spellings, self._separator = _spellings(vocabulary | self._added, spec["decoder"])
 
     def encode_word(self, word: str) -> list[int]:
         *inner, final = word.encode()
@@ -100,13 +103,22 @@ class BpeTokenizer:
         packed = []
         for place, part in enumerate(self._added_token.split(text)):
             if place % 2:
-                packed.append(array("i", [self._added[part]]).tobytes())
+                packed.append(_pack([self._added[part]]))
                 continue
             for normalize in self._normalizers:
                 part = normalize(part)
             packed += map(words.__getitem__, self._word.findall(part))
         return b"".join(packed)
 
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        """Concatenate the vocabulary strings of each list of ids."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        pieces = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
+        owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
+        counts = np.bincount(owners[pieces.is_valid().to_numpy(zero_copy_only=False)], minlength=len(lists))
+        joined = pc.binary_join(split_into_lists(pieces.drop_null(), counts), pa.scalar(self._separator))
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
 
 class WordCache(dict):
     """The packed ids of the words that a task has met. It starts afresh when it is full."""
@@ -118,44 +130,47 @@ class WordCache(dict):
         if self._bytes > _CACHE_BYTES:
             self.clear()
             self._bytes = 0
-        self[word] = packed = array("i", self._tokenizer.encode_word(word)).tobytes()
+        self[word] = packed = _pack(self._tokenizer.encode_word(word))
         self._bytes += 128 + len(word) + len(packed)
         return packed
 
 
-def encode(docs: DataFrame, tokenizer: BpeTokenizer, text_column: str = "text") -> DataFrame:
-    """Add ``token_ids`` to every row, replacing a column of that name.
+def encode(
+    docs: DataFrame, tokenizer: BpeTokenizer, text_column: str = "text", *, packed: bool = False, decoded: bool = False
+) -> DataFrame:
+    """Add ``token_ids`` to every row: a list or, if ``packed``, little-endian 32-bit integers as one binary value.
 
-    Whole texts are encoded; nothing is cut, padded or added. A special token's own string becomes its id.
-    A null or empty text gives an empty list. Rows are independent, so repeats and null ids pass through.
+    With ``decoded``, the same pass also adds the ``decoded_text`` of ``decode``. Columns of these names are
+    replaced. Whole texts are encoded; nothing is cut, padded or added. A special token's own string becomes its
+    id. A null or empty text gives no ids. Rows are independent, so repeats and null ids pass through.
     """
     words = WordCache(tokenizer)
+    outputs = {"token_ids": "binary" if packed else "array<int>"} | ({"decoded_text": "string"} if decoded else {})
 
     def kernel(texts: pa.Array) -> pa.Array:
-        packed = [tokenizer.encode_text(text, words) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return split_into_lists(pa.array(ids), np.array([len(row) // ids.itemsize for row in packed], np.int64))
+        rows = [tokenizer.encode_text(text, words) for text in texts.to_pylist()]
+        ids = np.frombuffer(b"".join(rows), "<i4")
+        lists = split_into_lists(pa.array(ids), np.array([len(row) // ID_BYTES for row in rows], np.int64))
+        fields = [pa.array(rows, pa.binary()) if packed else lists]
+        return pa.StructArray.from_arrays([*fields, tokenizer.decode_lists(lists)] if decoded else fields, [*outputs])
 
-    return docs.withColumn("token_ids", sliced_udf(kernel, "array<int>")(whole_text(named(text_column))))
+    result = unused_name("encoded", docs)
+    apply = sliced_udf(kernel, ", ".join(map(" ".join, outputs.items())))
+    encoded = docs.withColumn(result, apply(whole_text(named(text_column))))
+    return encoded.withColumns({name: F.col(result)[name] for name in outputs}).drop(result)
 
 
 def decode(rows: DataFrame, tokenizer: BpeTokenizer, ids_column: str = "token_ids") -> DataFrame:
-    """Add ``decoded_text``, the ids' vocabulary strings in a row, replacing a column of that name.
+    """Add ``decoded_text``, the vocabulary strings of a list of ids in a row, replacing a column of that name.
 
     A file with a byte-level decoder gives back the encoded text. One without a decoder gives the strings as
     they are, with spaces between. Null and unknown ids are skipped, and a null list gives an empty text.
     """
-    spellings, separator = tokenizer.spellings, tokenizer.separator
+    return rows.withColumn("decoded_text", sliced_udf(tokenizer.decode_lists, "string")(named(ids_column)))
 
-    def kernel(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        pieces = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-        owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
-        counts = np.bincount(owners[pieces.is_valid().to_numpy(zero_copy_only=False)], minlength=len(lists))
-        joined = pc.binary_join(split_into_lists(pieces.drop_null(), counts), pa.scalar(separator))
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    return rows.withColumn("decoded_text", sliced_udf(kernel, "string")(named(ids_column)))
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _byte_alphabet() -> list[str]:

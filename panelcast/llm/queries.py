@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import html_extraction, importance_resampling, language_id, stages, url_filter
+from panelcast.llm import bpe, html_extraction, importance_resampling, language_id, url_filter
 from panelcast.llm.addresses import host_of
 from panelcast.llm.decontamination import mark_contaminated
 from panelcast.llm.embedding_dedup import near_duplicate_vectors
-from panelcast.llm.inputs import read_table
+from panelcast.llm.inputs import read_table, word_tokenizer
 from panelcast.llm.joins import lookup
 from panelcast.llm.personal_data import PATTERN_KINDS, sanitize
 from panelcast.llm.sharding import assign_shards
 from panelcast.llm.text_dedup import near_duplicate_classes
-from panelcast.llm.texts import sliced_udf
 from panelcast.llm.url_filter import ALLOW, BLOCK, Rule
 from panelcast.runtime import materialize
 
@@ -98,15 +94,11 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report the token count and SHA-256 digests of both results."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return stages.tokenize(spark, read_table(spark, data_dir, "documents"), data_dir).select(
+    coded = bpe.encode(read_table(spark, data_dir, "documents"), word_tokenizer(), packed=True, decoded=True)
+    return coded.select(
         "doc_id",
-        "n_tokens",
-        sliced_udf(digests, "string")("token_ids").alias("ids_sha256"),
+        F.floor(F.length("token_ids") / bpe.ID_BYTES).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 

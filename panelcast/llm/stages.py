@@ -50,6 +50,5 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Return each row's ``doc_id``, ``n_tokens``, ``token_ids`` and ``decoded_text``. A null text has no tokens."""
-    tokenizer = word_tokenizer()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    coded = bpe.encode(docs.select("doc_id", "text"), word_tokenizer(), decoded=True)
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "decoded_text")

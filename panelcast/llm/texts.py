@@ -46,8 +46,8 @@ def slice_bounds(values: pa.Array) -> Iterator[slice]:
 def sliced_udf(kernel: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
     """Make a column function that feeds a kernel with slices of each Arrow batch."""
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(values[part]) for part in slice_bounds(values)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (kernel(values[part]) for values in batches for part in slice_bounds(values))
 
     # The kernels are deterministic. The mark keeps Catalyst from copying them into filters on their result.
     return F.arrow_udf(apply, return_type).asNondeterministic()

@@ -9,7 +9,6 @@ neither overflows a beam nor is ever listed pair by pair.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -33,7 +33,8 @@ def pattern_spans(text):
 
 
 def test_entity_spans_equal_plain_regular_expressions(spark):
-    pieces = [*"@@.. -+_(7😀é\n", "a", "b.c", "x@y.z", "1.2.3.4", "0255.", "256", "4111 1111 1111 1111", "+1 555 010 0199"]
+    pieces = [*"@@.. -+_(7😀é\n", "a", "b.c", "x@y.z", "1.2.3.4", "0255.", "256"]
+    pieces += ["4111 1111 1111 1111", "+1 555 010 0199"]
     generator = random.Random(0)
     docs = [(n, "".join(generator.choices(pieces, k=n % 25))) for n in range(1_500)]
     sanitized = sanitize(small_table(spark, docs, DOCUMENT))

@@ -30,7 +30,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
     ids = [number for number, in rows_of(docs, "doc_id")]
-    for name, dropped in {"language_id": [20, 21, 22], "near_dedup": [7, 23, 24], "decontamination": [25], "pii": []}.items():
+    dropped_by = {"language_id": [20, 21, 22], "near_dedup": [7, 23, 24], "decontamination": [25], "pii": []}
+    for name, dropped in dropped_by.items():
         for number in dropped:
             ids.remove(number)
         kept = spark.read.parquet(str(tmp_path / "out" / name))

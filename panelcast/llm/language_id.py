@@ -114,25 +114,13 @@ def identify_languages(
     evidence. Whole texts count, and of equally probable languages the model's first is named. Keys may be null
     or repeated, other columns are ignored, and an empty table gives an empty result.
     """
-    size = len(model.languages)
     site = F.nullif(F.regexp_replace(F.lower(host), r"^.*@|:[0-9]*$", ""), F.lit(""))
     code = language_code(declared)
-    evidence = materialize(
-        rows.select(
-            key.alias("key"),
-            F.when(code.isin(*model.languages), code).alias("declared"),
-            F.when(site.contains("."), F.substring_index(site, ".", -1)).alias("suffix"),
-            F.when(site.contains("."), F.substring_index(site, ".", -2)).alias("domain"),
-            site.alias("host"),
-            _text_posterior(model, whole_text(text)).alias("own"),
-        )
-    )
-    levels = ("declared", "suffix", "domain", "host")
-    cells = materialize(evidence.groupBy(*levels).agg(_array_sum("own", size).alias("own")))
-    corpus = F.lit(cells.agg(_array_sum("own", size)).first()[0])
-    for level in levels:
-        sums = cells.where(F.col(level).isNotNull()).groupBy(level).agg(_array_sum("own", size).alias(f"{level}_sums"))
-        evidence = lookup(evidence, materialize(sums), level, "left", spread_by="key")
+    origin = F.struct(F.when(code.isin(*model.languages), code).alias("declared"), site.alias("host"))
+    own = _text_posterior(model, whole_text(text))
+    evidence = materialize(rows.select(key.alias("key"), origin.alias("origin"), own.alias("own")))
+    sums, corpus = _sums_by_origin(evidence, len(model.languages))
+    evidence = lookup(evidence, sums, "origin", spread_by="key")
 
     factors = F.zip_with(_origin_prior(model, corpus), _declaration_likelihood(model, corpus), lambda a, b: a * b)
     fused = evidence.select("key", _normalised(F.zip_with("own", factors, lambda a, b: a * b)).alias("posterior"))
@@ -179,8 +167,19 @@ def _text_posterior(model: TextModel, text: Column) -> Column:
     return sliced_udf(kernel, "array<double>")(text)
 
 
-def _array_sum(name: str, size: int) -> Column:
-    return F.array(*(F.coalesce(F.sum(F.col(name)[place]), F.lit(0.0)) for place in range(size)))
+def _sums_by_origin(evidence: DataFrame, size: int) -> tuple[DataFrame, Column]:
+    """Sum the text posteriors. Return the sums of each origin's four groups, materialized, and the corpus's."""
+    total = F.array(*(F.coalesce(F.sum(F.col("own")[place]), F.lit(0.0)) for place in range(size)))
+    origins = materialize(evidence.groupBy("origin").agg(total.alias("own"))).select("*", "origin.*")
+    for level, n_labels in (("suffix", 1), ("domain", 2)):
+        ending = F.substring_index("host", ".", -n_labels)
+        origins = origins.withColumn(level, F.when(F.col("host").contains("."), ending))
+
+    joined = origins.drop("own")
+    for level in ("declared", "suffix", "domain", "host"):
+        sums = origins.where(F.col(level).isNotNull()).groupBy(level).agg(total.alias(f"{level}_sums"))
+        joined = lookup(joined, materialize(sums), level, "left", spread_by="origin")
+    return materialize(joined.drop("domain", "host")), F.lit(origins.agg(total).first()[0])
 
 
 def _normalised(weights: Column) -> Column:

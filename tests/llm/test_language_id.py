@@ -59,7 +59,7 @@ def test_a_declaration_that_every_page_makes_is_no_evidence(identify):
 def test_odd_rows(identify):
     long = invented_text(20, 0, "de") + " " + invented_text(100_000, 0, "fr")
     rows = [("a", None, "en", "x.de"), ("b", "", "?", ""), ("c", "12 + 3", None, "."), ("d", "совсем другой", "", None)]
-    found = rows_of(identify([*rows, (None, long, None, None), (None, long, None, None)]), "key", "language", "accepted")
+    found = rows_of(identify(rows + [(None, long, None, None)] * 2), "key", "language", "accepted")
     assert found == [(None, "fr", True)] * 2 + [(key, "und", False) for key in "abcd"]
 
 

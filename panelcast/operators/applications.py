@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.columns import APPLICATION_COUNT, APPLICATION_RATE, APPLIED, CALENDAR_MONTH, CLIENT, COUNTDOWN, KEYS, MONTH
+from panelcast.columns import (
+    APPLICATION_COUNT,
+    APPLICATION_RATE,
+    APPLIED,
+    CALENDAR_MONTH,
+    CLIENT,
+    COUNTDOWN,
+    KEYS,
+    MONTH,
+)
 from panelcast.functions.months import months_apart
 from panelcast.operators.statistics import integer_histogram
 from panelcast.operators.temporal import fill_months, history

@@ -50,7 +50,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if spread_by is None:
         return rows.join(table, keys, how)
-    return _salted_join(rows, table, keys, how, spread_by)
+    return salted_join(rows, table, keys, how, spread_by)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
@@ -63,7 +63,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.coalesce(length.cast("long"), F.lit(0)) + 16
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
+    """Do what ``lookup`` does for a table that is not worth measuring: shuffle both sides, salting heavy keys."""
     digest, salts, salt = (unused_name(wish, rows, table) for wish in ("key_digest", "salts", "salt"))
     heavy = materialize(
         rows.groupBy(F.xxhash64(*keys).alias(digest))
@@ -84,20 +85,23 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, s
 
 
 def with_contested_key(rows: DataFrame, key: str, value: str, *, spread_by: str) -> DataFrame:
-    """Keep the rows whose key, a long, also occurs with another value. They are shuffled once at most.
+    """Keep the rows whose key also occurs with another value, both longs, in one shuffle of the rows.
 
-    A sample names the heavy keys. It only routes the work: those keys are settled by an aggregate over all their
-    rows, and the others by a window.
+    A sample names the heavy keys, which only routes the work. Such a key is settled beforehand, from the sample
+    and from all rows with values beyond the sample's, and its rows are salted. A window settles the others.
     """
-    scouts = rows.where(F.pmod(F.xxhash64(spread_by), _SCOUTED_ONE_IN) == 0).groupBy(key).count().where("count > 2")
-    heavy = F.broadcast(materialize(scouts.orderBy(F.desc("count"), key).limit(_HEAVIEST_KEYS).select(key)))
-    spans = rows.join(heavy, key, "semi").groupBy(key).agg((F.min(value) != F.max(value)).alias("contested"))
-    in_place = rows.join(F.broadcast(materialize(spans.where("contested").select(key))), key, "semi")
-
-    same_key = Window.partitionBy(key)
-    contested = F.min(value).over(same_key) != F.max(value).over(same_key)
-    shuffled = rows.join(heavy, key, "anti").withColumn("contested", contested).where("contested").drop("contested")
-    return shuffled.unionByName(in_place)
+    sample = rows.where(F.pmod(F.xxhash64(spread_by), _SCOUTED_ONE_IN) == 0)
+    seen = sample.groupBy(key).agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+    heavy = materialize(seen.where("n > 2").orderBy(F.desc("n"), key).limit(_HEAVIEST_KEYS))
+    verdicts = heavy.selectExpr(key, "low != high AS known")
+    if value != spread_by:  # otherwise any two rows of a key already differ
+        beyond = rows.join(F.broadcast(heavy), key).where(~F.col(value).between(F.col("low"), F.col("high")))
+        verdicts = verdicts.union(beyond.select(key, F.lit(True))).groupBy(key).agg(F.max("known").alias("known"))
+
+    group = Window.partitionBy(key, F.when(F.col("known").isNotNull(), F.col(spread_by)))
+    contested = F.coalesce("known", F.min(value).over(group) != F.max(value).over(group))
+    judged = rows.join(F.broadcast(verdicts), key, "left").withColumn("known", contested)
+    return judged.where("known").drop("known")
 
 
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.joins import named
-from panelcast.llm.texts import mix, run_sums, slice_bounds, sliced_udf, split_words, whole_text
+from panelcast.llm.texts import limit_batch_bytes, mix, run_sums, slice_bounds, sliced_udf, split_words, whole_text
 from panelcast.operators.ordered import sort_and_number
 from panelcast.runtime import materialize
 
@@ -79,6 +79,7 @@ def _bucket_counts(docs: DataFrame, text_column: str, bucket_bits: int) -> np.nd
                     counts += np.bincount(buckets, minlength=len(counts))
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
+    limit_batch_bytes(docs.sparkSession)
     per_task = docs.select(whole_text(named(text_column)).alias("text")).mapInArrow(count, "bucket long, n long")
     totals = per_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), minlength=1 << bucket_bits)

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from panelcast.functions.arrays import matrix_to_lists
 from panelcast.llm.joins import lookup
 from panelcast.llm.spans import let
-from panelcast.llm.texts import fold_case, is_letter, run_sums, slice_bounds, sliced_udf, spaced_bytes, whole_text
+from panelcast.llm.texts import (
+    fold_case,
+    is_letter,
+    limit_batch_bytes,
+    run_sums,
+    slice_bounds,
+    sliced_udf,
+    spaced_bytes,
+    whole_text,
+)
 from panelcast.runtime import materialize
 
 UNDETERMINED = "und"
@@ -86,6 +95,7 @@ def fit_text_model(
     number = F.array_position(F.lit([UNDETERMINED, *sizes]), F.col("language")) - 1
     drawn = F.pmod(F.xxhash64("text"), F.get(F.lit([1, *sizes.values()]), F.col("number"))) < rows_per_language
     sample = labelled.select("text", number.cast("int").alias("number")).where(drawn)
+    limit_batch_bytes(examples.sparkSession)
     cells = sample.mapInArrow(_count_trigrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
 
     counts = np.zeros((len(sizes) + 1, 1 << _BUCKET_BITS), np.float32)

@@ -8,13 +8,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _SLICE_BYTES = 1 << 19
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
@@ -31,6 +32,15 @@ def whole_text(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session names a size of its own.
+
+    A batch is held several times over outside the heap, where Spark's default of 64 MB adds up.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slice_bounds(values: pa.Array) -> Iterator[slice]:
     """Cut a batch of texts or lists into runs of about half a megabyte, which bounds a kernel's memory.
 
@@ -49,6 +59,7 @@ def sliced_udf(kernel: Callable[[pa.Array], pa.Array], return_type: str) -> Call
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (kernel(values[part]) for values in batches for part in slice_bounds(values))
 
+    limit_batch_bytes(SparkSession.active())
     # The kernels are deterministic. The mark keeps Catalyst from copying them into filters on their result.
     return F.arrow_udf(apply, return_type).asNondeterministic()
 

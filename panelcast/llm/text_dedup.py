@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import matrix_to_lists, split_into_lists
 from panelcast.llm.components import connected_components, with_component
-from panelcast.llm.joins import lookup, named, one_row_per_id, with_contested_key, without_keys
+from panelcast.llm.joins import lookup, named, one_row_per_id, salted_join, with_contested_key, without_keys
 from panelcast.llm.superminhash import band_keys, shingle_sets, signatures
 from panelcast.llm.texts import offsets_of, sliced_udf, whole_text
 from panelcast.runtime import materialize
@@ -138,7 +138,7 @@ def _pivot_links(members: DataFrame, sets: DataFrame, settings: MinHashSettings)
     votes = lookup(members, pivots, "bucket", spread_by="id").where(F.col("id") != F.col("pivot"))
     pairs = materialize(votes.groupBy("id").agg(F.mode("pivot", deterministic=True).alias("pivot")))
     pivot_sets = lookup(sets.toDF("pivot", "pivot_shingles"), materialize(pairs.select("pivot").distinct()), "pivot")
-    both = lookup(lookup(sets, pairs, "id"), pivot_sets, "pivot", spread_by="id")
+    both = salted_join(lookup(sets, pairs, "id"), pivot_sets, ["pivot"], "inner", spread_by="id")
     return both.where(confirmed("shingles", "pivot_shingles")).select("id", "pivot")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import struct
 import unicodedata
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -27,41 +27,54 @@ from panelcast.llm.texts import sliced_udf, whole_text
 
 ID_BYTES = 4
 
-# The split pattern that a ByteLevel step implies when it has ``use_regex``.
+# The two supported split patterns: that of a ByteLevel step with ``use_regex``, and one that drops white space.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPACELESS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 # The bytes that a byte-level vocabulary writes as themselves. The others take the characters from U+0100 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _MAX_FILE_BYTES = 64 << 20
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 96 << 20
 _GONE = -1
 
 
-def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply merges, given as ``(left, right) -> (rank, merged)``, by rank and then from the left.
-
-    The symbols form a doubly linked list, and a priority queue holds the merges of neighbours. An entry whose
-    symbols have changed since is skipped when it comes up, so a word of n bytes takes O(n log n) steps.
-    """
-    merge_of = merges.get
-    queue = [(merge, place) for place, pair in enumerate(zip(symbols, symbols[1:])) if (merge := merge_of(pair))]
-    heapify(queue)
-    symbols = [*symbols, _GONE]  # the neighbour of both ends
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-    while queue:
-        merge, place = heappop(queue)
-        absorbed = after[place]
-        if merge_of((symbols[place], symbols[absorbed])) != merge:
-            continue
-        merged, left, right = merge[1], before[place], after[absorbed]
-        symbols[place], symbols[absorbed] = merged, _GONE
-        after[place], before[right] = right, place
-        if merge := merge_of((symbols[left], merged)):
-            heappush(queue, (merge, left))
-        if merge := merge_of((merged, symbols[right])):
-            heappush(queue, (merge, place))
-    return [symbol for symbol in symbols if symbol != _GONE]
+class Merges:
+    """A tokenizer's merges, given in order of rank as ``(left, right, merged)`` ids."""
+
+    def __init__(self, merges: Sequence[tuple[int, int, int]], n_ids: int):
+        self._results = [merged for _, _, merged in merges]
+        # By left id, then right id. The extra last entry is that of ``_GONE``, which merges with nothing.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(n_ids + 1)]
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank
+
+    def apply(self, word: list[int]) -> list[int]:
+        """Merge a word's symbols by rank, and among equals from the left.
+
+        The symbols form a doubly linked list, and a priority queue holds ``rank * size + place`` for neighbours
+        that can merge. An entry whose symbols have changed since is skipped when it comes up, so n symbols take
+        O(n log n) steps.
+        """
+        ranks, size = self._ranks, len(word)
+        symbols = [*word, _GONE]  # the neighbour of both ends
+        before, after = [*range(-1, size)], [*range(1, size + 1)]
+        queue = [ranks[a][b] * size + place for place, a in enumerate(word) if (b := symbols[place + 1]) in ranks[a]]
+        heapify(queue)
+        while queue:
+            rank, place = divmod(heappop(queue), size)
+            absorbed = after[place]
+            if ranks[symbols[place]].get(symbols[absorbed]) != rank:
+                continue
+            merged, left, right = self._results[rank], before[place], after[absorbed]
+            symbols[place], symbols[absorbed] = merged, _GONE
+            after[place], before[right] = right, place
+            if (rank := ranks[symbols[left]].get(merged)) is not None:
+                heappush(queue, rank * size + left)
+            if (rank := ranks[merged].get(symbols[right])) is not None:
+                heappush(queue, rank * size + place)
+        return [symbol for symbol in symbols if symbol != _GONE]
 
 
 class BpeTokenizer:
@@ -81,8 +94,10 @@ class BpeTokenizer:
         for token in added:
             _refuse_options(token, "single_word", "lstrip", "rstrip", "normalized")
 
-        self._normalizers = [_normalizer(step) for step in _steps(spec["normalizer"], "normalizers")]
         self._word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
+        self._spaceless = self._word.pattern == _SPACELESS_PATTERN
+        steps = _steps(spec["normalizer"], "normalizers")
+        self._normalizers = [_normalizer(step) for step in steps if not (self._spaceless and step == _SQUEEZE_SPACES)]
         self._added = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_token = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
@@ -91,15 +106,19 @@ class BpeTokenizer:
         self._inner_ids = [vocabulary[letter] for letter in alphabet]
         self._final_ids = [vocabulary[letter + (model.get("end_of_word_suffix") or "")] for letter in alphabet]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
+        self._merges = Merges(merges, max(vocabulary.values()) + 1)
         self._spellings, self._separator = _spellings(vocabulary | self._added, spec["decoder"])
 
-    def encode_word(self, word: str) -> list[int]:
-        *inner, final = word.encode()
-        return merge_symbols([*map(self._inner_ids.__getitem__, inner), self._final_ids[final]], self._merges)
+    def encode_piece(self, piece: bytes, known: Mapping[bytes, bytes]) -> bytes:
+        """Return the packed ids of a word, or of a few words that touch, such as one and its full stop."""
+        words = [piece] if piece.isalpha() else list(map(str.encode, self._word.findall(piece.decode())))
+        if words != [piece]:
+            return b"".join(map(known.__getitem__, words))
+        return _pack(self._merges.apply([*map(self._inner_ids.__getitem__, piece[:-1]), self._final_ids[piece[-1]]]))
 
-    def encode_text(self, text: str, words: Mapping[str, bytes]) -> bytes:
-        """Return a text's ids as packed 32-bit integers, taking those of each word from ``words``."""
+    def encode_text(self, text: str, known: Mapping[bytes, bytes]) -> bytes:
+        """Return a text's ids as packed 32-bit integers, taking those of each piece from a ``WordCache``."""
         packed = []
         for place, part in enumerate(self._added_token.split(text)):
             if place % 2:
@@ -107,7 +126,9 @@ class BpeTokenizer:
                 continue
             for normalize in self._normalizers:
                 part = normalize(part)
-            packed += map(words.__getitem__, self._word.findall(part))
+            # Where white space only separates, cutting there is much faster than the pattern.
+            pieces = part.encode().split() if self._spaceless else map(str.encode, self._word.findall(part))
+            packed += map(known.__getitem__, pieces)
         return b"".join(packed)
 
     def decode_lists(self, lists: pa.Array) -> pa.Array:
@@ -126,12 +147,12 @@ class WordCache(dict):
     def __init__(self, tokenizer: BpeTokenizer):
         self._tokenizer, self._bytes = tokenizer, 0
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, piece: bytes) -> bytes:
         if self._bytes > _CACHE_BYTES:
             self.clear()
             self._bytes = 0
-        self[word] = packed = _pack(self._tokenizer.encode_word(word))
-        self._bytes += 128 + len(word) + len(packed)
+        self[piece] = packed = self._tokenizer.encode_piece(piece, self)
+        self._bytes += 128 + len(piece) + len(packed)
         return packed
 
 
@@ -210,7 +231,7 @@ def _word_pattern(steps: list[dict]) -> str:
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
+        ] if pattern == _SPACELESS_PATTERN:
             return pattern
     raise InputError(f"The tokenizer's pre-tokenizer {steps} is not supported.")
 

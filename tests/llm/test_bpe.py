@@ -25,8 +25,8 @@ def tokenizers(request):
 
 
 def test_merges_go_by_rank_then_from_the_left_and_stale_ones_are_skipped():
-    merges = {(2, 3): (0, 10), (1, 2): (1, 11), (1, 10): (2, 12), (4, 4): (3, 13)}
-    assert bpe.merge_symbols([1, 2, 3, 1, 2, 4, 4, 4], merges) == [12, 11, 13, 4]
+    merges = bpe.Merges([(2, 3, 10), (1, 2, 11), (1, 10, 12), (4, 4, 13)], n_ids=14)
+    assert merges.apply([1, 2, 3, 1, 2, 4, 4, 4]) == [12, 11, 13, 4]
 
 
 @settings(max_examples=400, deadline=None)

@@ -1,5 +1,6 @@
 """The batch jobs, from stored inputs to stored outputs. The CSV lines are made up for the tests."""
 
+import re
 from functools import partial
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from panelcast.models import ensemble
 from panelcast.models.search import SearchBudget
 from panelcast.operators.features import labelled_features, scoring_features
 from panelcast.operators.metrics import METRICS, ranking_metrics
+from panelcast.operators.panel import changed_rows
 from panelcast.operators.splits import time_split
 from panelcast.plans import featurize, preprocess, train
 from panelcast.plans.featurize import build_feature_table
@@ -160,6 +162,21 @@ def test_a_stopped_load_is_completed_by_running_it_again(spark, workspace, monke
     assert recomputed == {(1,), (2,)} and "Join" not in physical_plan(read_table(spark, workspace.features))
 
 
+def test_a_load_looks_up_only_the_delivered_months(spark, workspace, monkeypatch):
+    preprocess.store_panel(samples.panel(spark), workspace.panel)
+    plans = []
+
+    def recording(stored, changes):
+        plans.append(physical_plan(stored))
+        return changed_rows(stored, changes)
+
+    monkeypatch.setattr("panelcast.plans.monthly_load.changed_rows", recording)
+    for delivered in (["1,1,201402,1,1"], []):
+        merged = load_delivery(samples.lines(spark, applications=delivered), workspace.panel, workspace.load_quarantine)
+        assert merged.count() == samples.panel(spark).count()
+    assert re.search(r"PartitionFilters: \[[^]]*= 2014-02-01", plans[0])
+
+
 def test_issued_predictions_outlive_corrections_and_a_repeated_run_changes_nothing(spark, small_dir, workspace):
     model = load_catalog_model(spark, small_dir, "champion")
     preprocess.store_panel(samples.panel(spark), workspace.panel)

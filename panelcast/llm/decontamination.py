@@ -1,7 +1,7 @@
 """Benchmark decontamination: find the documents that hold a test item, word for word or lightly edited.
 
 Item-sized windows of every document are hashed through the CGK embedding (see ``edit_embedding``), and each
-collision is verified by exact edit distance. The scan is map-only; only the findings are shuffled.
+collision is verified by exact edit distance. The documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -10,21 +10,22 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from panelcast.llm.edit_embedding import WindowIndex, closest_passage, window_size, word_pairs
-from panelcast.llm.joins import lookup, named, row_key, unused_name, without_keys
+from panelcast.llm.joins import named, unused_name
+from panelcast.llm.spans import let
 from panelcast.llm.texts import Tokens, fold_case, sliced_udf, split_words, whole_text
 from panelcast.runtime import materialize
 
 _INDEX_BYTES_PER_ITEM = 6_000
-_FINDINGS = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("end_word", pa.int64())]))
+_PASSAGES = pa.list_(pa.struct([("edits", pa.int32()), ("item_id", pa.int64()), ("end_word", pa.int64())]))
 
 
 @dataclass(frozen=True)
@@ -49,67 +50,63 @@ def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
     settings: MatchSettings = MatchSettings(),
-    id_column: str = "doc_id",
     text_column: str = "text",
+    output_column: str = "passages",
 ) -> DataFrame:
-    """Return ``(document, item_id, edits, end_word)`` for each row and benchmark item found in its whole text.
+    """Add to every row a list of ``(edits, item_id, end_word)``, one per item in its whole text, closest first.
 
-    ``benchmark`` has ``item_id`` and ``text``. ``document`` is the row's ``row_key``, and ``end_word`` counts
-    the words up to the end of the closest passage, the first among equals. Case, punctuation and spacing do
-    not count. Null or wordless texts and items match nothing; any other item is searched, however short.
-    Ids may be null or repeated, a repeated item counts once, and either table may be empty.
+    ``benchmark`` has ``item_id`` and ``text``. ``end_word`` counts the words up to the end of the item's closest
+    passage, the first among equals. Case, punctuation and spacing do not count. Null or wordless texts and items
+    match nothing; any other item is searched, however short. Items that share an id, or have none, count as one.
+    Rows are independent, so repeats and null ids pass through. Either table may be empty.
     """
-    texts = docs.select(row_key(id_column, text_column).alias("document"), whole_text(named(text_column)).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), whole_text(F.col("text")).alias("text"))
     items = materialize(items.distinct())
     needed = items.agg(F.sum(F.octet_length("text").cast("long") * 4 + _INDEX_BYTES_PER_ITEM)).first()[0] or 1
     n_blocks = math.ceil(needed / settings.index_bytes)
 
-    def scan(block: int) -> DataFrame:
+    def search(block: int) -> Column:
         matcher = _Matcher(items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow(), settings)
-        find = sliced_udf(matcher.find, "array<struct<item_id: long, edits: int, end_word: long>>")
-        return materialize(texts.select("document", find("text").alias("found")).select("document", F.inline("found")))
+        return sliced_udf(matcher.find, from_arrow_type(_PASSAGES).simpleString())(whole_text(named(text_column)))
 
-    return reduce(DataFrame.union, map(scan, range(n_blocks)))
+    found = docs.withColumn(output_column, search(0))
+    for block in range(1, n_blocks):
+        found = materialize(found).withColumn(output_column, F.concat(named(output_column), search(block)))
+    return found.withColumn(output_column, let(F.sort_array(named(output_column)), _first_per_item))
 
 
 def mark_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    settings: MatchSettings = MatchSettings(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings(), text_column: str = "text"
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items``, ``closest_item`` and its ``edits`` to every row.
 
     Of equally close items the smallest id is named; a clean row has 0 items and nulls. Columns of these names
     are replaced. See ``find_benchmark_passages`` for what matches.
     """
-    key, summary = unused_name("document", docs), unused_name("summary", docs)
-    found = find_benchmark_passages(docs, benchmark, settings, id_column, text_column)
-    n_items, closest = F.count_distinct(F.struct("item_id")), F.min(F.struct("edits", "item_id"))
-    figures = F.struct(n_items.alias("n_items"), closest.alias("closest")).alias(summary)
-    summaries = materialize(found.groupBy(F.col("document").alias(key)).agg(figures))
+    passages = unused_name("passages", docs)
     marks = {
-        "contaminated": F.col(summary).isNotNull(),
-        "n_items": F.coalesce(f"{summary}.n_items", F.lit(0)),
-        "closest_item": F.col(f"{summary}.closest.item_id"),
-        "edits": F.col(f"{summary}.closest.edits"),
+        "contaminated": F.size(passages) > 0,
+        "n_items": F.size(passages).cast("long"),
+        "closest_item": F.get(passages, 0)["item_id"],
+        "edits": F.get(passages, 0)["edits"],
     }
-    keyed = docs.withColumn(key, row_key(id_column, text_column))
-    return lookup(keyed, summaries, key, "left").withColumns(marks).drop(key, summary)
+    return find_benchmark_passages(docs, benchmark, settings, text_column, passages).withColumns(marks).drop(passages)
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    settings: MatchSettings = MatchSettings(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings(), text_column: str = "text"
 ) -> DataFrame:
     """Keep the rows in which ``find_benchmark_passages`` finds nothing, with all their columns."""
-    found = find_benchmark_passages(docs, benchmark, settings, id_column, text_column)
-    return without_keys(docs, row_key(id_column, text_column), found.select("document"))
+    passages = unused_name("passages", docs)
+    found = find_benchmark_passages(docs, benchmark, settings, text_column, passages)
+    return found.where(F.size(passages) == 0).drop(passages)
+
+
+def _first_per_item(passages: Column) -> Column:
+    def is_first(passage: Column, place: Column) -> Column:
+        return ~F.exists(F.slice(passages, 1, place), lambda earlier: earlier["item_id"].eqNullSafe(passage["item_id"]))
+
+    return F.filter(passages, is_first)
 
 
 class _Item(NamedTuple):
@@ -139,9 +136,9 @@ class _Matcher:
         for text, item, start, stop in self._stretches(tokens):
             edits, end = closest_passage(item.words, tokens.hashes[start:stop])
             if edits <= item.max_edits:
-                finding = (edits, start + end - int(tokens.offsets[text]))
+                finding = (edits, item.id, start + end - int(tokens.offsets[text]))
                 closest[text][item.id] = min(finding, closest[text].get(item.id, finding))
-        return pa.array([[(item, *finding) for item, finding in found.items()] for found in closest], _FINDINGS)
+        return pa.array([list(found.values()) for found in closest], _PASSAGES)
 
     def _stretches(self, tokens: Tokens) -> Iterator[tuple[int, _Item, int, int]]:
         """Widen the colliding windows to stretches that hold any match around them, and merge those that touch."""

@@ -53,7 +53,7 @@ def test_findings_are_exact_and_reach_the_target_recall(spark):
     benchmark = small_table(spark, enumerate(map(" ".join, items)), BENCHMARK)
     in_blocks = MatchSettings(index_bytes=120_000)
     passages = find_benchmark_passages(small_table(spark, docs, DOCUMENT), benchmark, in_blocks)
-    found = {(doc, item): edits for doc, item, edits in rows_of(passages, "document.id", "item_id", "edits")}
+    found = {(row.doc_id, passage.item_id): passage.edits for row in passages.collect() for passage in row.passages}
     assert found.items() <= expected.items() and 0.98 * len(expected) <= len(found) < len(docs)
     assert all(pair in found for pair, edits in expected.items() if edits == 0)
 
@@ -73,7 +73,7 @@ def test_odd_rows_and_items(spark):
         (7, "qq"),
         (None, other),
     ]
-    table = small_table(spark, docs, DOCUMENT).withColumns({"document": F.lit(0), "edits": F.lit("old")})
+    table = small_table(spark, docs, DOCUMENT).withColumns({"passages": F.lit(0), "edits": F.lit("old")})
     marked = mark_contaminated(table, small_table(spark, benchmark, BENCHMARK))
     assert marked.count() == len(docs)
     assert rows_of(marked.where("contaminated"), "doc_id", "n_items", "closest_item", "edits") == [

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from panelcast.llm import queries, queries_sql
+from panelcast.llm import joins, queries, queries_sql
 from panelcast.llm.inputs import COLUMNS
 from tests.llm.test_personal_data import KINDS, pattern_spans
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -18,17 +18,14 @@ STATEMENTS = {
     queries.embedding_duplicates: queries_sql.EMBEDDING_DUPLICATES,
     queries.text_duplicates: queries_sql.TEXT_DUPLICATES,
 }
-QUERIES = [
+JOINING = [
     *STATEMENTS,
-    queries.page_texts,
     queries.personal_data_spans,
     queries.quality_sample,
     queries.url_verdicts,
     queries.page_languages,
-    queries.token_digests,
-    queries.benchmark_leaks,
-    queries.shard_layout,
 ]
+QUERIES = [*JOINING, queries.page_texts, queries.token_digests, queries.benchmark_leaks, queries.shard_layout]
 
 
 def sha256(content):
@@ -52,6 +49,14 @@ def test_empty_tables_give_an_empty_result(spark, small_dir, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", JOINING, ids=lambda query: query.__name__)
+def test_the_joins_of_a_large_corpus_give_the_same_rows(spark, medium_dir, monkeypatch, query):
+    expected = query(spark, medium_dir).toArrow()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    assert_same_rows(query(spark, medium_dir), expected)
+
+
 def test_page_texts_are_the_marked_articles(spark, medium_dir):
     pages = column_by_id(medium_dir, "pages", "html")
     articles = {number: re.search("<article>(.*)</article>", page, re.DOTALL)[1] for number, page in pages.items()}

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.addresses import ascii_lower, host_of, path_of
-from panelcast.llm.joins import lookup, named
-from panelcast.runtime import materialize
+from panelcast.llm.joins import ROWS_PER_SALT, lookup, named
+from panelcast.runtime import materialize, parallelism
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -94,7 +94,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, settings: PropagationSetting
     """
     seeds = seeds.select(ascii_lower(F.col("host")).alias("host"), "trusted").dropna()
     seeds = materialize(seeds.groupBy("host").agg(F.bool_and("trusted").alias("trusted")))
-    scores = _propagate(_transitions(links), seeds, settings).groupBy("host")
+    scores = _propagate(links, seeds, settings).groupBy("host")
     scores = scores.agg(F.expr("sum(if(trusted, score, 0)) AS trust"), F.expr("sum(if(trusted, 0, score)) AS distrust"))
     distrusted = (F.col("distrust") >= settings.min_distrust) & (F.col("distrust") > F.col("trust"))
     blocked = F.coalesce(~F.col("trusted"), distrusted).alias("blocked")
@@ -113,22 +113,36 @@ def judge_urls(ruled: DataFrame, scores: DataFrame) -> DataFrame:
     return judged.select(*map(named, ruled.columns), "trust", "distrust")
 
 
-def _transitions(links: DataFrame) -> DataFrame:
-    """Return the share of its score that each host hands to each receiver: trust forwards, distrust backwards."""
+def _routes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the routes of trust (along links) and distrust (against them), and how many leave each host.
+
+    The routes of a hub are dealt into several ``bundle``s, so that no task gets all of them.
+    """
     links = materialize(links.select("source", "target").dropna())
     forwards = links.select(F.lit(True).alias("trusted"), F.col("source").alias("host"), F.col("target").alias("to"))
-    both = forwards.union(links.select(F.lit(False), "target", "source"))
-    shares = materialize(both.groupBy("trusted", "host").agg((1 / F.count("*")).alias("share")))
-    return materialize(lookup(both, shares, ["trusted", "host"], spread_by="to"))
+    routes = forwards.union(links.select(F.lit(False), "target", "source"))
+    degrees = routes.groupBy("trusted", "host").agg(F.count("*").alias("degree"))
+    degrees = materialize(degrees.withColumn("n_bundles", F.ceil(F.col("degree") / ROWS_PER_SALT)))
+    sized = lookup(routes, degrees, ["trusted", "host"], spread_by="to")
+    return materialize(sized.select(*routes.columns, F.pmod(F.xxhash64("to"), "n_bundles").alias("bundle"))), degrees
+
 
+def _propagate(links: DataFrame, seeds: DataFrame, settings: PropagationSettings) -> DataFrame:
+    """Sum the PageRank series. The routes are partitioned once, and a step moves only what arrived in the last."""
+    routes, degrees = _routes(links)
+    by_bundle = ["trusted", "host", "bundle"]
+    routes = routes.repartition(parallelism(links.sparkSession), *by_bundle).sortWithinPartitions(by_bundle).persist()
+    every_bundle = F.explode(F.sequence(F.lit(0), F.col("n_bundles") - 1)).alias("bundle")
+    share = (settings.damping * F.col("arrived") / F.col("degree")).alias("share")
 
-def _propagate(transitions: DataFrame, seeds: DataFrame, settings: PropagationSettings) -> DataFrame:
-    """Sum the PageRank series. A step moves only what arrived in the step before."""
     state = seeds.select("trusted", "host", F.lit(1.0).alias("score"), F.lit(1.0).alias("arrived"))
-    while (state.agg(F.max("arrived")).first()[0] or 0) > settings.tolerance:
-        moving = lookup(transitions, state.where("arrived > 0").drop("score"), ["trusted", "host"], spread_by="to")
-        handed = settings.damping * F.col("share") * F.col("arrived")
-        steps = state.withColumn("arrived", F.lit(0.0)).union(moving.select("trusted", "to", handed, handed))
-        sums = (F.sum(name).alias(name) for name in ("score", "arrived"))
-        state = materialize(steps.groupBy("trusted", "host").agg(*sums))
+    try:
+        while (state.agg(F.max("arrived")).first()[0] or 0) > settings.tolerance:
+            senders = state.where("arrived > 0").join(degrees, ["trusted", "host"])
+            handed = routes.join(senders.select("trusted", "host", every_bundle, share), by_bundle)
+            steps = state.withColumn("arrived", F.lit(0.0)).union(handed.select("trusted", "to", "share", "share"))
+            sums = (F.sum(name).alias(name) for name in ("score", "arrived"))
+            state = materialize(steps.groupBy("trusted", "host").agg(*sums))
+    finally:
+        routes.unpersist()
     return state

@@ -28,7 +28,8 @@ def test_the_longest_fitting_rule_wins(spark):
     assert rows_of(url_filter.apply_rules(pages, URL_RULES)) == [(n, *row) for n, row in enumerate(expected.values())]
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+def test_scores_solve_the_pagerank_equations_with_a_hub_split_into_bundles(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "ROWS_PER_SALT", 5)
     linked = (np.random.default_rng(0).random((25, 25)) < 0.1) & ~np.eye(25, dtype=bool)
     linked[1:, 0] = True
     links = small_table(spark, np.argwhere(linked).astype(str).tolist(), "source string, target string")

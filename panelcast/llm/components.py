@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.joins import lookup
-from panelcast.runtime import materialize
+from panelcast.runtime import materialize, scratch_folder
+from panelcast.sources.store import publish
+
+# A checkpoint keeps Catalyst's size estimate, which every sweep squares. A written table starts it afresh.
+_SWEEPS_PER_TABLE = 4
 
 
 def union_find(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -37,13 +42,16 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     stars = materialize(links.toDF("node", "component"))
     n_tasks = max(math.ceil(stars.count() / links_per_task), 1)
     stars = stars.repartition(n_tasks)
-    while True:
+    for sweep in count(1):
         stars = materialize(stars.mapInArrow(_to_stars, "node long, component long"))
         moves = materialize(_unsettled(stars))
         if moves.isEmpty():
             return stars
         moved = lookup(stars, moves, "component", "left", spread_by="node")
-        stars = moved.select("node", F.coalesce("parent", "component").alias("component")).repartition(n_tasks, "node")
+        stars = moved.select("node", F.coalesce("parent", "component").alias("component"))
+        if sweep % _SWEEPS_PER_TABLE == 0:
+            stars = publish(stars, scratch_folder(links.sparkSession, "components"))
+        stars = stars.repartition(n_tasks, "node")
 
 
 def with_component(rows: DataFrame, node_column: str, components: DataFrame, spread_by: str | None = None) -> DataFrame:

@@ -11,17 +11,19 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.joins import named
-from panelcast.llm.markup import FURNITURE, Token, plain_text, tokenize
+from panelcast.llm.markup import FURNITURE, Token, enclosing, plain_text, tokenize
 from panelcast.llm.texts import sliced_udf, whole_text
 
-# A kind of token: its zone, its role, and its element's name if it is a tag. The zone is "inside" or "outside"
-# on pages that mark their articles, and "unmarked" on the others.
+# A kind of token: its zone, its role, and its element's name if it is a tag. The zone is "outside" beyond the
+# element that holds the page's story. Within that, it is "inside" or "outside" an article on pages that mark their
+# articles, and "unmarked" on the others.
 Kind = tuple[str, str, str]
 
 # What is assumed of each role before any label is seen: the chance of being content for a word, and for a tag.
@@ -36,6 +38,7 @@ _PRIOR_CHANCES = {
 }
 _PRIOR_TOKENS = 20
 _LEAST_CHANCE = 1e-4
+_PARAGRAPH_WORDS = 10
 
 
 @dataclass(frozen=True)
@@ -96,8 +99,9 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html_column: str
 def main_text(page: str, weights: TokenWeights) -> str:
     """Return the text of one page's best region."""
     tokens = tokenize(page)
-    marked = bool(_words_per_article(tokens))
-    scores = (weights.of(_kind(token, marked)) * (1 if token.tag else token.n_words) for token in tokens)
+    kinds = _kinds(tokens, marked=bool(_words_per_article(tokens)))
+    weight_of = {kind: weights.of(kind) for kind in set(kinds)}
+    scores = (weight_of[kind] * (1 if token.tag else token.n_words) for token, kind in zip(tokens, kinds))
     return plain_text(tokens[best_region(scores)])
 
 
@@ -113,8 +117,41 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
-def _kind(token: Token, marked: bool) -> Kind:
-    zone = "unmarked" if not marked else "inside" if token.article else "outside"
+def _story(tokens: list[Token]) -> range:
+    """Find the smallest element that holds the headline and a body of text, and is not just a part of an article.
+
+    A body is the page's wordiest container, or two paragraphs that together have half as many words. Unless
+    exactly one headline is followed by a paragraph, the story may lie anywhere.
+    """
+    whole = range(len(tokens))
+    prose = [token.n_words if token.role == "prose" else 0 for token in tokens]
+    words, paragraphs = [0, *accumulate(prose)], [0, *accumulate(n >= _PARAGRAPH_WORDS for n in prose)]
+    tags = [place for place, token in enumerate(tokens) if token.tag == "h1" and token.role == "prose"]
+    after_end_tags = list(pairwise([*tags, len(tokens)]))[1::2]
+    headlines = [place for place, until in after_end_tags if paragraphs[until] > paragraphs[place]]
+    if len(headlines) != 1:
+        return whole
+
+    per_box = Counter()
+    for token, n_words in zip(tokens, prose):
+        per_box[token.box] += n_words
+    [(wordiest, most_words)] = per_box.most_common(1)
+    elements = list(enclosing(tokens, headlines[0]))
+    nearest_article = next((level for level, (name, _) in enumerate(elements) if name == "article"), 0)
+    for _, content in elements[nearest_article:]:
+        n_paragraphs, n_words = (total[content.stop] - total[headlines[0]] for total in (paragraphs, words))
+        if n_paragraphs and wordiest in content or n_paragraphs >= 2 and 2 * n_words >= most_words:
+            return content
+    return whole
+
+
+def _kinds(tokens: list[Token], marked: bool) -> list[Kind]:
+    story = _story(tokens)
+    return [_kind(token, marked, place in story) for place, token in enumerate(tokens)]
+
+
+def _kind(token: Token, marked: bool, in_story: bool) -> Kind:
+    zone = "outside" if not in_story or marked and not token.article else "inside" if marked else "unmarked"
     # Containers and furniture can have any name. Pooling them bounds the number of kinds.
     return zone, token.role, "*" if token.tag and token.role in ("container", FURNITURE) else token.tag
 
@@ -131,7 +168,7 @@ def _labelled_tokens(tokens: list[Token]) -> Iterator[tuple[Kind, bool]]:
     """Yield the kind of every word and tag, as marked and as unmarked, and whether it counts as content."""
     for article, _ in _words_per_article(tokens).most_common(1):
         places = [i for i, token in enumerate(tokens) if token.article == article]
-        for place, token in enumerate(tokens):
-            content = places[0] <= place <= places[-1] and (bool(token.tag) or token.role != FURNITURE)
-            for marked in (True, False):
-                yield from [(_kind(token, marked), content)] * (1 if token.tag else token.n_words)
+        for marked in (True, False):
+            for place, (token, kind) in enumerate(zip(tokens, _kinds(tokens, marked))):
+                content = places[0] <= place <= places[-1] and (bool(token.tag) or token.role != FURNITURE)
+                yield from [(kind, content)] * (1 if token.tag else token.n_words)

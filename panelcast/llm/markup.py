@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 FURNITURE = "furniture"
@@ -43,6 +44,16 @@ _FURNITURE_LABELS = frozenset(
 )
 # A class name that starts with one of these describes the element's content or state instead.
 _DESCRIBING = ("has-", "with-", "no-", "tag-", "category-")
+_LABEL_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+# Headings, in English, German, French and Spanish, that mark the container which they open as furniture.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:reader )?comments?|responses|replies|leave a (?:comment|reply)"
+    r"|related(?: articles| posts| stories)?|most (?:read|popular)|advertisement"
+    r"|kommentare?|anzeige|commentaires?|publicité|comentarios?|publicidad)[\W\d]*+",
+    re.IGNORECASE,
+)
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 
 # Every branch also accepts the end of the page, so broken markup is read in one pass.
 _MARKUP = re.compile(
@@ -60,37 +71,50 @@ class Place(NamedTuple):
     """What the open elements say about a token.
 
     ``role`` is that of the nearest element that is not inline. ``article`` numbers the innermost article or
-    main element, and is 0 outside all of them.
+    main element, and is 0 outside all of them. ``box`` is where the innermost container or table cell starts.
     """
 
     role: str = "container"
     article: int = 0
+    box: int = 0
 
 
 class Token(NamedTuple):
-    """A tag, with its element's name, or a run of decoded text."""
+    """A tag, with its element's name, or a run of decoded text. An element's content is deeper than its tags."""
 
     tag: str
     text: str
     n_words: int
+    depth: int
     role: str
     article: int
+    box: int
 
 
 def tokenize(page: str) -> list[Token]:
-    """List a page's tags and text runs. Scripts, styles, comments and tags within furniture leave no token."""
-    reader, position = _Reader(), 0
-    for match in _MARKUP.finditer(page):
-        reader.text(page[position : match.start()])
-        position = match.end()
-        if match["closing"]:
-            reader.close(match["name"].lower())
-        elif match["name"]:
-            reader.open(match["name"].lower(), match["attributes"])
-    reader.text(page[position:])
+    """List a page's tags and text runs. Scripts, styles, comments and tags within furniture leave no token.
+
+    Some sites put the whole page into a form, or into an element such as ``content-sidebar-wrap``. If nothing
+    like an article is left, the page is read again with the elements around its last headline as containers.
+    """
+    reader = _Reader().read(page)
+    if not any(token.role == "article" or token.role == "prose" and token.n_words for token in reader.tokens):
+        if wrappers := reader.around_headline():
+            reader = _Reader(wrappers).read(page)
     return reader.tokens
 
 
+def enclosing(tokens: list[Token], place: int) -> Iterator[tuple[str, range]]:
+    """Yield the name and the content of each element around a token, from the inside out."""
+    start, stop = place, place + 1
+    for depth in range(tokens[place].depth, 1, -1):
+        while start and tokens[start - 1].depth >= depth:
+            start -= 1
+        while stop < len(tokens) and tokens[stop].depth >= depth:
+            stop += 1
+        yield tokens[start - 1].tag if start else "", range(start, stop)
+
+
 def plain_text(tokens: list[Token]) -> str:
     """Join the text outside furniture. Blocks are set apart, and all white space becomes single spaces."""
     pieces = []
@@ -102,67 +126,115 @@ def plain_text(tokens: list[Token]) -> str:
     return " ".join("".join(pieces).split())
 
 
+class _Element(NamedTuple):
+    name: str
+    role: str
+    inside: Place
+    number: int
+
+
 class _Reader:
-    """Follows which elements are open, forgiving missing and stray end tags."""
+    """Follows which elements are open, forgiving missing and stray end tags.
 
-    def __init__(self) -> None:
-        self.tokens: list[Token] = []
-        self._open = [("", "container", Place())]
-        self._n_open, self._n_articles = Counter(), 0
+    Elements are numbered as they open. ``wrappers`` are those that only look like furniture.
+    """
 
-    def text(self, source: str) -> None:
+    def __init__(self, wrappers: Container[int] = ()) -> None:
+        self.tokens: list[Token] = []
+        self._wrappers, self._parents, self._headline = wrappers, [0], 0
+        self._open = [_Element("", "container", Place(), 0)]
+        self._n_open = Counter()
+
+    def read(self, page: str) -> _Reader:
+        position = 0
+        for match in _MARKUP.finditer(page):
+            self._text(page[position : match.start()])
+            position = match.end()
+            if match["closing"]:
+                self._end(match["name"].lower())
+            elif match["name"]:
+                self._start(match["name"].lower(), match["attributes"])
+        self._text(page[position:])
+        return self
+
+    def around_headline(self) -> set[int]:
+        numbers, number = set(), self._headline
+        while number := self._parents[number]:
+            numbers.add(number)
+        return numbers
+
+    def _text(self, source: str) -> None:
         if source:
-            decoded = html.unescape(_OVERLONG_REFERENCE.sub("�", source))
-            self.tokens.append(Token("", decoded, len(decoded.split()), *self._open[-1][2]))
-
-    def open(self, name: str, attributes: str) -> None:
-        while name in _ENDED_BY.get(self._open[-1][0], ()):
+            decoded = html.unescape(_OVERLONG_REFERENCE.sub("�", source)) if "&" in source else source
+            if self._open[-1].name in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(decoded):
+                self._give_up_container()
+            self.tokens.append(Token("", decoded, len(decoded.split()), len(self._open), *self._open[-1].inside))
+
+    def _give_up_container(self) -> None:
+        """Make furniture of the container around the open heading, if no word comes before that heading."""
+        name, _, inside, _ = self._open[-2]
+        earlier = (self.tokens[place].n_words for place in reversed(range(inside.box, len(self.tokens))))
+        if name in ("div", "section") and inside.role != FURNITURE and not any(earlier):
+            self._open[-2:] = [element._replace(inside=inside._replace(role=FURNITURE)) for element in self._open[-2:]]
+
+    def _start(self, name: str, attributes: str) -> None:
+        while name in _ENDED_BY.get(self._open[-1].name, ()):
             self._pop()
-        outer = self._open[-1][2]
-        role = self._role(name, attributes, outer)
-        if outer.role != FURNITURE or role != FURNITURE:
-            self.tokens.append(Token(name, "", 0, role, outer.article))
+        outer, number = self._open[-1].inside, len(self._parents)
+        self._parents.append(self._open[-1].number)
+        role = self._role(name, attributes, outer, number in self._wrappers)
+        self._tag(name, role)
         if name in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
+        if name == "h1":
+            self._headline = number
         if role == "article":
-            self._n_articles += 1
-            inner = Place(article=self._n_articles)
+            inside = Place("container", number, len(self.tokens))
+        elif role == "container" or name == "td":
+            inside = Place(role, outer.article, len(self.tokens))
         else:
-            inner = outer if role == "inline" else Place(role, outer.article)
-        self._open.append((name, role, inner))
+            inside = outer if role == "inline" else Place(role, outer.article, outer.box)
+        self._open.append(_Element(name, role, inside, number))
         self._n_open[name] += 1
 
-    def close(self, name: str) -> None:
+    def _end(self, name: str) -> None:
         if self._n_open[name]:
             while self._pop() != name:
                 pass
         elif name in ("p", "br"):
-            self.text(" ")
+            self._text(" ")
 
     def _pop(self) -> str:
-        name, role, _ = self._open.pop()
-        self._n_open[name] -= 1
-        outer = self._open[-1][2]
+        element = self._open.pop()
+        self._n_open[element.name] -= 1
+        self._tag(element.name, element.role)
+        return element.name
+
+    def _tag(self, name: str, role: str) -> None:
+        outer = self._open[-1].inside
         if outer.role != FURNITURE or role != FURNITURE:
-            self.tokens.append(Token(name, "", 0, role, outer.article))
-        return name
+            self.tokens.append(Token(name, "", 0, len(self._open), role, outer.article, outer.box))
 
     @staticmethod
-    def _role(name: str, attributes: str, outer: Place) -> str:
+    def _role(name: str, attributes: str, outer: Place, is_wrapper: bool) -> str:
         if name in ("html", "body", "main"):
             return ROLE_OF.get(name, "container")
-        if outer.role == FURNITURE or attributes and _marks_furniture(attributes, outer):
+        if outer.role == FURNITURE or attributes and _marks_furniture(name, attributes, outer, is_wrapper):
             return FURNITURE
-        return "container" if name == "header" and outer.article else ROLE_OF.get(name, "container")
+        if name == "header" and outer.article or name == "form" and is_wrapper:
+            return "container"
+        return ROLE_OF.get(name, "container")
 
 
-def _marks_furniture(attributes: str, outer: Place) -> bool:
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
+def _marks_furniture(element: str, attributes: str, outer: Place, is_wrapper: bool) -> bool:
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
             return True
-        if name in ("class", "id", "role"):
-            labels = [label for label in value.strip("\"'").split() if not label.startswith(_DESCRIBING)]
-            parts = re.findall("[a-z]+", " ".join(labels))
+        # A subheading's id mostly repeats its words, and says nothing of the layout.
+        if not is_wrapper and (name in ("class", "role") or name == "id" and element not in _SUBHEADINGS):
+            labels = [label for label in value.strip("\"'").split() if not label.lower().startswith(_DESCRIBING)]
+            parts = {part.lower() for label in labels for part in (label, *_LABEL_PART.findall(label))}
             if not _FURNITURE_LABELS.isdisjoint(parts) or "header" in parts and not outer.article:
                 return True
     return False

@@ -39,6 +39,45 @@ LAYOUTS = {
         f"<div class=sidebar><p>{C}</div>",
         f"{A} {B}",
     ),
+    "a form around the whole page": (
+        f"<form><nav>{MENU}</nav><div><h1>Title</h1><p>{A}</p></div><div class=ad><p>{C}</div></form>",
+        f"Title {A}",
+    ),
+    "wrappers named after what else they hold": (
+        f"<div class=content-sidebar-wrap><article class='post comments-open'><header><h1>Title</h1></header>"
+        f"<p>{A}</article><div class=sidebar><p>{C} {C}</div></div>",
+        f"Title {A}",
+    ),
+    "only furniture around an empty article": (
+        f"<div id=header><h1>Site</h1><p>{C}</div><article></article><div id=comments><p>{C}</div>",
+        "",
+    ),
+    "unlabelled prose beside the story": (
+        f"<div><h1>Site</h1></div><div><div><h1>Title</h1><p>{A}<p>{B}</div>"
+        f"<div><div><p>{C} {C} {C}</div><div><p>{C}</div></div></div><div><p>{C}</div>",
+        f"Title {A} {B}",
+    ),
+    "a summary apart from the body": (
+        f"<div><p>{C}</div><div><div><h1>Title</h1><p>{B}</div><div><p>{A}<p>{A}</div></div><div><p>{C}</div>",
+        f"Title {B} {A} {A}",
+    ),
+    "a table as layout": (
+        f"<table><tr><td><p>{C}</p></td><td><h1>Title</h1><p>{A}</p><p>{B}</p></td><td><p>{C}</p></td></tr></table>",
+        f"Title {A} {B}",
+    ),
+    "teasers marked as articles": (
+        f"<main><article><div><h1>Title</h1><p>{A}<p>{A}</div><div><p>{B}</div></article><article><p>{C}</article>",
+        f"Title {A} {A} {B}",
+    ),
+    "a headline for each section": (
+        f"<section><h1>One</h1><p>{A}<p>{A}</section><section><h1>Two</h1><p>{B}</section>",
+        f"One {A} {A} Two {B}",
+    ),
+    "furniture that only its heading names": (
+        f"<article><p>{A}<h2 id=comments>Comments</h2><p>{B}<div> <h3>12 Comments</h3><div><p>{C}</div></div></article>",
+        f"{A} Comments {B}",
+    ),
+    "labels in camel case": (f"<article><p>{A}<div class=inlineAdSlot><p>{C}</div><p>{B}</article>", f"{A} {B}"),
     "no markup": ("1 < 2 and\tso on", "1 < 2 and so on"),
 }
 

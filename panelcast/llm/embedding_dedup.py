@@ -2,8 +2,9 @@
 
 Equal vectors are reduced to one, and the rest are dealt at random into shards of bounded size. Within a shard,
 nodes that the graph joins closely form a *clump*. A search reports only which two clumps meet, and each meeting
-is verified once, as a matrix product that returns counts and a spanning forest. A crowd of near copies thus
-neither overflows a beam nor is ever listed pair by pair.
+is verified once, giving counts and a spanning forest. Cosines to the meeting's centre prove all links within its
+core, and matrix products settle the rest. A crowd of near copies thus neither overflows a beam nor is ever
+listed pair by pair.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from panelcast.llm.joins import lookup, named, one_row_per_id
 from panelcast.runtime import materialize, parallelism
 
 _CELLS_AT_ONCE = 1 << 21
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -224,19 +226,34 @@ def _exact_links(meeting: pa.Table, min_cosine: float) -> pa.Table:
     ids, copies, clumps = (meeting[name].to_numpy() for name in ("id", "copies", "clump"))
     vectors = _scaled(meeting["vector"])
     norms = np.linalg.norm(vectors, axis=1)
-    first, second = np.flatnonzero(clumps == clumps.min()), np.flatnonzero(clumps == clumps.max())
-    partners, roots, others = np.zeros_like(ids), np.arange(len(ids)), vectors[second].T
-    for rows in np.array_split(first, math.ceil(len(first) * len(second) / _CELLS_AT_ONCE)):
-        linked = vectors[rows] @ others / np.outer(norms[rows], norms[second]) >= min_cosine
-        if clumps.min() == clumps.max():
-            linked &= rows[:, None] < second
-        partners[rows] += linked @ copies[second]
-        partners[second] += copies[rows] @ linked
-        left, right = np.nonzero(linked & (roots[rows, None] != roots[second]))
-        roots = union_find(len(ids), roots[rows[left]], roots[second[right]])[roots]
+    first, second, one_clump = clumps == clumps.min(), clumps == clumps.max(), clumps.min() == clumps.max()
+
+    core = _core(vectors / norms[:, None], min_cosine)
+    opposite = np.where(first, copies[core & second].sum(), copies[core & first].sum())
+    partners = core * (opposite - copies * one_clump)
+    roots = np.where(partners > 0, core.argmax(), np.arange(len(ids)))
+
+    for sides in ((first & ~core, second), (~first & ~core, first & core)):
+        rim, columns = map(np.flatnonzero, sides)
+        others, step = vectors[columns].T, _CELLS_AT_ONCE // (len(columns) + 1) + 1
+        for rows in (rim[start : start + step] for start in range(0, len(rim), step)):
+            linked = vectors[rows] @ others / np.outer(norms[rows], norms[columns]) >= min_cosine
+            if one_clump:
+                linked &= core[columns] | (rows[:, None] < columns)
+            partners[rows] += linked @ copies[columns]
+            partners[columns] += copies[rows] @ linked
+            left, right = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+            roots = union_find(len(ids), roots[rows[left]], roots[columns[right]])[roots]
     return pa.table({"id": ids, "partners": partners, "root": ids[roots]}).filter(partners > 0)
 
 
+def _core(units: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Mark the vectors within half the linking angle of their centre. By the triangle inequality, any two link."""
+    centre = np.median(units, axis=0)
+    centre /= np.linalg.norm(centre) or 1
+    return units @ centre > math.cos(math.acos(min_cosine) / 2) + _ROUNDING_MARGIN
+
+
 def _scaled(column: pa.ChunkedArray) -> np.ndarray:
     """Read vectors in double precision, each scaled by a power of two so that no square overflows."""
     vectors = lists_to_matrix(column).astype(np.float64)

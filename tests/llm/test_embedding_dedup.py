@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from panelcast.llm import hnsw
+from panelcast.functions.arrays import matrix_to_lists
+from panelcast.llm import embedding_dedup, hnsw
 from panelcast.llm.embedding_dedup import GraphSettings, audited_beam, near_duplicate_vectors
 from panelcast.runtime import small_table
 from tests.llm.support import smallest_reachable
@@ -50,6 +52,21 @@ def test_links_and_classes_equal_brute_force(spark):
     assert rows_of(found) == [(n, linked[n].sum(), root, n == root) for n, root in roots.items()]
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs():
+    generator = np.random.default_rng(3)
+    spread = np.r_[np.full(200_000, 0.02), np.full(20, 0.33)]
+    vectors = 1 + spread[:, None] * generator.standard_normal((len(spread), 8))
+    ids, copies = np.arange(len(vectors)), generator.integers(1, 4, len(vectors))
+    sampled = np.r_[:20, len(ids) - 20 : len(ids)]
+    close = units(vectors[sampled]) @ units(vectors).T >= 0.95
+    for clumps, sides in ((ids * 0, ids), (ids % 2, ids % 2)):
+        meeting = pa.table({"id": ids, "copies": copies, "clump": clumps, "vector": matrix_to_lists(vectors)})
+        found = embedding_dedup._exact_links(meeting, 0.95)
+        partners = np.bincount(found["id"], found["partners"], len(ids))
+        assert partners[sampled].tolist() == ((close & (sides[sampled, None] != sides)) @ copies).tolist()
+        assert not found["root"].to_numpy()[:200_000].any()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1e200, 1e200]), (21, [1e-200, 1e-200]), (21, [1e-200, 1e-200]), (22, [1.0, 1.0, 0.0]), (23, [5.0])]

@@ -34,8 +34,9 @@ class Rule(NamedTuple):
 class PropagationSettings:
     """Every seed starts with a score of 1, so the figures here mean the same on a graph of any size.
 
-    A host passes on ``damping`` of what it receives, until no host receives more than ``tolerance``. A host that
-    is no seed is blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    A host passes on ``damping`` of what it receives, until no score grows by more than ``tolerance``. For scores
+    above 1 that is a share of the score, so hubs add no steps as the graph grows. A host that is no seed is
+    blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
     """
 
     damping: float = 0.85
@@ -113,36 +114,50 @@ def judge_urls(ruled: DataFrame, scores: DataFrame) -> DataFrame:
     return judged.select(*map(named, ruled.columns), "trust", "distrust")
 
 
-def _routes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the routes of trust (along links) and distrust (against them), and how many leave each host.
+def _numbered_graph(links: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the nodes and routes of one graph in which trust runs along the links and distrust against them.
 
-    The routes of a hub are dealt into several ``bundle``s, so that no task gets all of them.
+    A host has a ``node`` number for each of the two. The routes of a hub are dealt into several ``bundle``s, so
+    that no task gets all of them, and a route knows the degree of the node that it leads ``to``.
     """
     links = materialize(links.select("source", "target").dropna())
-    forwards = links.select(F.lit(True).alias("trusted"), F.col("source").alias("host"), F.col("target").alias("to"))
-    routes = forwards.union(links.select(F.lit(False), "target", "source"))
-    degrees = routes.groupBy("trusted", "host").agg(F.count("*").alias("degree"))
-    degrees = materialize(degrees.withColumn("n_bundles", F.ceil(F.col("degree") / ROWS_PER_SALT)))
-    sized = lookup(routes, degrees, ["trusted", "host"], spread_by="to")
-    return materialize(sized.select(*routes.columns, F.pmod(F.xxhash64("to"), "n_bundles").alias("bundle"))), degrees
+    ends = links.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (host, n_out, n_in)")
+    hosts = ends.union(seeds.selectExpr("host", "0", "0")).groupBy("host").sum().toDF(*ends.columns)
+    hosts = materialize(hosts.withColumn("number", 2 * F.monotonically_increasing_id()))
+    nodes = hosts.selectExpr("host", "stack(2, true, number, n_out, false, number + 1, n_in)")
+
+    for end, other_end in (("source", "target"), ("target", "source")):
+        links = lookup(links, hosts.toDF(end, f"{end}_out", f"{end}_in", f"{end}_node"), end, spread_by=other_end)
+    both_ways = links.selectExpr(
+        """stack(2, source_node, source_out, target_node, target_out,
+                    target_node + 1, target_in, source_node + 1, source_in) AS (node, degree, `to`, to_degree)"""
+    )
+    bundle = F.pmod(F.xxhash64("to"), _n_bundles()).alias("bundle")
+    routes = materialize(both_ways.select("node", bundle, "to", "to_degree"))
+    return nodes.toDF("host", "trusted", "node", "degree"), routes
+
+
+def _n_bundles() -> Column:
+    return F.ceil(F.col("degree") / ROWS_PER_SALT)
 
 
 def _propagate(links: DataFrame, seeds: DataFrame, settings: PropagationSettings) -> DataFrame:
     """Sum the PageRank series. The routes are partitioned once, and a step moves only what arrived in the last."""
-    routes, degrees = _routes(links)
-    by_bundle = ["trusted", "host", "bundle"]
+    nodes, routes = _numbered_graph(links, seeds)
+    by_bundle = ["node", "bundle"]
     routes = routes.repartition(parallelism(links.sparkSession), *by_bundle).sortWithinPartitions(by_bundle).persist()
-    every_bundle = F.explode(F.sequence(F.lit(0), F.col("n_bundles") - 1)).alias("bundle")
+    every_bundle = F.explode(F.sequence(F.lit(0), _n_bundles() - 1)).alias("bundle")
     share = (settings.damping * F.col("arrived") / F.col("degree")).alias("share")
+    sending = F.expr("arrived > 0 AND degree > 0")
+    unsettled = sending & (F.col("arrived") > settings.tolerance * F.greatest("score", F.lit(1.0)))
 
-    state = seeds.select("trusted", "host", F.lit(1.0).alias("score"), F.lit(1.0).alias("arrived"))
+    state = lookup(nodes, seeds, ["trusted", "host"]).selectExpr("node", "degree", "1D AS score", "1D AS arrived")
     try:
-        while (state.agg(F.max("arrived")).first()[0] or 0) > settings.tolerance:
-            senders = state.where("arrived > 0").join(degrees, ["trusted", "host"])
-            handed = routes.join(senders.select("trusted", "host", every_bundle, share), by_bundle)
-            steps = state.withColumn("arrived", F.lit(0.0)).union(handed.select("trusted", "to", "share", "share"))
+        while not state.where(unsettled).isEmpty():
+            handed = routes.join(state.where(sending).select("node", every_bundle, share).hint("merge"), by_bundle)
+            steps = state.withColumn("arrived", F.lit(0.0)).union(handed.select("to", "to_degree", "share", "share"))
             sums = (F.sum(name).alias(name) for name in ("score", "arrived"))
-            state = materialize(steps.groupBy("trusted", "host").agg(*sums))
+            state = materialize(steps.groupBy("node", "degree").agg(*sums))
     finally:
         routes.unpersist()
-    return state
+    return nodes.join(state.select("node", "score"), "node")

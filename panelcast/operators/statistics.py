@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import quoted
+from panelcast.functions.arrays import stack_columns
 from panelcast.functions.numeric import clip, finite_or_null, to_decimals
 from panelcast.operators.frames import melt, melt_by_place, name_places
 from panelcast.operators.ordered import accumulate, value_blocks
@@ -17,6 +20,8 @@ from panelcast.runtime import materialize, small_table
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 N_HISTOGRAM_BINS = 100
 
+_PAIR_SUMMARY = "pair long, n long, mean array<double>, products array<double>, low array<double>, high array<double>"
+
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Profile columns exactly: missing values, zeros, distinct values, moments and quartiles.
@@ -86,21 +91,20 @@ def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The correlation is null where it is undefined: for fewer than two rows or a constant column.
     """
-    # Pairs of columns become groups of one small aggregation, which is combined before the shuffle.
+    # Each batch shrinks to one summary per pair. Its sums are taken around the batch's own means and then moved
+    # to the overall means (Chan, Golub and LeVeque, 1979), which keeps the digits of values far from zero.
     width = len(columns)
-    pairs = ", ".join(str(a * width + b) for a, b in combinations_with_replacement(range(width), 2))
-    values = F.array(*[finite_or_null(F.expr(f"double({quoted(name)})")) for name in columns])
-    points = (
-        rows.select(values.alias("values"))
-        .selectExpr("values", f"explode(array({pairs})) AS pair")
-        .selectExpr("pair", f"values[pair div {width}] AS x", f"values[pair % {width}] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-    )
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    varies = F.expr("min(x) < max(x) AND min(y) < max(y)")
-    found = points.groupBy("pair").agg(
-        F.count("*").alias("n_rows"), F.when(varies, clip(coefficient, -1.0, 1.0)).alias("correlation")
-    )
+    values = rows.selectExpr(*[f"double({quoted(name)}) AS c{place}" for place, name in enumerate(columns)])
+    batches = materialize(values.mapInArrow(_pair_summaries, _PAIR_SUMMARY))
+    means = batches.groupBy("pair").agg(*[F.expr(f"sum(n * mean[{a}]) / sum(n) AS overall{a}") for a in (0, 1)])
+
+    def products(a: int, b: int) -> Column:
+        return F.expr(f"sum(products[{2 * a + b}] + n * (mean[{a}] - overall{a}) * (mean[{b}] - overall{b}))")
+
+    coefficient = F.try_divide(products(0, 1), F.sqrt(products(0, 0)) * F.sqrt(products(1, 1)))
+    varies = F.expr("min(low[0]) < max(high[0]) AND min(low[1]) < max(high[1])")
+    by_pair = batches.join(F.broadcast(means), "pair").groupBy("pair")
+    found = by_pair.agg(F.sum("n").alias("n_rows"), F.when(varies, clip(coefficient, -1.0, 1.0)).alias("correlation"))
     cells = [
         (name_a, name_b, min(a, b) * width + max(a, b))
         for a, name_a in enumerate(columns)
@@ -115,6 +119,21 @@ def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _pair_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values, summaries = stack_columns(batch.columns), []
+        known = np.isfinite(values)
+        for a, b in combinations_with_replacement(range(len(values)), 2):
+            both = values[[a, b]].compress(known[a] & known[b], axis=1)
+            if n_rows := both.shape[1]:
+                mean = both.mean(axis=1)
+                centred = both - mean[:, None]
+                products = np.einsum("an,bn->ab", centred, centred).ravel()
+                summaries.append((a * len(values) + b, n_rows, mean, products, both.min(axis=1), both.max(axis=1)))
+        if summaries:
+            yield pa.record_batch([*map(pa.array, zip(*summaries))], ["pair", "n", "mean", "products", "low", "high"])
+
+
 def equal_width_bins(cells: DataFrame, name_column: str, value_column: str, n_bins: int) -> DataFrame:
     """Give each value of some melted columns its ``bin``, out of ``n_bins`` over its own column's range.
 

@@ -48,6 +48,13 @@ def test_correlation_keeps_its_digits_far_from_zero(spark):
     assert found == pytest.approx(np.corrcoef(x, x + noise)[0, 1], abs=1e-6)
 
 
+def test_columns_that_vary_only_between_partitions_are_correlated(spark):
+    steps = spark.range(0, 400, 1, 4).selectExpr("id div 100 AS a", "pow(id div 100, 2) AS b")
+    found = statistics.pearson_matrix(steps, ["a", "b"]).where("column_a < column_b").first().correlation
+    assert found == pytest.approx(np.corrcoef([0, 1, 2, 3], [0, 1, 4, 9])[0, 1])
+    assert rows_of(statistics.pearson_matrix(steps.limit(0), ["a"])) == [("a", "a", 0, None)]
+
+
 def test_histograms_close_the_last_bin_and_widen_constants(figures):
     bins = statistics.histograms(figures, ["x", "lone", "absent"], n_bins=2)
     assert rows_of(bins) == [

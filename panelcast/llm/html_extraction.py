@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.joins import named
-from panelcast.llm.markup import FURNITURE, Token, enclosing, plain_text, tokenize
+from panelcast.llm.markup import FURNITURE, PARAGRAPH_WORDS, Token, enclosing, plain_text, tokenize
 from panelcast.llm.texts import sliced_udf, whole_text
 
 # A kind of token: its zone, its role, and its element's name if it is a tag. The zone is "outside" beyond the
@@ -38,7 +38,6 @@ _PRIOR_CHANCES = {
 }
 _PRIOR_TOKENS = 20
 _LEAST_CHANCE = 1e-4
-_PARAGRAPH_WORDS = 10
 
 
 @dataclass(frozen=True)
@@ -118,14 +117,14 @@ def best_region(scores: Iterable[float]) -> slice:
 
 
 def _story(tokens: list[Token]) -> range:
-    """Find the smallest element that holds the headline and a body of text, and is not just a part of an article.
+    """Find the smallest element that holds the headline and a body of text, and is not just a part of the story.
 
-    A body is the page's wordiest container, or two paragraphs that together have half as many words. Unless
-    exactly one headline is followed by a paragraph, the story may lie anywhere.
+    A body is the page's wordiest container, or two paragraphs that together have half as many words. Parts are
+    sections, elements within an article, and those whose attributes recur. Unless exactly one headline is
+    followed by a paragraph, the story may lie anywhere.
     """
-    whole = range(len(tokens))
-    prose = [token.n_words if token.role == "prose" else 0 for token in tokens]
-    words, paragraphs = [0, *accumulate(prose)], [0, *accumulate(n >= _PARAGRAPH_WORDS for n in prose)]
+    whole, counts = range(len(tokens)), [token.body_words for token in tokens]
+    words, paragraphs = [0, *accumulate(counts)], [0, *accumulate(n >= PARAGRAPH_WORDS for n in counts)]
     tags = [place for place, token in enumerate(tokens) if token.tag == "h1" and token.role == "prose"]
     after_end_tags = list(pairwise([*tags, len(tokens)]))[1::2]
     headlines = [place for place, until in after_end_tags if paragraphs[until] > paragraphs[place]]
@@ -133,14 +132,16 @@ def _story(tokens: list[Token]) -> range:
         return whole
 
     per_box = Counter()
-    for token, n_words in zip(tokens, prose):
+    for token, n_words in zip(tokens, counts):
         per_box[token.box] += n_words
     [(wordiest, most_words)] = per_box.most_common(1)
+    uses = Counter((token.depth, token.attributes) for token in tokens if token.attributes)
     elements = list(enclosing(tokens, headlines[0]))
-    nearest_article = next((level for level, (name, _) in enumerate(elements) if name == "article"), 0)
-    for _, content in elements[nearest_article:]:
+    nearest_article = next((level for level, (start, _) in enumerate(elements) if start.tag == "article"), 0)
+    for start, content in elements[nearest_article:]:
         n_paragraphs, n_words = (total[content.stop] - total[headlines[0]] for total in (paragraphs, words))
-        if n_paragraphs and wordiest in content or n_paragraphs >= 2 and 2 * n_words >= most_words:
+        has_body = n_paragraphs and wordiest in content or n_paragraphs >= 2 and 2 * n_words >= most_words
+        if has_body and start.tag != "section" and uses[start.depth, start.attributes] < 2:
             return content
     return whole
 

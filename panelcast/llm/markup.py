@@ -9,6 +9,7 @@ from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 FURNITURE = "furniture"
+PARAGRAPH_WORDS = 10
 
 # HTML elements by the role that they play in a page's layout. Any other element counts as a container.
 _ELEMENTS = {
@@ -89,6 +90,11 @@ class Token(NamedTuple):
     role: str
     article: int
     box: int
+    attributes: str = ""
+
+    @property
+    def body_words(self) -> int:
+        return 0 if self.role in ("link", FURNITURE) else self.n_words
 
 
 def tokenize(page: str) -> list[Token]:
@@ -98,21 +104,21 @@ def tokenize(page: str) -> list[Token]:
     like an article is left, the page is read again with the elements around its last headline as containers.
     """
     reader = _Reader().read(page)
-    if not any(token.role == "article" or token.role == "prose" and token.n_words for token in reader.tokens):
-        if wrappers := reader.around_headline():
-            reader = _Reader(wrappers).read(page)
-    return reader.tokens
+    if any(token.role in ("article", "prose") or token.body_words >= PARAGRAPH_WORDS for token in reader.tokens):
+        return reader.tokens
+    unwrapped = _Reader(reader.around_headline()).read(page).tokens
+    return unwrapped if any(token.body_words >= PARAGRAPH_WORDS for token in unwrapped) else reader.tokens
 
 
-def enclosing(tokens: list[Token], place: int) -> Iterator[tuple[str, range]]:
-    """Yield the name and the content of each element around a token, from the inside out."""
+def enclosing(tokens: list[Token], place: int) -> Iterator[tuple[Token, range]]:
+    """Yield the start tag and the content of each element around a token, from the inside out."""
     start, stop = place, place + 1
     for depth in range(tokens[place].depth, 1, -1):
         while start and tokens[start - 1].depth >= depth:
             start -= 1
         while stop < len(tokens) and tokens[stop].depth >= depth:
             stop += 1
-        yield tokens[start - 1].tag if start else "", range(start, stop)
+        yield tokens[start - 1], range(start, stop)
 
 
 def plain_text(tokens: list[Token]) -> str:
@@ -183,7 +189,7 @@ class _Reader:
         outer, number = self._open[-1].inside, len(self._parents)
         self._parents.append(self._open[-1].number)
         role = self._role(name, attributes, outer, number in self._wrappers)
-        self._tag(name, role)
+        self._tag(name, role, attributes)
         if name in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
         if name == "h1":
@@ -210,10 +216,10 @@ class _Reader:
         self._tag(element.name, element.role)
         return element.name
 
-    def _tag(self, name: str, role: str) -> None:
+    def _tag(self, name: str, role: str, attributes: str = "") -> None:
         outer = self._open[-1].inside
         if outer.role != FURNITURE or role != FURNITURE:
-            self.tokens.append(Token(name, "", 0, len(self._open), role, outer.article, outer.box))
+            self.tokens.append(Token(name, "", 0, len(self._open), role, outer.article, outer.box, attributes))
 
     @staticmethod
     def _role(name: str, attributes: str, outer: Place, is_wrapper: bool) -> str:

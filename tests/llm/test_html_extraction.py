@@ -74,10 +74,24 @@ LAYOUTS = {
         f"One {A} {A} Two {B}",
     ),
     "furniture that only its heading names": (
-        f"<article><p>{A}<h2 id=comments>Comments</h2><p>{B}<div> <h3>12 Comments</h3><div><p>{C}</div></div></article>",
+        f"<article><p>{A}<h2 id=comments>Comments</h2><p>{B}<div> <h3>12 Comments</h3><div><p>{C}</div></div>",
         f"{A} Comments {B}",
     ),
     "labels in camel case": (f"<article><p>{A}<div class=inlineAdSlot><p>{C}</div><p>{B}</article>", f"{A} {B}"),
+    "a body without paragraph tags": (
+        f"<div><h1>Title</h1><p>{A}</div><div>{B} {B} {B}</div>",
+        f"Title {A} {B} {B} {B}",
+    ),
+    "the site's name as the only headline": (f"<div id=header><h1>Site</h1><p>{C}</div><div>{A}</div>", A),
+    "a story in sections": (
+        f"<main><section><h1>Title</h1><p>{A}<p>{A}</section><section><h2>More</h2><p>{B}</section></main>",
+        f"Title {A} {A} More {B}",
+    ),
+    "a story split around an advert": (
+        f"<div><div class=part><h1>Title</h1><p>{A}<p>{A}</div><div class=ad>{C}</div><div class=part><p>{B}</div>"
+        f"</div><div><p>{C}</div>",
+        f"Title {A} {A} {B}",
+    ),
     "no markup": ("1 < 2 and\tso on", "1 < 2 and so on"),
 }
 

@@ -1,8 +1,8 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016), in built-in functions.
 
-Patterns find the protected entities. Masking them is not enough, as a rare word nearby can give the same
+Patterns find the protected entities. Masking them is not enough, as a rare word in the same text can give the
 entity away. The corpus tells how much: with N documents, entity e carries log(N / n(e)) of information, and
-term t discloses the pointwise mutual information log(N n(e, t) / (n(e) n(t))) of it.
+term t discloses the pointwise mutual information log(N n(e, t) / (n(e) n(t))) of it. Each n counts whole documents.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.joins import lookup, named, row_key, unused_name
-from panelcast.llm.spans import find_all, in_text_order, let, rewrite, running, text_between
+from panelcast.llm.spans import find_all, in_text_order, let, rewrite
 from panelcast.llm.texts import whole_text
-from panelcast.runtime import materialize
+from panelcast.runtime import materialize, parallelism
 
 LISTED, TERM = "listed", "term"
 REMOVED = "[REMOVED]"
 
+# A document with more pairs of an entity and a term is dealt into several pieces, so that no task gets them all.
+PAIRS_PER_PIECE = 100_000
+
 _WORD_LETTER = r"[\p{L}\p{M}\p{N}]"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string, value: string>>"
 
@@ -32,12 +35,11 @@ class DisclosureSettings:
     """When a term counts as giving an entity away.
 
     It must disclose at least ``max_disclosure`` of the entity's information. A term co-occurs with an entity
-    within ``context_words`` on either side, and must do so in ``min_contexts`` differently worded places, so
-    that one document and its copies prove nothing. ``protected`` lists further entities, such as names.
+    anywhere in a document, and must do so in ``min_contexts`` differently worded documents, so that one document
+    and its word-for-word copies prove nothing. ``protected`` lists further entities, such as names.
     """
 
     max_disclosure: float = 0.9
-    context_words: int = 20
     min_contexts: int = 2
     protected: Sequence[str] = ()
 
@@ -102,7 +104,7 @@ def sanitize(
     """Add each row's spans ``(kind, start, end, replacement)`` and its text with the replacements made.
 
     Entities become their kind, such as ``[EMAIL]``. A term that gives one of them away is replaced throughout
-    the documents in which the two co-occur: by its first letters and ``*`` if that wider term discloses little
+    every document that holds that entity: by its first letters and ``*`` if that wider term discloses little
     enough, else by ``[REMOVED]``. Texts without an entity stay as they are.
 
     Spans are ordered by kind (``PATTERN_KINDS``, listed, term), then start; kinds may overlap. Whole texts are
@@ -165,59 +167,76 @@ def _terms(words: Column) -> Column:
     return let(F.array_distinct(words), lambda seen: F.concat(seen, F.array_distinct(F.transform(seen, _generalised))))
 
 
-def _mentions(text: Column, settings: DisclosureSettings) -> Column:
-    """List a text's entities, each as a hash, with the words around it."""
-
-    def with_contexts(entities: Column, gaps: Column) -> Column:
-        def mention(entity: Column, place: Column, words: Column) -> Column:
-            start = F.greatest(place - settings.context_words, F.lit(0))
-            context = F.slice(words, start + 1, place + settings.context_words - start)
-            return F.struct(F.xxhash64(entity["kind"], entity["value"]).alias("entity"), context.alias("context"))
+def _contents(text: Column, protected: Sequence[str]) -> Column:
+    """Describe a text that has entities: their hashes, its distinct words, and a ``wording`` that its copies share."""
 
-        places = F.slice(running(F.transform(gaps, lambda gap: F.size(gap))), 1, F.size(entities))
-        return let(F.flatten(gaps), lambda words: F.zip_with(entities, places, lambda e, at: mention(e, at, words)))
+    def describe(entities: Column, words: Column) -> Column:
+        wording = F.xxhash64(entities, words).alias("wording")
+        return F.array(F.struct(wording, entities.alias("entities"), F.array_distinct(words).alias("words")))
 
-    def describe(entities: Column) -> Column:
-        gaps = F.transform(text_between(text, entities), _words)
-        return F.when(F.size(entities) > 0, let(gaps, lambda bound: with_contexts(entities, bound)))
+    def if_any(entities: Column) -> Column:
+        return F.when(F.size(entities) > 0, let(_words(text), lambda words: describe(entities, words)))
 
-    return let(in_text_order(_entity_spans(text, settings.protected)), describe)
+    hashes = F.transform(_entity_spans(text, protected), lambda span: F.xxhash64(span["kind"], span["value"]))
+    return let(F.array_distinct(hashes), if_any)
 
 
 def _term_replacements(texts: DataFrame, settings: DisclosureSettings) -> DataFrame:
     """Return, for each document that has revealing words, a map from each to what replaces it."""
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    mentions = materialize(numbered.select("document", "row", F.inline(_mentions(F.col("text"), settings))))
-    revealing = materialize(_revealing_pairs(texts, mentions, settings))
-
-    words = mentions.select("document", "entity", F.explode(F.array_distinct("context")).alias("term"))
-    words = lookup(words, revealing, ["entity", "term"], "semi", spread_by="document")
+    holders = materialize(texts.select("document", F.inline(_contents(F.col("text"), settings.protected))))
+    shared = (F.first(name).alias(name) for name in ("entities", "words"))
+    wordings = materialize(holders.groupBy("wording").agg(F.count("*").alias("n_copies"), *shared))
+    n_documents = texts.count()
+
+    def reveals(n_both: Column) -> Column:
+        information = F.log(float(n_documents) / F.col("n_entity"))
+        disclosed = information + F.log(n_both / F.col("n_term"))
+        return F.try_divide(disclosed, information) >= settings.max_disclosure
+
+    # A pair occurs no more often than the rarer of the two, so those left out could not reach the threshold.
+    pairs = _pairs(texts, wordings, settings).where(reveals(F.least("n_entity", "n_term")))
+    counted = _supported(pairs, ["entity", "term", "n_entity", "n_term"], "n_both", settings)
+    revealing = materialize(counted.where(reveals(F.col("n_both"))).select("entity", "term"))
+
+    words = pairs.where(~F.col("term").endswith("*")).select("wording", "entity", "term")
+    words = lookup(words, revealing, ["entity", "term"], "semi", spread_by="wording")
     words = words.withColumn("wider", _generalised(F.col("term")))
     too_narrow = revealing.select("entity", F.col("term").alias("wider"), F.lit(True).alias("too_narrow"))
-    judged = lookup(words, too_narrow, ["entity", "wider"], "left", spread_by="document")
+    judged = lookup(words, too_narrow, ["entity", "wider"], "left", spread_by="wording")
     replacement = F.when(F.bool_or("too_narrow"), F.lit(REMOVED)).otherwise(F.col("wider"))
-    chosen = judged.groupBy("document", "term", "wider").agg(replacement.alias("replacement"))
-    return chosen.groupBy("document").agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))))
+    chosen = judged.groupBy("wording", "term", "wider").agg(replacement.alias("replacement"))
+    by_word = F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("replacements")
+    replacements = materialize(chosen.groupBy("wording").agg(by_word))
+    documents = holders.select("document", "wording").distinct()
+    return lookup(documents, replacements, "wording", spread_by="document").select("document", "replacements")
 
 
-def _revealing_pairs(texts: DataFrame, mentions: DataFrame, settings: DisclosureSettings) -> DataFrame:
-    """Return each ``(entity, term)`` whose disclosure, counted over all documents, reaches the threshold."""
+def _supported(rows: DataFrame, keys: list[str], count_name: str, settings: DisclosureSettings) -> DataFrame:
+    """Count the documents of the keys that occur in enough wordings, from one row per key and wording."""
+    counts = rows.groupBy(keys).agg(F.sum("n_copies").alias(count_name), F.count("*").alias("n_wordings"))
+    return counts.where(F.col("n_wordings") >= settings.min_contexts).drop("n_wordings")
 
-    def supported(rows: DataFrame, keys: list[str], count_name: str) -> DataFrame:
-        counts = F.count_distinct("row").alias(count_name), F.count_distinct("wording").alias("wordings")
-        return materialize(rows.groupBy(keys).agg(*counts).where(F.col("wordings") >= settings.min_contexts))
 
-    mentions = mentions.withColumn("wording", F.xxhash64("context"))
-    entities = supported(mentions, ["entity"], "n_entity")
-    nearby = lookup(mentions, entities, "entity", spread_by="row").withColumn("term", F.explode(_terms("context")))
-    pairs = supported(nearby, ["entity", "n_entity", "term"], "n_both")
+def _pairs(texts: DataFrame, wordings: DataFrame, settings: DisclosureSettings) -> DataFrame:
+    """Pair each wording's entities with its terms, and say how many documents of the corpus hold either.
 
+    Entities and terms that are too rare to co-occur ``min_contexts`` times are left out.
+    """
+    n_pairs = F.size("entities").cast("long") * F.size("words")
+    wordings = wordings.withColumn("n_pieces", F.floor(n_pairs / PAIRS_PER_PIECE) + 1)
+    held = wordings.select("wording", "n_copies", "n_pieces", F.explode("entities").alias("entity"))
+    entities = materialize(_supported(held, ["entity"], "n_entity", settings))
+    held = lookup(held, entities, "entity", spread_by="wording")
+
+    wanted = lookup(wordings, materialize(held.select("wording").distinct()), "wording", "semi")
+    terms = wanted.select("wording", "n_pieces", F.explode(_terms(F.col("words"))).alias("term"))
     vocabulary = texts.select(F.explode(_terms(_words(F.col("text")))).alias("term"))
     frequencies = vocabulary.groupBy("term").agg(F.count("*").alias("n_term"))
-    frequencies = materialize(frequencies.join(pairs.select("term").distinct(), "term"))
-
-    n_documents = F.lit(float(texts.count()))
-    information = F.log(n_documents / F.col("n_entity"))
-    disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
-    scored = lookup(pairs, frequencies, "term", spread_by="entity")
-    return scored.where(F.try_divide(disclosed, information) >= settings.max_disclosure).select("entity", "term")
+    frequencies = frequencies.where(F.col("n_term") >= settings.min_contexts)
+    frequencies = materialize(frequencies.join(terms.select("term").distinct(), "term"))
+    terms = lookup(terms, frequencies, "term", spread_by="wording")
+
+    by_piece = ["wording", "piece"]
+    terms = terms.withColumn("piece", F.pmod(F.xxhash64("term"), F.col("n_pieces"))).drop("n_pieces")
+    held = held.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1))).drop("n_pieces")
+    return terms.repartition(parallelism(texts.sparkSession), *by_piece).join(held.hint("merge"), by_piece)

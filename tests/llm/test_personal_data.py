@@ -1,10 +1,14 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 from pyspark.sql import functions as F
 
+from panelcast.llm import personal_data
 from panelcast.llm.personal_data import DisclosureSettings, sanitize
 from panelcast.runtime import small_table
 from tests.llm.support import DOCUMENT, invented_text, runs_python
@@ -69,6 +73,46 @@ def test_revealing_terms_are_generalised_or_removed_and_other_texts_stay(spark):
     ]
 
 
+def test_a_term_is_judged_and_masked_at_any_distance_from_its_entity(spark):
+    filler = "the plan of the desk " * 40
+    masked = [
+        f"By th* {filler} t@example.org",
+        f"By th* again {filler} t@example.org",
+        "[REMOVED] z@example.org",
+        "[REMOVED] again z@example.org",
+        f"[REMOVED] {filler} z@example.org",
+    ]
+    texts = [text.replace("th*", "Thaddeus").replace("[REMOVED]", "Zinnia") for text in masked]
+    others = [f"By {invented_text(3, n)} again {filler}" for n in range(300)]
+    rows = sanitize(small_table(spark, enumerate(texts + others), DOCUMENT)).orderBy("doc_id").collect()
+    assert [row.sanitized_text for row in rows] == [re.sub(r"\S+@\S+", "[EMAIL]", text) for text in masked] + others
+
+
+def test_masked_terms_equal_a_plain_count_with_copies_and_documents_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "PAIRS_PER_PIECE", 20)
+    generator, texts = random.Random(0), []
+    for _ in range(150):
+        authors = generator.sample(range(30), generator.choice([0, 0, 1, 3]))
+        words = [f"w{generator.randrange(1_500)}" for _ in range(70)] + [f"a{n}@example.org" for n in authors]
+        words += [f"{generator.choice('ab')}{n}" for n in authors]
+        texts += [" ".join(generator.sample(words, len(words)))] * generator.choice([1, 1, 3])
+
+    words = {text: set(re.findall(r"\w+", text)) for text in texts}
+    entities = {text: re.findall(r"\S+@\S+", text) for text in texts}
+    pairs = {text: list(product(entities[text], words[text])) for text in texts}
+    n = Counter(item for text in texts for item in (*words[text], *entities[text], *pairs[text]))
+    n_wordings = Counter(pair for held in pairs.values() for pair in held)
+
+    def reveals(entity, term):
+        disclosed = math.log(len(texts) * n[entity, term] / (n[entity] * n[term]))
+        return n_wordings[entity, term] >= 2 and disclosed >= 0.9 * math.log(len(texts) / n[entity])
+
+    expected = {text: {term for entity, term in pairs[text] if reveals(entity, term)} for text in texts}
+    for row in sanitize(small_table(spark, enumerate(texts), DOCUMENT)).collect():
+        found = {row.text[span.start : span.end] for span in row.pii_spans if span.kind == "term"}
+        assert found == expected[row.text] & set(row.text.split())
+
+
 def test_odd_rows_and_very_long_runs(spark):
     runs = "a" * 200_000 + " " + "1 " * 100_000 + "x" + "7" * 200_000
     expected = {

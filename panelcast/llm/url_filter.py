@@ -34,8 +34,8 @@ class Rule(NamedTuple):
 class PropagationSettings:
     """Every seed starts with a score of 1, so the figures here mean the same on a graph of any size.
 
-    A host passes on ``damping`` of what it receives, until no score grows by more than ``tolerance``. For scores
-    above 1 that is a share of the score, so hubs add no steps as the graph grows. A host that is no seed is
+    A host passes on ``damping`` of what it receives, until all hosts together have at most ``tolerance`` of trust
+    still to come, and likewise of distrust. Steps grow with the logarithm of the seeds. A host that is no seed is
     blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
     """
 
@@ -141,6 +141,12 @@ def _n_bundles() -> Column:
     return F.ceil(F.col("degree") / ROWS_PER_SALT)
 
 
+def _still_to_come(senders: DataFrame, damping: float) -> float:
+    """Bound what all further steps can add to the total of trust (even nodes) or of distrust (odd nodes)."""
+    moving = senders.groupBy(F.col("node") % 2).agg(F.sum("arrived").alias("amount"))
+    return max((row.amount for row in moving.collect()), default=0.0) * damping / (1 - damping)
+
+
 def _propagate(links: DataFrame, seeds: DataFrame, settings: PropagationSettings) -> DataFrame:
     """Sum the PageRank series. The routes are partitioned once, and a step moves only what arrived in the last."""
     nodes, routes = _numbered_graph(links, seeds)
@@ -149,11 +155,10 @@ def _propagate(links: DataFrame, seeds: DataFrame, settings: PropagationSettings
     every_bundle = F.explode(F.sequence(F.lit(0), _n_bundles() - 1)).alias("bundle")
     share = (settings.damping * F.col("arrived") / F.col("degree")).alias("share")
     sending = F.expr("arrived > 0 AND degree > 0")
-    unsettled = sending & (F.col("arrived") > settings.tolerance * F.greatest("score", F.lit(1.0)))
 
     state = lookup(nodes, seeds, ["trusted", "host"]).selectExpr("node", "degree", "1D AS score", "1D AS arrived")
     try:
-        while not state.where(unsettled).isEmpty():
+        while _still_to_come(state.where(sending), settings.damping) > settings.tolerance:
             handed = routes.join(state.where(sending).select("node", every_bundle, share).hint("merge"), by_bundle)
             steps = state.withColumn("arrived", F.lit(0.0)).union(handed.select("to", "to_degree", "share", "share"))
             sums = (F.sum(name).alias(name) for name in ("score", "arrived"))

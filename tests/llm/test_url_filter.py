@@ -10,6 +10,7 @@ from tests.support import physical_plan, rows_of
 
 PAGES = "page_id long, url string, html string"
 SEEDS = "host string, trusted boolean"
+LINKS = "source string, target string"
 
 
 def test_the_longest_fitting_rule_wins(spark):
@@ -61,3 +62,12 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(spark):
     assert not runs_python(physical_plan(judged))
     assert rows_of(judged.where("verdict = 'block'"), "page_id") == [(None,), (3,), (4,), (5,)]
     assert rows_of(judged.where("verdict = 'allow'"), "page_id") == [(1,), (2,), (6,), (6,)]
+
+
+@pytest.mark.parametrize("trusted", [False, True])
+def test_a_score_spread_over_a_wide_fan_meets_again_in_one_host(spark, trusted):
+    links = [link for n in range(1_000) for link in (("farm", f"fan{n}"), (f"fan{n}", "seed"))]
+    links = small_table(spark, [link[::-1] if trusted else link for link in links], LINKS)
+    farm = url_filter.host_scores(links, small_table(spark, [("seed", trusted)], SEEDS)).where("host = 'farm'").first()
+    assert farm["trust" if trusted else "distrust"] == pytest.approx(0.85**2)
+    assert farm.blocked != trusted

@@ -2,6 +2,9 @@
 
 Trust flows from trusted seeds along links (Gyöngyi et al., 2004). Distrust flows from blocked seeds against
 them, to the hosts that link to those seeds (Krishnan and Raj, 2006). Both are personalised PageRank.
+
+A seed's distrust is divided among the hosts that link to it, so it fades in a large link farm. Exposure does not:
+a host's exposure is the damped mean of that of the hosts it links to, whoever else links to them.
 """
 
 from __future__ import annotations
@@ -32,11 +35,12 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class PropagationSettings:
-    """Every seed starts with a score of 1, so the figures here mean the same on a graph of any size.
+    """Every seed starts with a score of 1.
 
     A host passes on ``damping`` of what it receives, until all hosts together have at most ``tolerance`` of trust
-    still to come, and likewise of distrust. Steps grow with the logarithm of the seeds. A host that is no seed is
-    blocked if its distrust reaches ``min_distrust`` and exceeds its trust.
+    still to come, likewise of distrust, and no host more than that of exposure. Steps grow with the logarithm of
+    the number of seeds. A host that is no seed is blocked if its distrust or its exposure reaches ``min_distrust``,
+    and its distrust exceeds its trust.
     """
 
     damping: float = 0.85
@@ -96,8 +100,12 @@ def host_scores(links: DataFrame, seeds: DataFrame, settings: PropagationSetting
     seeds = seeds.select(ascii_lower(F.col("host")).alias("host"), "trusted").dropna()
     seeds = materialize(seeds.groupBy("host").agg(F.bool_and("trusted").alias("trusted")))
     scores = _propagate(links, seeds, settings).groupBy("host")
-    scores = scores.agg(F.expr("sum(if(trusted, score, 0)) AS trust"), F.expr("sum(if(trusted, 0, score)) AS distrust"))
-    distrusted = (F.col("distrust") >= settings.min_distrust) & (F.col("distrust") > F.col("trust"))
+    scores = scores.agg(
+        F.expr("sum(if(trusted, score, 0)) AS trust"),
+        F.expr("sum(if(trusted, 0, score)) AS distrust"),
+        F.sum("exposure").alias("exposure"),
+    )
+    distrusted = (F.greatest("distrust", "exposure") >= settings.min_distrust) & (F.col("distrust") > F.col("trust"))
     blocked = F.coalesce(~F.col("trusted"), distrusted).alias("blocked")
     return lookup(scores, seeds, "host", "left").select("host", "trust", "distrust", blocked)
 
@@ -118,7 +126,7 @@ def _numbered_graph(links: DataFrame, seeds: DataFrame) -> tuple[DataFrame, Data
     """Return the nodes and routes of one graph in which trust runs along the links and distrust against them.
 
     A host has a ``node`` number for each of the two. The routes of a hub are dealt into several ``bundle``s, so
-    that no task gets all of them, and a route knows the degree of the node that it leads ``to``.
+    that no task gets all of them, and a route knows how many routes leave and enter the node that it leads ``to``.
     """
     links = materialize(links.select("source", "target").dropna())
     ends = links.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (host, n_out, n_in)")
@@ -129,11 +137,12 @@ def _numbered_graph(links: DataFrame, seeds: DataFrame) -> tuple[DataFrame, Data
     for end, other_end in (("source", "target"), ("target", "source")):
         links = lookup(links, hosts.toDF(end, f"{end}_out", f"{end}_in", f"{end}_node"), end, spread_by=other_end)
     both_ways = links.selectExpr(
-        """stack(2, source_node, source_out, target_node, target_out,
-                    target_node + 1, target_in, source_node + 1, source_in) AS (node, degree, `to`, to_degree)"""
+        """stack(2, source_node, source_out, target_node, target_out, target_in,
+                    target_node + 1, target_in, source_node + 1, source_in, source_out)
+           AS (node, degree, `to`, to_degree, to_entries)"""
     )
     bundle = F.pmod(F.xxhash64("to"), _n_bundles()).alias("bundle")
-    routes = materialize(both_ways.select("node", bundle, "to", "to_degree"))
+    routes = materialize(both_ways.select("node", bundle, "to", "to_degree", "to_entries"))
     return nodes.toDF("host", "trusted", "node", "degree"), routes
 
 
@@ -142,8 +151,8 @@ def _n_bundles() -> Column:
 
 
 def _still_to_come(senders: DataFrame, damping: float) -> float:
-    """Bound what all further steps can add to the total of trust (even nodes) or of distrust (odd nodes)."""
-    moving = senders.groupBy(F.col("node") % 2).agg(F.sum("arrived").alias("amount"))
+    """Bound what further steps can add to all trust (even nodes), all distrust (odd nodes) or any one exposure."""
+    moving = senders.groupBy(F.col("node") % 2).agg(F.greatest(F.sum("arrived"), F.max("exposed")).alias("amount"))
     return max((row.amount for row in moving.collect()), default=0.0) * damping / (1 - damping)
 
 
@@ -154,15 +163,18 @@ def _propagate(links: DataFrame, seeds: DataFrame, settings: PropagationSettings
     routes = routes.repartition(parallelism(links.sparkSession), *by_bundle).sortWithinPartitions(by_bundle).persist()
     every_bundle = F.explode(F.sequence(F.lit(0), _n_bundles() - 1)).alias("bundle")
     share = (settings.damping * F.col("arrived") / F.col("degree")).alias("share")
+    exposed = settings.damping * F.col("exposed") / F.col("to_entries")
     sending = F.expr("arrived > 0 AND degree > 0")
 
-    state = lookup(nodes, seeds, ["trusted", "host"]).selectExpr("node", "degree", "1D AS score", "1D AS arrived")
+    start = "1D AS score", "1D AS arrived", "double(NOT trusted) AS exposure", "double(NOT trusted) AS exposed"
+    state = lookup(nodes, seeds, ["trusted", "host"]).selectExpr("node", "degree", *start)
     try:
         while _still_to_come(state.where(sending), settings.damping) > settings.tolerance:
-            handed = routes.join(state.where(sending).select("node", every_bundle, share).hint("merge"), by_bundle)
-            steps = state.withColumn("arrived", F.lit(0.0)).union(handed.select("to", "to_degree", "share", "share"))
-            sums = (F.sum(name).alias(name) for name in ("score", "arrived"))
+            sent = state.where(sending).select("node", every_bundle, share, "exposed").hint("merge")
+            handed = routes.join(sent, by_bundle).select("to", "to_degree", "share", "share", exposed, exposed)
+            steps = state.withColumns({"arrived": F.lit(0.0), "exposed": F.lit(0.0)}).union(handed)
+            sums = (F.sum(name).alias(name) for name in ("score", "arrived", "exposure", "exposed"))
             state = materialize(steps.groupBy("node", "degree").agg(*sums))
     finally:
         routes.unpersist()
-    return nodes.join(state.select("node", "score"), "node")
+    return nodes.join(state.select("node", "score", "exposure"), "node")

@@ -71,3 +71,14 @@ def test_a_score_spread_over_a_wide_fan_meets_again_in_one_host(spark, trusted):
     farm = url_filter.host_scores(links, small_table(spark, [("seed", trusted)], SEEDS)).where("host = 'farm'").first()
     assert farm["trust" if trusted else "distrust"] == pytest.approx(0.85**2)
     assert farm.blocked != trusted
+
+
+def test_a_link_farm_is_blocked_whatever_its_size(spark):
+    sizes = (8, 9, 1_000)
+    farms = [(f"feeder{n}of{size}", f"seed{size}") for size in sizes for n in range(size)]
+    farms += [("behind", "feeder0of1000"), ("far behind", "behind")]
+    others = [("good", "press"), ("press", "seed1000"), ("directory", "seed1000")]
+    others += [("directory", f"listed{n}") for n in range(20)]
+    seeds = small_table(spark, [("good", True), *((f"seed{size}", False) for size in sizes)], SEEDS)
+    scores = url_filter.host_scores(small_table(spark, farms + others, LINKS), seeds)
+    assert {row.host for row in scores.where("blocked").collect()} == {host for link in farms for host in link}

@@ -83,15 +83,17 @@ def declared_language(html: Column) -> Column:
 
 
 def fit_text_model(
-    examples: DataFrame, text: Column, label: Column, rows_per_language: int = 10_000, max_languages: int = 200
+    examples: DataFrame, text: Column, label: Column, rows_per_language: int = 10_000, max_languages: int | None = None
 ) -> TextModel:
-    """Fit the commonest ``max_languages`` labels, each on a sample of about ``rows_per_language`` whole texts.
+    """Fit every label, each on a sample of about ``rows_per_language`` whole texts.
 
-    Rows without a usable label are ignored. With none left, the model knows only ``UNDETERMINED``.
+    Rows without a usable label are ignored. With none left, the model knows only ``UNDETERMINED``. The model takes
+    256 KB a language. To guard memory, set ``max_languages``: more labels than that raise a ``ValueError``.
     """
     labelled = examples.select(whole_text(text).alias("text"), language_code(label).alias("language")).dropna()
-    commonest = labelled.groupBy("language").count().orderBy(F.desc("count"), "language").limit(max_languages)
-    sizes = dict(sorted(commonest.collect()))
+    sizes = dict(sorted(labelled.groupBy("language").count().collect()))
+    if max_languages is not None and len(sizes) > max_languages:
+        raise ValueError(f"The examples have {len(sizes)} language labels, but max_languages is {max_languages}.")
     number = F.array_position(F.lit([UNDETERMINED, *sizes]), F.col("language")) - 1
     drawn = F.pmod(F.xxhash64("text"), F.get(F.lit([1, *sizes.values()]), F.col("number"))) < rows_per_language
     sample = labelled.select("text", number.cast("int").alias("number")).where(drawn)

@@ -1,3 +1,7 @@
+import random
+from itertools import product
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +67,24 @@ def test_odd_rows(identify):
     assert found == [(None, "fr", True)] * 2 + [(key, "und", False) for key in "abcd"]
 
 
+def test_every_label_gets_a_model_however_many_there_are(spark):
+    # Languages made up for the test, each with one word of its own.
+    codes = list(map("".join, product(ascii_lowercase, repeat=2)))[:205]
+    texts = [("".join(random.Random(code).choices(ascii_lowercase, k=30)) + " ") * 5 for code in codes]
+    docs = small_table(spark, zip(texts, codes), "text string, lang string").coalesce(1)
+    text, label = F.col("text"), F.col("lang")
+    model = fit_text_model(docs, text, label)
+    assert model.languages == ("und", *codes)
+    found = identify_languages(docs, model, key=label, text=text, declared=label, host=F.lit(None).cast("string"))
+    assert rows_of(found, "key", "language", "accepted") == [(code, code, True) for code in codes]
+
+
+def test_more_labels_than_allowed_are_refused_by_name(spark):
+    docs = small_table(spark, [("taxi", code) for code in ("de", "en", "fr")], "text string, lang string")
+    with pytest.raises(ValueError, match="3 language labels, but max_languages is 2"):
+        fit_text_model(docs, F.col("text"), F.col("lang"), max_languages=2)
+
+
 def test_declarations_are_read_from_markup(spark):
     pages = ["<HTML dir=ltr lang='de-AT'>", '<meta content="fr" http-equiv="Content-Language">', "<p lang=es>", None]
     table = small_table(spark, enumerate(pages), "id int, html string")

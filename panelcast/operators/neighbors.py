@@ -3,8 +3,10 @@
 The unit vectors are divided into *cells* around pivots that are sampled and then refined by k-means, so
 cells are small where clients are dense. A client first visits its home cell, which gives it a k-th neighbour
 to beat, and then only the cells near enough to hold a better one (after Lu et al., 2012). Within a cell it is
-compared only with the *leaves* whose bounding boxes are near enough. A visit returns just the best few
-members, and a cell with many visitors serves them in several *lanes*.
+compared only with the *leaves* whose bounding boxes are near enough.
+
+Nearby cells form a *region*. A client's vector travels once to a region, however many of its cells it visits
+there, and only the region's best few members come back. A region with many visitors serves them in several *lanes*.
 
 Neighbours are ordered by their similarity to 9 decimals, and then by the lower client number.
 """
@@ -38,6 +40,11 @@ _K_MEANS_STEPS = 2
 _BOX_DIMENSIONS = 16
 _VISITORS_PER_MEMBER = 8
 _SIMILARITIES_AT_ONCE = 250_000
+_MOST_LANE_ROWS = 131_072
+_GUESTS_AT_ONCE = 8_192
+
+# The cells that a client visits in a region are the bits of one positive bigint.
+_REGION_CELLS = 63
 
 # A neighbour's ``place`` is minus its similarity in whole steps. The margins cover float error.
 _STEPS = 1e9
@@ -48,6 +55,9 @@ _WORST_PLACE = 2 * 10**9
 _NEIGHBORS_SCHEMA = f"{CLIENT} bigint, neighbor_rank int, {NEIGHBOR} bigint, similarity double"
 _VISIT_SCHEMA = f"{CLIENT} bigint, found array<struct<place bigint, {NEIGHBOR} bigint, similarity double>>"
 
+# Runs of guests: their positions, and for each the numbers and similarities of some members.
+_Offers = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 class _Cells(NamedTuple):
     """One entry per cell, in order of its leader, the member with the lowest client number."""
@@ -58,6 +68,8 @@ class _Cells(NamedTuple):
     leader_nrs: np.ndarray
     leaders: np.ndarray
     pivots: np.ndarray
+    regions: np.ndarray
+    bits: np.ndarray
 
 
 def exact_neighbors(
@@ -121,9 +133,8 @@ class _CellIndex:
 
     def __init__(self, vectors: DataFrame, n_rows: int, k: int, cell_rows: int, compared: Accumulator | None):
         self.spark, self.k, self.compared = vectors.sparkSession, k, compared
-        self.n_tasks = task_count(self.spark, n_rows, least_rows=250, most_rows=5_000)
         cell_rows = max(cell_rows, math.isqrt(n_rows), math.ceil(n_rows / MAX_PIVOTS))
-        self.lane_rows = _VISITORS_PER_MEMBER * cell_rows
+        self.least_lane_rows = _VISITORS_PER_MEMBER * cell_rows
         drawn = draw_rows(vectors, n_rows, [CLIENT], math.ceil(n_rows / cell_rows), DEFAULT_SEED)
         pivots = np.unique(lists_to_matrix(drawn["vector"]), axis=0)
         for _ in range(_K_MEANS_STEPS):
@@ -139,48 +150,63 @@ class _CellIndex:
         n_parts = F.ceil(F.count("*") / (2 * cell_rows)).alias("n_parts")
         one_per_pivot = homed.groupBy("pivot").agg(n_parts)
         cell = F.pmod(F.xxhash64(CLIENT), "n_parts") * len(pivots) + F.col("pivot")
-        self.members = homed.join(F.broadcast(one_per_pivot), "pivot").withColumn("cell", cell)
+        members = homed.join(F.broadcast(one_per_pivot), "pivot").withColumn("cell", cell)
 
-        described = self.members.groupBy("cell").agg(
+        described = members.groupBy("cell").agg(
             F.count("*"), F.max("distance"), F.min(CLIENT).alias("leader"), F.min_by("vector", CLIENT)
         )
         ids, *details = map(np.array, zip(*sorted(described.collect(), key=lambda row: row.leader)))
-        self.cells = self.spark.sparkContext.broadcast((ids, *details, pivots[ids % len(pivots)]))
+        own_pivots = pivots[ids % len(pivots)]
+        regions, bits = _regions(own_pivots)
+        self.cells = self.spark.sparkContext.broadcast((ids, *details, own_pivots, regions, bits))
+        seats = zip(ids.tolist(), regions.tolist(), bits.tolist())
+        one_per_cell = small_table(self.spark, seats, "cell bigint, region bigint, bit bigint")
+        self.members = members.join(F.broadcast(one_per_cell), "cell")
 
     def route(self, clients: DataFrame, choose: Callable[[_Cells, pa.RecordBatch], np.ndarray]) -> DataFrame:
-        """Set the ``cells`` that each client is to visit. ``choose`` marks them for a batch of clients."""
+        """Set the ``visits`` that each client is to make. ``choose`` marks the cells for a batch of clients."""
         shared = self.cells
 
-        def cells_to_visit(rows: pa.Array) -> pa.Array:
+        def plan_visits(rows: pa.Array) -> pa.Array:
             cells, batch = _Cells(*shared.value), pa.RecordBatch.from_struct_array(rows)
-            lists = []
-            for part in _parts(batch.num_rows, len(cells.ids)):
-                marked = choose(cells, batch[part])
-                lists.append(split_into_lists(pa.array(cells.ids[marked.nonzero()[1]]), marked.sum(axis=1)))
-            return pa.concat_arrays(lists)
+            parts = _parts(batch.num_rows, len(cells.ids))
+            return pa.concat_arrays([_as_visits(cells, choose(cells, batch[part])) for part in parts])
 
         inputs = F.struct(*clients.drop(CLIENT, "found").columns)
-        return materialize(clients.withColumn("cells", F.arrow_udf(cells_to_visit, "array<bigint>")(inputs)))
+        visits = F.arrow_udf(plan_visits, "array<struct<region bigint, cells bigint>>")(inputs)
+        return materialize(clients.withColumn("visits", visits))
 
     def visit(self, routed: DataFrame) -> DataFrame:
-        """Return per client and visited cell the best members ``found``, down to the client's ``last_place``."""
-        k, n_tasks, compared = self.k, self.n_tasks, self.compared
-        visits = routed.select(CLIENT, "vector", "last_place", F.explode("cells").alias("cell"))
-        n_lanes = F.ceil(F.count("*") / self.lane_rows).alias("n_lanes")
-        one_per_cell = F.broadcast(visits.groupBy("cell").agg(n_lanes))
-        visitors = visits.join(one_per_cell, "cell").withColumn("lane", F.pmod(F.hash(CLIENT), "n_lanes"))
-        hosts = self.members.join(one_per_cell, "cell").selectExpr(
-            "cell AS host_cell",
-            "explode(sequence(0, n_lanes - 1)) AS host_lane",
+        """Return per client and visited region the best members ``found``, down to the client's ``last_place``."""
+        k, compared = self.k, self.compared
+        visits = routed.select(CLIENT, "vector", "last_place", F.inline("visits"))
+        one_per_region, n_lanes = self._lanes(visits)
+        visitors = visits.join(one_per_region, "region").selectExpr(
+            CLIENT, "vector", "last_place", "cells", f"first_lane + pmod(hash({CLIENT}), n_lanes) AS lane"
+        )
+        hosts = self.members.join(one_per_region, "region").selectExpr(
+            "explode(sequence(first_lane, first_lane + n_lanes - 1)) AS host_lane",
+            "bit",
             f"{CLIENT} AS {NEIGHBOR}",
             "vector AS host_vector",
         )
-        visitor_lanes = visitors.repartition(n_tasks, "cell", "lane").groupBy("cell", "lane")
-        host_lanes = hosts.repartition(n_tasks, "host_cell", "host_lane").groupBy("host_cell", "host_lane")
+        visitor_lanes = visitors.repartitionById(n_lanes, "lane").groupBy("lane")
+        host_lanes = hosts.repartitionById(n_lanes, "host_lane").groupBy("host_lane")
         return visitor_lanes.cogroup(host_lanes).applyInArrow(
-            lambda guests, members: _search_cell(guests, members, k, compared), _VISIT_SCHEMA
+            lambda guests, members: _search_region(guests, members, k, compared), _VISIT_SCHEMA
         )
 
+    def _lanes(self, visits: DataFrame) -> tuple[DataFrame, int]:
+        """Give each visited region a run of lane numbers, and count them all. A lane is one task."""
+        counts = sorted(visits.groupBy("region").count().collect())
+        n_visits = sum(count for _, count in counts)
+        n_tasks = task_count(self.spark, n_visits, self.least_lane_rows, _MOST_LANE_ROWS)
+        runs, n_lanes = [], 0
+        for region, count in counts:
+            runs.append((region, n_lanes, own_lanes := math.ceil(count * n_tasks / n_visits)))
+            n_lanes += own_lanes
+        return F.broadcast(small_table(self.spark, runs, "region bigint, first_lane int, n_lanes int")), max(n_lanes, 1)
+
     def _centres(self, vectors: DataFrame, pivots: np.ndarray) -> np.ndarray:
         """Move each pivot to the mean direction of the clients nearest to it."""
         shared = self.spark.sparkContext.broadcast(pivots)
@@ -243,6 +269,38 @@ def _distances(similarities: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * similarities, 0))
 
 
+def _regions(pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each cell's region and its bit there, halving the cells along their widest direction until they fit."""
+    regions, bits = np.zeros((2, len(pivots)), dtype=np.int64)
+    pending, n_regions = [np.arange(len(pivots))], 0
+    while pending:
+        group = pending.pop()
+        if (n_needed := math.ceil(len(group) / _REGION_CELLS)) > 1:
+            centred = pivots[group] - pivots[group].mean(axis=0)
+            along = centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
+            pending += np.split(group[np.argsort(along)], [len(group) * (n_needed // 2) // n_needed])
+        else:
+            regions[group], bits[group] = n_regions, 1 << np.arange(len(group))
+            n_regions += 1
+    return regions, bits
+
+
+def _as_visits(cells: _Cells, marked: np.ndarray) -> pa.ListArray:
+    """List for each client the regions in which it has marked cells, with the sum of those cells' bits."""
+    clients, chosen = marked.nonzero()
+    masks = np.zeros((len(marked), cells.regions.max() + 1), dtype=np.int64)
+    np.add.at(masks, (clients, cells.regions[chosen]), cells.bits[chosen])
+    visits = pa.StructArray.from_arrays([pa.array(masks.nonzero()[1]), pa.array(masks[masks > 0])], ["region", "cells"])
+    return split_into_lists(visits, np.count_nonzero(masks, axis=1))
+
+
+def _as_marks(cells: _Cells, visits: pa.ListArray) -> np.ndarray:
+    regions, own_masks = (column.to_numpy() for column in visits.flatten().flatten())
+    masks = np.zeros((len(visits), cells.regions.max() + 1), dtype=np.int64)
+    masks[np.repeat(np.arange(len(visits)), visits.value_lengths().to_numpy()), regions] = own_masks
+    return (masks[:, cells.regions] & cells.bits) > 0
+
+
 def _nearest_cells(cells: _Cells, batch: pa.RecordBatch, n_members: int) -> np.ndarray:
     remoteness = -lists_to_matrix(batch["vector"]) @ cells.pivots.T
     # No client needs more cells than the smallest ones would take to hold that many members.
@@ -275,20 +333,18 @@ def _still_open(cells: _Cells, batch: pa.RecordBatch, k: int, reach: float) -> n
         # The leaders are candidates too. In a crowd of tied clients they rule out all but k + 1 cells.
         leaders = _sort_keys(points @ cells.leaders.T - _SIMILARITY_MARGIN)
         marked &= _sort_keys(at_best(to_plane)) <= np.partition(leaders, k, axis=1)[:, k, None]
-
-    by_id = np.argsort(cells.ids)
-    visited = by_id[np.searchsorted(cells.ids, batch["cells"].flatten().to_numpy(), sorter=by_id)]
-    marked[np.repeat(np.arange(len(points)), batch["cells"].value_lengths().to_numpy()), visited] = False
-    return marked
+    return marked & ~_as_marks(cells, batch["visits"])
 
 
 class _Leaves:
     """A cell's members, halved along their principal axes into small groups, each with its bounding box."""
 
-    def __init__(self, points: np.ndarray):
+    def __init__(self, members: pa.Table):
+        members = members.sort_by(NEIGHBOR)
+        points = lists_to_matrix(members["host_vector"])
         centred = points - points.mean(axis=0)
         self.axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_BOX_DIMENSIONS:]
-        self.n_members, self.leaves = len(points), []
+        self.member_nrs, self.leaves = members[NEIGHBOR].to_numpy(), []
         turned, pending = points @ self.axes, [np.arange(len(points))]
         while pending:
             own = turned[group := pending.pop()]
@@ -297,36 +353,66 @@ class _Leaves:
             else:
                 self.leaves.append((group, points[group], own.min(axis=0), own.max(axis=0)))
 
-    def similarities(self, guests: np.ndarray, last_places: np.ndarray) -> tuple[np.ndarray, int]:
-        """Return the similarities that could reach each guest's last place, -3 for the rest, and their number."""
-        reach = (_distances((last_places + 1) / -_STEPS) + _DISTANCE_MARGIN) ** 2
-        turned, found, n_computed = guests @ self.axes, np.full((len(guests), self.n_members), -3.0), 0
+    def best(self, guests: np.ndarray, last_places: np.ndarray, n_best: int, compared: Accumulator | None) -> _Offers:
+        """Offer its best members to each guest for whom one reaches the last place. -3 stands for out of reach."""
+        least = (last_places + 1) / -_STEPS
+        reach, turned = (_distances(least) + _DISTANCE_MARGIN) ** 2, guests @ self.axes
+        served, hits = np.zeros(len(guests), dtype=bool), []
         for group, points, low, high in self.leaves:
-            outside = turned - turned.clip(low, high)
+            outside = turned - np.minimum(np.maximum(turned, low), high)
             near = np.flatnonzero(np.einsum("gd,gd->g", outside, outside) <= reach)
-            found[near[:, None], group] = guests[near] @ points.T
-            n_computed += len(near) * len(group)
-        return found, n_computed
-
-
-def _search_cell(guests: pa.Table, members: pa.Table, k: int, compared: Accumulator | None) -> pa.Table:
-    members = members.sort_by(NEIGHBOR)
-    member_nrs, member_points = members[NEIGHBOR].to_numpy(), lists_to_matrix(members["host_vector"])
-    guest_nrs, guest_points = guests[CLIENT].to_numpy(), lists_to_matrix(guests["vector"])
-    # One more than k, because the guest itself may be among the best.
-    n_best = min(k + 1, len(member_nrs))
-    best = np.empty((len(guest_nrs), n_best), dtype=np.int64)
-    similarities, leaves = np.empty(best.shape), _Leaves(member_points)
-    for part in _parts(len(guest_nrs), len(member_nrs)):
-        with_all, n_computed = leaves.similarities(guest_points[part], guests["last_place"][part].to_numpy())
-        if compared:
-            compared.add(n_computed)
-        keys = np.partition(_sort_keys(with_all), n_best - 1, axis=1)[:, :n_best]
-        best[part] = np.sort(keys, axis=1) % len(member_nrs)
-        similarities[part] = np.take_along_axis(with_all, best[part], 1)
-
-    places, neighbor_nrs = _places(similarities), member_nrs[best]
-    useful = (neighbor_nrs != guest_nrs[:, None]) & (places <= guests["last_place"].to_numpy()[:, None])
+            similarities = points @ guests[near].T
+            reached = similarities.max(axis=0) >= least[near]
+            served[near[reached]] = True
+            hits.append((near[reached], group, similarities.T[reached]))
+            if compared:
+                compared.add(similarities.size)
+
+        rows, row_of = np.flatnonzero(served), served.cumsum() - 1
+        found = np.full((len(rows), len(self.member_nrs)), -3.0)
+        for near, group, similarities in hits:
+            found[row_of[near, None], group] = similarities
+        n_best = min(n_best, len(self.member_nrs))
+        for part in _parts(*found.shape):
+            best = np.partition(_sort_keys(found[part]), n_best - 1, axis=1)[:, :n_best] % len(self.member_nrs)
+            yield rows[part], self.member_nrs[best], np.take_along_axis(found[part], best, 1)
+
+
+def _search_region(guests: pa.Table, members: pa.Table, k: int, compared: Accumulator | None) -> pa.Table:
+    bits = members["bit"].to_numpy()
+    cells = {bit: _Leaves(members.filter(bits == bit)) for bit in np.unique(bits)}
+    parties = (guests.slice(start, _GUESTS_AT_ONCE) for start in range(0, guests.num_rows, _GUESTS_AT_ONCE))
+    no_one = _found_table(np.zeros(0, np.int64), *np.zeros((2, 0, k), np.int64), np.zeros((0, k)))
+    return pa.concat_tables([*(_search_cells(party, cells, k, compared) for party in parties), no_one])
+
+
+def _search_cells(guests: pa.Table, cells: dict[int, _Leaves], k: int, compared: Accumulator | None) -> pa.Table:
+    """Lead guests through their cells. Each keeps its k best so far, which narrow its search in the next cell."""
+    guest_nrs, masks, last_places = (guests[name].to_numpy() for name in (CLIENT, "cells", "last_place"))
+    points = lists_to_matrix(guests["vector"])
+    # An empty seat has no similarity, and sorts right behind every member that reaches the last place.
+    places = np.repeat(last_places[:, None] + 1, k, axis=1)
+    neighbor_nrs, similarities = np.full(places.shape, np.iinfo(np.int64).min), np.full(places.shape, np.nan)
+    for bit, leaves in cells.items():
+        visiting = np.flatnonzero(masks & bit)
+        for part in _parts(len(visiting), 2 * len(leaves.leaves)):
+            own = visiting[part]
+            # One more than k, because the guest itself may be among the best.
+            for served, offered_nrs, offered in leaves.best(points[own], places[own, -1], k + 1, compared):
+                rows = own[served]
+                offered[offered_nrs == guest_nrs[rows, None]] = -3.0
+                kept, new = (similarities, neighbor_nrs, places), (offered, offered_nrs, _places(offered))
+                merged = [np.hstack([old[rows], values]) for old, values in zip(kept, new)]
+                order = np.lexsort(merged[1:], axis=1)[:, :k]
+                for old, values in zip(kept, merged):
+                    old[rows] = np.take_along_axis(values, order, 1)
+    return _found_table(guest_nrs, places, neighbor_nrs, similarities)
+
+
+def _found_table(
+    guest_nrs: np.ndarray, places: np.ndarray, neighbor_nrs: np.ndarray, similarities: np.ndarray
+) -> pa.Table:
+    useful = ~np.isnan(similarities)
     found = pa.StructArray.from_arrays(
         [pa.array(values[useful]) for values in (places, neighbor_nrs, similarities.clip(-1, 1))],
         ["place", NEIGHBOR, "similarity"],

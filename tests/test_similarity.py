@@ -9,7 +9,7 @@ from panelcast.queries import similarity
 from panelcast.queries.inputs import read_panel
 from panelcast.runtime import materialize, small_table
 from tests.brute_force import nearest_neighbors
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_bytes
 
 
 def to_spark(spark, numbers, vectors):
@@ -101,3 +101,14 @@ def test_the_exact_search_compares_under_a_quarter_of_all_pairs(spark, large_dir
     compared = spark.sparkContext.accumulator(0)
     assert exact_neighbors(vectors, compared=compared).count() == 30 * vectors.count()
     assert 0 < compared.value / vectors.count() ** 2 < 0.25
+
+
+def test_a_vector_travels_once_for_dozens_of_visited_cells(spark):
+    # Scattered in many dimensions, every client has to visit nearly all of the 70 cells.
+    vectors = np.random.default_rng(5).normal(size=(4_900, 40))
+    numbers, vectors = np.arange(len(vectors)), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    given = to_spark(spark, numbers, vectors)
+    before = shuffled_bytes(spark)
+    found = rows_of(exact_neighbors(given, k=3, cell_rows=8))
+    assert shuffled_bytes(spark) - before < 25 * vectors.nbytes
+    assert [row[:3] for row in found] == [row[:3] for row in nearest_neighbors(numbers, vectors, 3)]

@@ -71,6 +71,16 @@ def planted_signal(spark: SparkSession, n_clients: int = 250, n_months: int = 30
     return materialize(spark.createDataFrame(pa.Table.from_pandas(rows)))
 
 
+COUNT_FEATURES = [f"count_{nr}" for nr in range(12)]
+
+
+def counted_rows(spark: SparkSession, n_rows: int = 6_000) -> DataFrame:
+    """Labelled rows of counts below 100, of which ``count_0`` decides the label."""
+    counts = [f"double(pmod(xxhash64(id, {nr}), 100)) AS {name}" for nr, name in enumerate(COUNT_FEATURES)]
+    keys = ["id DIV 20 AS client_nr", "add_months(DATE'2020-01-01', int(id % 20)) AS month_start"]
+    return spark.range(n_rows, numPartitions=2).selectExpr(*keys, *counts, "int(count_0 > 70) AS label")
+
+
 _BIG = 2**63 - 1
 
 _AWKWARD_ROWS = {

@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -53,3 +55,19 @@ def shuffled_bytes(spark: SparkSession) -> int:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty(30_000)
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def scratch_bytes(spark: SparkSession) -> int:
+    """Return the size of the session's checkpoints and scratch tables."""
+    files = Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*")
+    return sum(file.stat().st_size for file in files)
+
+
+@contextmanager
+def without_automatic_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Plan joins as for tables that are too large for Spark to broadcast by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -7,7 +7,16 @@ import pytest
 from pyspark import cloudpickle
 
 from panelcast.models.trees import shapley_values
-from panelcast.runtime import checkpoint_folder, map_concurrently, materialize, scratch_folder, task_count
+from panelcast.runtime import (
+    checkpoint_folder,
+    map_concurrently,
+    materialize,
+    materialize_wide,
+    scratch_folder,
+    task_count,
+)
+from tests.samples import counted_rows
+from tests.support import assert_same_rows, scratch_bytes
 
 
 def cluster_session(n_cores=4_000):
@@ -44,3 +53,10 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
 def test_kernels_run_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; sys.modules['panelcast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(shapley_values), cwd=tmp_path, check=True)
+
+
+def test_wide_rows_are_kept_unchanged_in_a_fraction_of_their_size(spark):
+    rows, before = counted_rows(spark).withColumnRenamed("count_1", "net.flow (eur)"), scratch_bytes(spark)
+    assert_same_rows(materialize_wide(rows), rows, tolerance=0)
+    assert scratch_bytes(spark) - before < 0.3 * 8 * len(rows.columns) * rows.count()
+    assert materialize_wide(rows.limit(0)).count() == 0

@@ -27,7 +27,7 @@ from panelcast.sources.files import Location
 from panelcast.sources.model_store import load_catalog_model, load_feature_list
 from panelcast.sources.store import StoredTable, publish, read_table
 from tests import samples
-from tests.support import assert_same_rows, month, physical_plan, rows_of, run_sql
+from tests.support import assert_same_rows, month, physical_plan, rows_of, run_sql, without_automatic_broadcasts
 
 ONE_TRIAL = SearchBudget(n_trials=1)
 
@@ -258,3 +258,15 @@ def test_predictions_of_the_full_run_add_up_and_beat_chance(spark, medium_dir):
     keys = ["client_nr", "month_start", "label"]
     assert_same_rows(predictions.select(*keys), run_sql(evaluation_sql.BASELINE_SCORES, medium_dir).select(keys))
     assert ranking_metrics(predictions).first().average_precision > 2 * rows["label"].mean()
+
+
+def test_a_refresh_shuffles_only_the_touched_clients_panel_rows(spark, workspace, monkeypatch):
+    preprocess.store_panel(samples.panel(spark), workspace.panel)
+    stored = build_feature_table(spark, workspace.panel, workspace.features)
+    lines = samples.lines(spark, applications=["1,1,201402,1,1"])
+    plans, replace = [], StoredTable.replace
+    monkeypatch.setattr(StoredTable, "replace", lambda to, rows: plans.append(physical_plan(rows)) or replace(to, rows))
+    with without_automatic_broadcasts(spark):
+        assert_same_rows(refresh_features(lines, workspace.panel, workspace.features), stored)
+    [plan] = plans
+    assert "SortMergeJoin" not in plan and len(re.findall(r"\bExchange", plan)) == 1

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from panelcast.runtime import parallelism
+
+_MOST_TASK_ROWS = 250_000
+
+# Adaptive execution merges small partitions up to this size. In memory, narrow rows take many times as much.
+_MERGED_PARTITION_SIZE = "8m"
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """Return a reader of arriving files that takes at most so many into one batch."""
@@ -32,3 +40,14 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start a stream that calls ``apply(new_or_changed_rows, batch_id)``."""
     return stream_writer(stream, output_folder, every).outputMode("update").foreachBatch(apply).start()
+
+
+def size_shuffles(batch: DataFrame, n_rows: int) -> None:
+    """Give a batch's next shuffles enough tasks for ``n_rows``, so that no task grows with the stored history.
+
+    A stream runs its batches in a session of its own, so the caller's settings stay as they are.
+    """
+    spark = batch.sparkSession
+    n_tasks = max(parallelism(spark), math.ceil(n_rows / _MOST_TASK_ROWS))
+    spark.conf.set("spark.sql.shuffle.partitions", n_tasks)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", _MERGED_PARTITION_SIZE)

@@ -195,3 +195,19 @@ def test_the_monitor_ends_up_with_the_batch_figures(spark, tmp_path, awkward_dir
     crash_after_applying(scoring, start)
     expected = additive_metrics(scored, ["model_name", "month_start"])
     assert_same_rows(read_table(spark, tmp_path / "out/monthly_metrics"), expected)
+
+
+def test_a_longer_history_gets_more_tasks_and_the_callers_settings_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_MOST_TASK_ROWS", 1)
+    n_clients, setting = spark.sparkContext.defaultParallelism + 10, spark.conf.get("spark.sql.shuffle.partitions")
+    inbox, n_tasks = Inbox(spark, tmp_path / "in", APPLICATIONS.schema), []
+    for yearmonth in (202401, 202402):
+        inbox.deliver(samples.applications(spark, [(nr, nr, yearmonth, 1, 1) for nr in range(n_clients)]))
+
+    def count_months(months):
+        n_tasks.append(int(re.search(r"hashpartitioning\(client_nr#\d+L, (\d+)\)", physical_plan(months))[1]))
+        return months.groupBy("client_nr").count()
+
+    panel.maintain_per_client(inbox.stream(), count_months, tmp_path / "out").awaitTermination()
+    assert n_tasks == [n_clients, 2 * n_clients] and spark.conf.get("spark.sql.shuffle.partitions") == setting
+    assert rows_of(read_table(spark, tmp_path / "out/clients")) == [(nr, 2) for nr in range(n_clients)]

@@ -9,8 +9,8 @@ from panelcast.plans.report import write_reports
 from panelcast.queries.evaluation import approx_ranking_metrics
 from panelcast.queries.evaluation_sql import LOGGED_SCORES, ranking_of
 from panelcast.runtime import small_table
-from tests.samples import NAN
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.samples import COUNT_FEATURES, NAN, counted_rows
+from tests.support import assert_same_rows, rows_of, run_sql, shuffled_bytes
 
 # One tie across the labels, and one score exactly at the threshold.
 SCORES = [(0, 0.1), (0, 0.2), (0, 0.4), (1, 0.4), (1, 0.5), (0, 0.6), (1, 0.8), (1, 0.9)]
@@ -100,3 +100,35 @@ def test_the_report_is_one_json_object_that_spells_out_missing_metrics(spark, tm
     [report] = [json.loads(path.read_text()) for path in Path(tmp_path).glob("*/part-*.json")]
     assert (report["model_name"], report["random_score"], report["model_metrics"]["recall"]) == ("trees", 0.5, 0.5)
     assert report["baseline_metrics"] == dict.fromkeys(metrics.METRICS)
+
+
+def test_single_features_are_ranked_exactly_across_blocks(spark):
+    generator = np.random.default_rng(3)
+    labels = generator.integers(2, size=300)
+    spread = generator.normal(size=300) + labels
+    columns = {
+        "spread": spread,
+        "tied": spread.round() + 1e-9 * spread,
+        "constant": np.zeros(300),
+        "gaps": np.where(spread > 1.5, np.inf, np.where(spread < 0, np.nan, spread)),
+    }
+    given = [*zip(labels.tolist(), *(values.tolist() for values in columns.values())), (None, 1.0, 1.0, 1.0, 1.0)]
+    rows = small_table(spark, given, "label int, spread double, tied double, constant double, gaps double")
+    found = metrics.single_feature_metrics(rows.repartition(3), list(columns), block_rows=40).collect()
+    assert sorted(row.feature for row in found) == sorted(columns)
+    for name, *areas in found:
+        known = ~np.isnan(columns[name])
+        values, positive = columns[name][known].round(6), labels[known] == 1
+        expected = [
+            np.mean([positive[values >= value].mean() for value in values[positive]]),
+            np.mean([positive[values <= value].mean() for value in values[positive]]),
+            np.mean([(values[~positive] < value) + (values[~positive] == value) / 2 for value in values[positive]]),
+        ]
+        assert areas == pytest.approx(expected, abs=1e-12)
+
+
+def test_single_features_are_shuffled_in_less_than_their_own_size(spark):
+    distinct = [f"{name} * 1000 + client_nr AS {name}" for name in COUNT_FEATURES]
+    rows, before = counted_rows(spark, 20_000).selectExpr("label", *distinct), shuffled_bytes(spark)
+    assert len(metrics.single_feature_metrics(rows, COUNT_FEATURES).collect()) == len(COUNT_FEATURES)
+    assert shuffled_bytes(spark) - before < 8 * len(COUNT_FEATURES) * 20_000

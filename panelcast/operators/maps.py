@@ -30,6 +30,7 @@ _PUSH_WEIGHT = 3.0
 
 _TILE_ROWS = 50_000
 _MIN_TILES = 8
+_PUSHES_AT_ONCE = 32_768
 
 # From a tile's clients, and the positions of their neighbours and the tile's landmarks, to the clients' new positions.
 _Mover = Callable[[pa.Table, pa.Table], pa.Table]
@@ -174,14 +175,16 @@ def _tile_mover(n_clients: int, step_sizes: np.ndarray, seed: int) -> _Mover:
         for step_size in step_sizes:
             pulled, nth = np.nonzero(generator.random(weights.shape) < weights)
             pulls = _pull(points[pulled] - points[linked[pulled, nth]])
-            pushed = np.repeat(pulled, _PUSHES_PER_PULL)
-            strangers = generator.integers(n_movers, size=len(pushed))
+            pushed = np.repeat(pulled.astype(np.int32), _PUSHES_PER_PULL)
+            strangers = generator.integers(n_movers, size=len(pushed)).astype(np.int32)
             abroad = np.flatnonzero(generator.random(len(pushed)) >= own_share)
             strangers[abroad] = generator.choice(outside, len(abroad))
             moves = np.zeros_like(points)
             np.add.at(moves, pulled, pulls)
             np.add.at(moves, linked[pulled, nth], -pulls)
-            np.add.at(moves, pushed, _PUSH_WEIGHT * _push(points[pushed] - points[strangers]))
+            for start in range(0, len(pushed), _PUSHES_AT_ONCE):
+                own, others = pushed[start : start + _PUSHES_AT_ONCE], strangers[start : start + _PUSHES_AT_ONCE]
+                np.add.at(moves, own, _PUSH_WEIGHT * _push(points[own] - points[others]))
             points[:n_movers] += step_size * _shorten(moves[:n_movers])
         return pa.table({CLIENT: movers[CLIENT], "x": points[:n_movers].real, "y": points[:n_movers].imag})
 

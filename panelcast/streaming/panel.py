@@ -45,9 +45,11 @@ def maintain_panel(
 
         panel = monthly_table(batch.sparkSession, f"{output_folder}/panel")
         rows = feeds.usable_rows(batch.drop("feed"))
+        size_shuffles(batch, n_rows := batch.count())
         if panel.exists():
             # Replaced rows have lower row indexes, so they lose here just as they did before.
             stored = panel.read_unmerged().where(occurs_in(rows, MONTH))
+            size_shuffles(batch, n_rows + stored.count())
             rows = rows.unionByName(stored.join(rows.select(*KEYS).distinct(), list(KEYS), "left_semi"))
         current = fill_risk_code(feeds.keep_latest(rows, columns_by_index))
         panel.upsert(current.hint("rebalance", MONTH).sortWithinPartitions(MONTH, CLIENT), KEYS)

@@ -211,3 +211,22 @@ def test_a_longer_history_gets_more_tasks_and_the_callers_settings_stay(spark, t
     panel.maintain_per_client(inbox.stream(), count_months, tmp_path / "out").awaitTermination()
     assert n_tasks == [n_clients, 2 * n_clients] and spark.conf.get("spark.sql.shuffle.partitions") == setting
     assert rows_of(read_table(spark, tmp_path / "out/clients")) == [(nr, 2) for nr in range(n_clients)]
+
+
+def test_an_upsert_gets_tasks_for_both_its_batch_and_the_stored_months(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_MOST_TASK_ROWS", 1)
+    n_clients = spark.sparkContext.defaultParallelism + 10
+    accounts = Inbox(spark, tmp_path / "accounts", ACCOUNTS.schema)
+    applications = Inbox(spark, tmp_path / "applications", APPLICATIONS.schema)
+    (tmp_path / "accounts").mkdir()
+    for first in (0, n_clients):
+        applications.deliver(samples.applications(spark, [(first + nr, nr, 202401, 1, 1) for nr in range(n_clients)]))
+    n_tasks, upsert = [], StoredTable.upsert
+
+    def recording(table, rows, keys):
+        n_tasks.append(int(re.search(r"hashpartitioning\(client_nr[^)]*, (\d+)\)", physical_plan(rows))[1]))
+        return upsert(table, rows, keys)
+
+    monkeypatch.setattr(StoredTable, "upsert", recording)
+    panel.maintain_panel(accounts.stream(), applications.stream(), tmp_path / "live").awaitTermination()
+    assert n_tasks == [n_clients, 2 * n_clients]

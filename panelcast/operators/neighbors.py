@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import CLIENT, DEFAULT_SEED
 from panelcast.functions.arrays import lists_to_matrix, split_into_lists
 from panelcast.operators.mixing import draw_rows
-from panelcast.runtime import materialize, small_table, task_count
+from panelcast.runtime import materialize_and_release, small_table, task_count
 
 N_NEIGHBORS = 30
 NEIGHBOR = "neighbor_nr"
@@ -119,7 +119,7 @@ def compare_with_neighbors(neighbors: DataFrame, totals: DataFrame, total: str)
     """Set each client's own ``total`` beside the mean total of its neighbours."""
     # Many clients may share a neighbour. Adaptive execution splits such keys, but only if the other side
     # comes straight from a shuffle, and not out of an aggregation.
-    theirs = materialize(totals.select(F.col(CLIENT).alias(NEIGHBOR), F.col(total).alias("theirs")))
+    theirs = materialize_and_release(totals.select(F.col(CLIENT).alias(NEIGHBOR), F.col(total).alias("theirs")))
     around = neighbors.join(theirs, NEIGHBOR).groupBy(CLIENT).agg(
         F.count("*").alias("n_neighbors"),
         F.count_if(F.col("theirs") > 0).alias("n_applying"),
@@ -144,7 +144,7 @@ class _CellIndex:
         nth_copy = F.row_number().over(Window.partitionBy("vector").orderBy(CLIENT))
         candidates = vectors.withColumn("nth_copy", nth_copy).where(F.col("nth_copy") <= k + 1)
         homed = candidates.withColumn("home", self._nearest_pivot(pivots))
-        homed = materialize(homed.select(CLIENT, "vector", "home.*"))
+        homed = materialize_and_release(homed.select(CLIENT, "vector", "home.*"))
 
         # A pivot that attracts too many clients shares them between several cells.
         n_parts = F.ceil(F.count("*") / (2 * cell_rows)).alias("n_parts")
@@ -174,7 +174,7 @@ class _CellIndex:
 
         inputs = F.struct(*clients.drop(CLIENT, "found").columns)
         visits = F.arrow_udf(plan_visits, "array<struct<region bigint, cells bigint>>")(inputs)
-        return materialize(clients.withColumn("visits", visits))
+        return materialize_and_release(clients.withColumn("visits", visits))
 
     def visit(self, routed: DataFrame) -> DataFrame:
         """Return per client and visited region the best members ``found``, down to the client's ``last_place``."""

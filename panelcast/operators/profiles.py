@@ -13,7 +13,7 @@ from panelcast.functions.planning import evaluated_once
 from panelcast.operators.frames import melt_groups
 from panelcast.operators.panel import add_derived_measures
 from panelcast.operators.temporal import ROLLING_STATISTICS, order_statistics
-from panelcast.runtime import materialize
+from panelcast.runtime import materialize_and_release
 
 
 def client_profiles(panel: DataFrame, measures: Sequence[str] = BEHAVIOUR_MEASURES) -> DataFrame:
@@ -56,4 +56,4 @@ def unit_vectors(profiles: DataFrame) -> DataFrame:
     scaled = raw.where(f"aggregate({squares}) > 0").selectExpr(
         CLIENT, f"aggregate({squares}, total -> transform(raw, x -> x / sqrt(total))) AS vector"
     )
-    return materialize(scaled)
+    return materialize_and_release(scaled)

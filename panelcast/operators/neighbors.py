@@ -6,7 +6,8 @@ to beat, and then only the cells near enough to hold a better one (after Lu et a
 compared only with the *leaves* whose bounding boxes are near enough.
 
 Nearby cells form a *region*. A client's vector travels once to a region, however many of its cells it visits
-there, and only the region's best few members come back. A region with many visitors serves them in several *lanes*.
+there, and only the region's best few members come back. Its own region is searched first, and what is found there
+cancels further visits. A region with many visitors serves them in several *lanes*.
 
 Neighbours are ordered by their similarity to 9 decimals, and then by the lower client number.
 """
@@ -22,6 +23,8 @@ import pyarrow as pa
 from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelcast.columns import CLIENT, DEFAULT_SEED
 from panelcast.functions.arrays import lists_to_matrix, split_into_lists
@@ -54,10 +57,15 @@ _WORST_PLACE = 2 * 10**9
 
 _NEIGHBORS_SCHEMA = f"{CLIENT} bigint, neighbor_rank int, {NEIGHBOR} bigint, similarity double"
 _VISIT_SCHEMA = f"{CLIENT} bigint, found array<struct<place bigint, {NEIGHBOR} bigint, similarity double>>"
+_VISITS_TYPE = "array<struct<region bigint, cells bigint>>"
+_HOME_SCHEMA = f"{_VISIT_SCHEMA}, vector array<double>, last_place bigint, visits {_VISITS_TYPE}"
 
 # Runs of guests: their positions, and for each the numbers and similarities of some members.
 _Offers = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+# From some guests, and a region's cells by their bits, to what the guests find there.
+_Search = Callable[[pa.Table, dict[int, "_Leaves"]], pa.Table]
+
 
 class _Cells(NamedTuple):
     """One entry per cell, in order of its leader, the member with the lowest client number."""
@@ -72,6 +80,14 @@ class _Cells(NamedTuple):
     bits: np.ndarray
 
 
+class _Seats(NamedTuple):
+    """Each guest's k best members so far, best first."""
+
+    similarities: np.ndarray
+    neighbor_nrs: np.ndarray
+    places: np.ndarray
+
+
 def exact_neighbors(
     vectors: DataFrame, k: int = N_NEIGHBORS, cell_rows: int = _CELL_ROWS, compared: Accumulator | None = None
 ) -> DataFrame:
@@ -103,16 +119,9 @@ def approximate_neighbors(
     index = _CellIndex(vectors, n_rows, k, cell_rows, compared)
 
     nothing_to_beat = vectors.withColumn("last_place", F.lit(_WORST_PLACE).cast("long"))
-    at_home = index.route(nothing_to_beat, lambda cells, batch: _nearest_cells(cells, batch, k + 1))
-    last = F.get("found", k - 1)
-    to_beat = at_home.join(_best(index.visit(at_home), k), CLIENT).withColumns(
-        {
-            "last_place": F.coalesce(last["place"], F.col("last_place")),
-            "last_nr": F.coalesce(last[NEIGHBOR], F.lit(0)),
-        }
-    )
-    abroad = index.route(to_beat, lambda cells, batch: _still_open(cells, batch, k, reach))
-    return _one_row_per_neighbor(_best(abroad.select(CLIENT, "found").unionByName(index.visit(abroad)), k))
+    homeward = index.route(nothing_to_beat, lambda cells, batch: _nearest_cells(cells, batch, k + 1))
+    at_home = index.visit_home(homeward, reach)
+    return _one_row_per_neighbor(_best(at_home.select(CLIENT, "found").unionByName(index.visit(at_home)), k))
 
 
 def compare_with_neighbors(neighbors: DataFrame, totals: DataFrame, total: str) -> DataFrame:
@@ -172,17 +181,31 @@ class _CellIndex:
             parts = _parts(batch.num_rows, len(cells.ids))
             return pa.concat_arrays([_as_visits(cells, choose(cells, batch[part])) for part in parts])
 
-        inputs = F.struct(*clients.drop(CLIENT, "found").columns)
-        visits = F.arrow_udf(plan_visits, "array<struct<region bigint, cells bigint>>")(inputs)
+        inputs = F.struct(*clients.drop(CLIENT).columns)
+        visits = F.arrow_udf(plan_visits, _VISITS_TYPE)(inputs)
         return materialize_and_release(clients.withColumn("visits", visits))
 
+    def visit_home(self, routed: DataFrame, reach: float) -> DataFrame:
+        """Return what each client has ``found`` in its own region, and the ``visits`` that it still has to make."""
+        k, compared, shared = self.k, self.compared, self.cells
+
+        def search(guests: pa.Table, leaves: dict[int, _Leaves]) -> pa.Table:
+            return _search_home(guests, leaves, _Cells(*shared.value), k, reach, compared)
+
+        return materialize_and_release(self._in_lanes(routed, search, _HOME_SCHEMA))
+
     def visit(self, routed: DataFrame) -> DataFrame:
         """Return per client and visited region the best members ``found``, down to the client's ``last_place``."""
         k, compared = self.k, self.compared
+        return self._in_lanes(routed, lambda guests, leaves: _search_abroad(guests, leaves, k, compared), _VISIT_SCHEMA)
+
+    def _in_lanes(self, routed: DataFrame, search: _Search, schema: str) -> DataFrame:
+        """Bring clients together with the members of each region that they visit."""
+        no_one = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
         visits = routed.select(CLIENT, "vector", "last_place", F.inline("visits"))
         one_per_region, n_lanes = self._lanes(visits)
         visitors = visits.join(one_per_region, "region").selectExpr(
-            CLIENT, "vector", "last_place", "cells", f"first_lane + pmod(hash({CLIENT}), n_lanes) AS lane"
+            CLIENT, "vector", "last_place", "region", "cells", f"first_lane + pmod(hash({CLIENT}), n_lanes) AS lane"
         )
         hosts = self.members.join(one_per_region, "region").selectExpr(
             "explode(sequence(first_lane, first_lane + n_lanes - 1)) AS host_lane",
@@ -193,7 +216,7 @@ class _CellIndex:
         visitor_lanes = visitors.repartitionById(n_lanes, "lane").groupBy("lane")
         host_lanes = hosts.repartitionById(n_lanes, "host_lane").groupBy("host_lane")
         return visitor_lanes.cogroup(host_lanes).applyInArrow(
-            lambda guests, members: _search_region(guests, members, k, compared), _VISIT_SCHEMA
+            lambda guests, members: _search_region(guests, members, search) if guests.num_rows else no_one, schema
         )
 
     def _lanes(self, visits: DataFrame) -> tuple[DataFrame, int]:
@@ -294,15 +317,11 @@ def _as_visits(cells: _Cells, marked: np.ndarray) -> pa.ListArray:
     return split_into_lists(visits, np.count_nonzero(masks, axis=1))
 
 
-def _as_marks(cells: _Cells, visits: pa.ListArray) -> np.ndarray:
-    regions, own_masks = (column.to_numpy() for column in visits.flatten().flatten())
-    masks = np.zeros((len(visits), cells.regions.max() + 1), dtype=np.int64)
-    masks[np.repeat(np.arange(len(visits)), visits.value_lengths().to_numpy()), regions] = own_masks
-    return (masks[:, cells.regions] & cells.bits) > 0
-
-
 def _nearest_cells(cells: _Cells, batch: pa.RecordBatch, n_members: int) -> np.ndarray:
+    """Mark each client's nearest cell, and the next nearest of that region until they hold ``n_members``."""
     remoteness = -lists_to_matrix(batch["vector"]) @ cells.pivots.T
+    at_home = cells.regions == cells.regions[remoteness.argmin(axis=1), None]
+    remoteness[~at_home] = np.inf
     # No client needs more cells than the smallest ones would take to hold that many members.
     last = min(np.searchsorted(np.sort(cells.sizes).cumsum(), n_members), len(cells.ids) - 1)
     nearest = np.argpartition(remoteness, last, axis=1)[:, : last + 1]
@@ -310,12 +329,11 @@ def _nearest_cells(cells: _Cells, batch: pa.RecordBatch, n_members: int) -> np.n
     sizes = cells.sizes[nearest]
     marked = np.zeros(remoteness.shape, dtype=bool)
     np.put_along_axis(marked, nearest, sizes.cumsum(axis=1) - sizes < n_members, 1)
-    return marked
+    return marked & at_home
 
 
-def _still_open(cells: _Cells, batch: pa.RecordBatch, k: int, reach: float) -> np.ndarray:
-    """Mark the cells, other than those already visited, that could hold one of a client's k best."""
-    points = lists_to_matrix(batch["vector"])
+def _still_open(cells: _Cells, points: np.ndarray, seats: _Seats, reach: float) -> np.ndarray:
+    """Mark the cells that could hold one of a client's k best."""
     closeness = points @ cells.pivots.T
 
     # A member lies within its cell's radius, and on its own pivot's side of the plane halfway to any other.
@@ -326,14 +344,14 @@ def _still_open(cells: _Cells, batch: pa.RecordBatch, k: int, reach: float) -> n
     def at_best(plane_distance: np.ndarray) -> np.ndarray:
         return 1 - np.maximum(np.maximum(to_ball, plane_distance), 0) ** 2 / 2 + _SIMILARITY_MARGIN
 
-    last_place, last_nr = (batch[name].to_numpy()[:, None] for name in ("last_place", "last_nr"))
+    k, last_place, last_nr = seats.places.shape[1], seats.places[:, -1:], seats.neighbor_nrs[:, -1:]
     best_place = _places(at_best(to_plane / reach))
     marked = (best_place < last_place) | ((best_place == last_place) & (cells.leader_nrs < last_nr))
     if len(cells.ids) > k:
         # The leaders are candidates too. In a crowd of tied clients they rule out all but k + 1 cells.
         leaders = _sort_keys(points @ cells.leaders.T - _SIMILARITY_MARGIN)
         marked &= _sort_keys(at_best(to_plane)) <= np.partition(leaders, k, axis=1)[:, k, None]
-    return marked & ~_as_marks(cells, batch["visits"])
+    return marked
 
 
 class _Leaves:
@@ -378,21 +396,61 @@ class _Leaves:
             yield rows[part], self.member_nrs[best], np.take_along_axis(found[part], best, 1)
 
 
-def _search_region(guests: pa.Table, members: pa.Table, k: int, compared: Accumulator | None) -> pa.Table:
+def _search_region(guests: pa.Table, members: pa.Table, search: _Search) -> pa.Table:
     bits = members["bit"].to_numpy()
     cells = {bit: _Leaves(members.filter(bits == bit)) for bit in np.unique(bits)}
     parties = (guests.slice(start, _GUESTS_AT_ONCE) for start in range(0, guests.num_rows, _GUESTS_AT_ONCE))
-    no_one = _found_table(np.zeros(0, np.int64), *np.zeros((2, 0, k), np.int64), np.zeros((0, k)))
-    return pa.concat_tables([*(_search_cells(party, cells, k, compared) for party in parties), no_one])
+    return pa.concat_tables(search(party, cells) for party in parties)
 
 
-def _search_cells(guests: pa.Table, cells: dict[int, _Leaves], k: int, compared: Accumulator | None) -> pa.Table:
-    """Lead guests through their cells. Each keeps its k best so far, which narrow its search in the next cell."""
+def _search_home(
+    guests: pa.Table, leaves: dict[int, _Leaves], cells: _Cells, k: int, reach: float, compared: Accumulator | None
+) -> pa.Table:
+    """Search the guests' home cells and then the open cells of the same region, and plan the remaining visits."""
+    guest_nrs, masks, last_places = (guests[name].to_numpy() for name in (CLIENT, "cells", "last_place"))
+    points, seats = lists_to_matrix(guests["vector"]), _empty_seats(last_places, k)
+    at_home = cells.regions == guests["region"][0].as_py()
+    marked = np.ones((len(points), len(cells.ids)), dtype=bool)
+
+    def rule_out(within: float) -> None:
+        unsettled = np.flatnonzero(marked.any(axis=1))
+        for rows in (unsettled[part] for part in _parts(len(unsettled), len(cells.ids))):
+            marked[rows] &= _still_open(cells, points[rows], _Seats(*(values[rows] for values in seats)), within)
+
+    _search_cells(guest_nrs, points, masks, seats, leaves, compared)
+    rule_out(reach)
+    _search_cells(guest_nrs, points, (marked[:, at_home] @ cells.bits[at_home]) & ~masks, seats, leaves, compared)
+    marked[:, at_home] = False
+    # At full reach, the better neighbours cancel only visits that could not change the result.
+    rule_out(1.0)
+    found = _found_table(guest_nrs, *seats).append_column("vector", guests["vector"])
+    to_beat = found.append_column("last_place", pa.array(np.minimum(seats.places[:, -1], last_places)))
+    return to_beat.append_column("visits", _as_visits(cells, marked))
+
+
+def _search_abroad(guests: pa.Table, leaves: dict[int, _Leaves], k: int, compared: Accumulator | None) -> pa.Table:
     guest_nrs, masks, last_places = (guests[name].to_numpy() for name in (CLIENT, "cells", "last_place"))
-    points = lists_to_matrix(guests["vector"])
+    seats = _empty_seats(last_places, k)
+    _search_cells(guest_nrs, lists_to_matrix(guests["vector"]), masks, seats, leaves, compared)
+    return _found_table(guest_nrs, *seats).filter(~np.isnan(seats.similarities[:, 0]))
+
+
+def _empty_seats(last_places: np.ndarray, k: int) -> _Seats:
     # An empty seat has no similarity, and sorts right behind every member that reaches the last place.
     places = np.repeat(last_places[:, None] + 1, k, axis=1)
-    neighbor_nrs, similarities = np.full(places.shape, np.iinfo(np.int64).min), np.full(places.shape, np.nan)
+    return _Seats(np.full(places.shape, np.nan), np.full(places.shape, np.iinfo(np.int64).min), places)
+
+
+def _search_cells(
+    guest_nrs: np.ndarray,
+    points: np.ndarray,
+    masks: np.ndarray,
+    seats: _Seats,
+    cells: dict[int, _Leaves],
+    compared: Accumulator | None,
+) -> None:
+    """Lead guests through their cells. Each keeps its k best so far, which narrow its search in the next cell."""
+    places, k = seats.places, seats.places.shape[1]
     for bit, leaves in cells.items():
         visiting = np.flatnonzero(masks & bit)
         for part in _parts(len(visiting), 2 * len(leaves.leaves)):
@@ -401,21 +459,19 @@ def _search_cells(guests: pa.Table, cells: dict[int, _Leaves], k: int, compared:
             for served, offered_nrs, offered in leaves.best(points[own], places[own, -1], k + 1, compared):
                 rows = own[served]
                 offered[offered_nrs == guest_nrs[rows, None]] = -3.0
-                kept, new = (similarities, neighbor_nrs, places), (offered, offered_nrs, _places(offered))
-                merged = [np.hstack([old[rows], values]) for old, values in zip(kept, new)]
+                new = (offered, offered_nrs, _places(offered))
+                merged = [np.hstack([old[rows], values]) for old, values in zip(seats, new)]
                 order = np.lexsort(merged[1:], axis=1)[:, :k]
-                for old, values in zip(kept, merged):
+                for old, values in zip(seats, merged):
                     old[rows] = np.take_along_axis(values, order, 1)
-    return _found_table(guest_nrs, places, neighbor_nrs, similarities)
 
 
 def _found_table(
-    guest_nrs: np.ndarray, places: np.ndarray, neighbor_nrs: np.ndarray, similarities: np.ndarray
+    guest_nrs: np.ndarray, similarities: np.ndarray, neighbor_nrs: np.ndarray, places: np.ndarray
 ) -> pa.Table:
     useful = ~np.isnan(similarities)
     found = pa.StructArray.from_arrays(
         [pa.array(values[useful]) for values in (places, neighbor_nrs, similarities.clip(-1, 1))],
         ["place", NEIGHBOR, "similarity"],
     )
-    visits = pa.table({CLIENT: guest_nrs, "found": split_into_lists(found, useful.sum(axis=1))})
-    return visits.filter(useful.any(axis=1))
+    return pa.table({CLIENT: guest_nrs, "found": split_into_lists(found, useful.sum(axis=1))})

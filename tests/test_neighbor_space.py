@@ -4,7 +4,8 @@ from pathlib import Path
 
 import numpy as np
 
-from panelcast.operators.neighbors import exact_neighbors
+from panelcast.operators.neighbors import approximate_neighbors, exact_neighbors
+from tests.support import shuffled_bytes
 from tests.test_similarity import to_spark
 
 
@@ -24,3 +25,11 @@ def test_the_shuffled_vectors_of_finished_steps_leave_the_disk(spark):
     found = exact_neighbors(to_spark(spark, numbers, vectors), k=3)
     assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 0.5 * vectors.nbytes
     assert found.count() == 3 * len(numbers)
+
+
+def test_a_vector_travels_to_its_own_region_once(spark):
+    # One region: a vector is shuffled to find its copies, as a guest and as a member.
+    numbers, vectors = scattered(1_500, 200)
+    given, before = to_spark(spark, numbers, vectors), shuffled_bytes(spark)
+    assert len(approximate_neighbors(given, k=3).collect()) == 3 * len(numbers)
+    assert shuffled_bytes(spark) - before < 4 * vectors.nbytes

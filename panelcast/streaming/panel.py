@@ -23,7 +23,7 @@ from panelcast.operators.frames import occurs_in, union_all
 from panelcast.operators.panel import fill_risk_code
 from panelcast.sources.schemas import FEEDS
 from panelcast.sources.store import StoredTable, monthly_table
-from panelcast.streaming.runner import for_each_batch, size_shuffles
+from panelcast.streaming.runner import for_each_batch, in_bounded_tasks, size_shuffles
 
 BUCKET = "client_bucket"
 N_BUCKETS = 32
@@ -89,17 +89,19 @@ def maintain_per_client(
     columns_by_index = {ROW_NR: feeds.value_columns(feed)}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        size_shuffles(batch, batch.count())
-        arrived = feeds.current_rows(batch).withColumn(BUCKET, F.pmod(F.hash(CLIENT), N_BUCKETS))
+        rows, bucket = in_bounded_tasks(batch, ROW_NR), F.pmod(F.hash(CLIENT), N_BUCKETS)
+        arrived = feeds.current_rows(rows).withColumn(BUCKET, bucket)
         months = StoredTable(batch.sparkSession, f"{output_folder}/months", partition_by=[BUCKET], cluster_by=KEYS)
         months.append(arrived.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *KEYS), batch_id)
 
-        touched = arrived.select(BUCKET, CLIENT).distinct()
-        histories = months.read().where(occurs_in(touched, BUCKET)).drop(BUCKET)
+        buckets = feeds.usable_rows(batch).withColumn(BUCKET, bucket)
+        histories = months.read().where(occurs_in(buckets, BUCKET)).drop(BUCKET)
         size_shuffles(batch, histories.count())
-        delivered = histories.join(touched, CLIENT, "left_semi")
-        # A month has at most one row per batch, so one shuffle by client can serve all further steps.
-        summaries = summarise(feeds.keep_latest(delivered.repartition(CLIENT), columns_by_index))
+        # A semi join would be pushed down to every stored write, and a task would hold two sorts for each.
+        touched = feeds.usable_rows(rows).select(CLIENT).distinct()
+        delivered = histories.join(touched.hint("shuffle_hash"), CLIENT)
+        # A month has at most one row per batch, so the join's shuffle by client can serve all further steps.
+        summaries = summarise(feeds.keep_latest(delivered, columns_by_index))
         StoredTable(batch.sparkSession, f"{output_folder}/clients").upsert(summaries, [CLIENT])
 
     return for_each_batch(feed, apply, output_folder, every)

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -51,3 +52,11 @@ def size_shuffles(batch: DataFrame, n_rows: int) -> None:
     n_tasks = max(parallelism(spark), math.ceil(n_rows / _MOST_TASK_ROWS))
     spark.conf.set("spark.sql.shuffle.partitions", n_tasks)
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", _MERGED_PARTITION_SIZE)
+
+
+def in_bounded_tasks(batch: DataFrame, spread_by: str) -> DataFrame:
+    """Size a batch's shuffles, and spread its rows if its files give a task more than it should group in memory."""
+    sizes = batch.groupBy(F.spark_partition_id()).count()
+    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    size_shuffles(batch, n_rows)
+    return batch.repartition(parallelism(batch.sparkSession), spread_by) if largest > _MOST_TASK_ROWS else batch

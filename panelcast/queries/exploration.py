@@ -11,7 +11,7 @@ from panelcast.operators.feeds import current_rows
 from panelcast.operators.panel import merge_feeds
 from panelcast.operators.profiles import client_profiles, profiles_by_measure
 from panelcast.plans import explore
-from panelcast.queries.inputs import read_features, read_feeds, read_panel
+from panelcast.queries.inputs import read_all_features, read_feeds, read_panel
 from panelcast.runtime import scratch_folder
 from panelcast.sources.schemas import ACCOUNTS, APPLICATIONS
 
@@ -30,7 +30,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all 115 features in one pass, with approximate distinct counts and quartiles."""
-    rows = read_features(spark, data_dir)
+    rows = read_all_features(spark, data_dir)
     return statistics.sketch_profile(rows, feature_names(rows))
 
 

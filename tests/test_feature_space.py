@@ -8,6 +8,7 @@ import pytest
 
 from panelcast.plans.featurize import feature_task_count
 from panelcast.sources.store import publish
+from tests.support import assert_same_rows
 
 
 @pytest.mark.parametrize("n_rows", [10**7, 10**9])
@@ -20,3 +21,12 @@ def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
     publish(spark.range(10, numPartitions=1), tmp_path)
     [file] = Path(tmp_path).glob("*/part-*")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_codes_are_stored_with_a_dictionary_and_amounts_without(spark, tmp_path):
+    amount = "if(id % 3 = 0, 0D, pmod(hash(id), 1000000) / 100D) AS amount"
+    rows = spark.range(6_000, numPartitions=1).selectExpr("pmod(hash(id), 7) AS code", amount)
+    assert_same_rows(publish(rows, tmp_path), rows, tolerance=0)
+    [file] = Path(tmp_path).glob("*/part-*")
+    columns = pq.read_metadata(file).row_group(0)
+    assert [columns.column(place).has_dictionary_page for place in (0, 1)] == [True, False]
